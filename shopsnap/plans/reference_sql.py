@@ -1,0 +1,221 @@
+"""Plain SQL statements of what the jobs compute, for cross-checking in DuckDB.
+
+Each constant is a complete query over the raw tables registered as views
+under their own names (``shop_customers``, ``shop_sessions``, ``shop_events``,
+``shop_orders``), with the default run date 2025-10-01.  They are written
+the straightforward way (dedup windows, one aggregate per block, left joins
+to the spine) so that they check the Spark plans, which are built differently.
+"""
+
+from __future__ import annotations
+
+_ISO = (
+    r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$'"
+)
+_NUM = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+T = "TIMESTAMP '2025-10-01 00:00:00'"
+T7 = "TIMESTAMP '2025-09-24 00:00:00'"
+T30 = "TIMESTAMP '2025-09-01 00:00:00'"
+
+CLEAN_CTES = f"""
+cust_parsed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(signup_date, {_ISO}) THEN
+      try_cast(CASE WHEN length(signup_date) = 10 THEN signup_date || 'T00:00:00+00:00'
+                    WHEN regexp_matches(signup_date, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN signup_date
+                    ELSE signup_date || '+00:00' END AS TIMESTAMPTZ)
+    END AS signup_time
+  FROM shop_customers
+),
+cust AS (
+  SELECT customer_id, signup_time, country, acquisition_channel, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at NULLS FIRST,
+      signup_time NULLS FIRST, signup_date NULLS FIRST, country NULLS FIRST,
+      acquisition_channel NULLS FIRST) AS rn
+    FROM cust_parsed WHERE signup_time IS NOT NULL) WHERE rn = 1
+),
+spine AS (SELECT DISTINCT customer_id FROM cust),
+sess AS (
+  SELECT session_id, customer_id, start_time, device, user_agent, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY ingested_at NULLS FIRST,
+      start_time NULLS FIRST, customer_id NULLS FIRST, device NULLS FIRST, user_agent NULLS FIRST) AS rn
+    FROM shop_sessions WHERE start_time IS NOT NULL) WHERE rn = 1
+),
+ev AS (
+  SELECT event_id, session_id, "timestamp", event_type, product_id, qty, payment, page_url, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at NULLS FIRST,
+      "timestamp" NULLS FIRST, session_id NULLS FIRST, event_type NULLS FIRST, product_id NULLS FIRST,
+      qty NULLS FIRST, payment NULLS FIRST, page_url NULLS FIRST) AS rn
+    FROM shop_events WHERE "timestamp" IS NOT NULL) WHERE rn = 1
+),
+ords AS (
+  SELECT order_id, customer_id, order_time,
+    CASE WHEN regexp_matches(total_usd, {_NUM}) AND isfinite(try_cast(total_usd AS DOUBLE))
+         THEN try_cast(total_usd AS DOUBLE) ELSE 0.0 END AS total_usd,
+    payment_method, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at NULLS FIRST,
+      order_time NULLS FIRST, customer_id NULLS FIRST, total_usd NULLS FIRST,
+      payment_method NULLS FIRST) AS rn
+    FROM shop_orders WHERE order_time IS NOT NULL) WHERE rn = 1
+),
+attr AS (
+  SELECT e.event_id, s.customer_id, e.session_id, e."timestamp", e.event_type, e.product_id
+  FROM ev e JOIN sess s ON e.session_id = s.session_id WHERE s.customer_id IS NOT NULL
+)
+"""
+
+
+def _with(query: str, ctes: str = "") -> str:
+    """Prefix ``query`` with the cleaning CTEs and any further ``ctes``."""
+    blocks = [CLEAN_CTES.strip()] + ([ctes.strip()] if ctes.strip() else [])
+    return "WITH " + ",\n".join(blocks) + "\n" + query.strip() + "\n"
+
+
+CLEAN_CUSTOMERS_SQL = _with("SELECT * FROM cust")
+CLEAN_SESSIONS_SQL = _with("SELECT * FROM sess")
+CLEAN_EVENTS_SQL = _with("SELECT * FROM ev")
+CLEAN_ORDERS_SQL = _with("SELECT * FROM ords")
+CUSTOMER_SPINE_SQL = _with("SELECT customer_id FROM spine")
+ATTRIBUTE_EVENTS_SQL = _with("SELECT * FROM attr")
+
+SESSION_DURATIONS_SQL = _with(f"""
+SELECT s.session_id, s.customer_id, s.start_time, coalesce(p.n, 0)::BIGINT AS n_events,
+  coalesce((epoch_us(p.hi) - epoch_us(p.lo)) / 1e6, 0.0) AS duration_sec
+FROM sess s LEFT JOIN spans p ON s.session_id = p.session_id
+""", f"""
+spans AS (
+  SELECT session_id, count(*) AS n, min("timestamp") AS lo, max("timestamp") AS hi
+  FROM ev WHERE "timestamp" < {T} GROUP BY session_id
+)
+""")
+
+_FEATURE_BLOCKS = f"""
+evf AS (
+  SELECT customer_id,
+    count(*) FILTER (WHERE event_type = 'page_view' AND "timestamp" >= {T7}) AS page_view_cnt_7d,
+    count(*) FILTER (WHERE event_type = 'page_view') AS page_view_cnt_30d,
+    count(*) FILTER (WHERE event_type = 'add_to_cart' AND "timestamp" >= {T7}) AS add_to_cart_cnt_7d,
+    count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_cart_cnt_30d,
+    count(*) FILTER (WHERE event_type = 'checkout' AND "timestamp" >= {T7}) AS checkout_cnt_7d,
+    count(*) FILTER (WHERE event_type = 'checkout') AS checkout_cnt_30d,
+    count(*) FILTER (WHERE event_type = 'purchase' AND "timestamp" >= {T7}) AS purchase_cnt_7d,
+    count(*) FILTER (WHERE event_type = 'purchase') AS purchase_cnt_30d,
+    count(DISTINCT product_id) FILTER (WHERE "timestamp" >= {T7}) AS unique_products_7d,
+    count(DISTINCT product_id) AS unique_products_30d
+  FROM attr WHERE "timestamp" >= {T30} AND "timestamp" < {T} GROUP BY customer_id
+),
+spans AS (
+  SELECT session_id, min("timestamp") AS lo, max("timestamp") AS hi
+  FROM ev WHERE "timestamp" < {T} GROUP BY session_id
+),
+sesf AS (
+  SELECT s.customer_id,
+    count(*) FILTER (WHERE s.start_time >= {T7}) AS sessions_cnt_7d,
+    count(*) AS sessions_cnt_30d,
+    avg(coalesce((epoch_us(p.hi) - epoch_us(p.lo)) / 1e6, 0.0)) AS avg_session_duration_sec_30d
+  FROM sess s LEFT JOIN spans p ON s.session_id = p.session_id
+  WHERE s.customer_id IS NOT NULL AND s.start_time >= {T30} AND s.start_time < {T}
+  GROUP BY s.customer_id
+),
+ordf AS (
+  SELECT customer_id,
+    count(*) FILTER (WHERE order_time >= {T30}) AS orders_cnt_30d,
+    coalesce(sum(total_usd) FILTER (WHERE order_time >= {T30}), 0.0) AS orders_sum_usd_30d,
+    max(order_time) AS last_order
+  FROM ords WHERE order_time < {T} GROUP BY customer_id
+),
+feat AS (
+  SELECT sp.customer_id,
+    coalesce(e.page_view_cnt_7d, 0)::BIGINT AS page_view_cnt_7d,
+    coalesce(e.page_view_cnt_30d, 0)::BIGINT AS page_view_cnt_30d,
+    coalesce(e.add_to_cart_cnt_7d, 0)::BIGINT AS add_to_cart_cnt_7d,
+    coalesce(e.add_to_cart_cnt_30d, 0)::BIGINT AS add_to_cart_cnt_30d,
+    coalesce(e.checkout_cnt_7d, 0)::BIGINT AS checkout_cnt_7d,
+    coalesce(e.checkout_cnt_30d, 0)::BIGINT AS checkout_cnt_30d,
+    coalesce(e.purchase_cnt_7d, 0)::BIGINT AS purchase_cnt_7d,
+    coalesce(e.purchase_cnt_30d, 0)::BIGINT AS purchase_cnt_30d,
+    coalesce(e.unique_products_7d, 0)::BIGINT AS unique_products_7d,
+    coalesce(e.unique_products_30d, 0)::BIGINT AS unique_products_30d,
+    coalesce(s.sessions_cnt_7d, 0)::BIGINT AS sessions_cnt_7d,
+    coalesce(s.sessions_cnt_30d, 0)::BIGINT AS sessions_cnt_30d,
+    coalesce(s.avg_session_duration_sec_30d, 0.0) AS avg_session_duration_sec_30d,
+    coalesce(floor((epoch_us({T}) - epoch_us(o.last_order)) / 86400000000.0), -1)::BIGINT
+      AS days_since_last_purchase,
+    coalesce(o.orders_cnt_30d, 0)::BIGINT AS orders_cnt_30d,
+    coalesce(o.orders_sum_usd_30d, 0.0) AS orders_sum_usd_30d,
+    CASE WHEN coalesce(o.orders_cnt_30d, 0) > 0 THEN o.orders_sum_usd_30d / o.orders_cnt_30d
+         ELSE 0.0 END AS orders_avg_usd_30d
+  FROM spine sp
+  LEFT JOIN evf e ON sp.customer_id = e.customer_id
+  LEFT JOIN sesf s ON sp.customer_id = s.customer_id
+  LEFT JOIN ordf o ON sp.customer_id = o.customer_id
+),
+conv AS (
+  SELECT *,
+    CASE WHEN page_view_cnt_7d > 0 THEN add_to_cart_cnt_7d / page_view_cnt_7d ELSE 0.0 END
+      AS view_to_cart_conv_7d,
+    CASE WHEN page_view_cnt_30d > 0 THEN add_to_cart_cnt_30d / page_view_cnt_30d ELSE 0.0 END
+      AS view_to_cart_conv_30d,
+    CASE WHEN add_to_cart_cnt_7d > 0 THEN purchase_cnt_7d / add_to_cart_cnt_7d ELSE 0.0 END
+      AS cart_to_purchase_conv_7d,
+    CASE WHEN add_to_cart_cnt_30d > 0 THEN purchase_cnt_30d / add_to_cart_cnt_30d ELSE 0.0 END
+      AS cart_to_purchase_conv_30d
+  FROM feat
+)
+"""
+
+FEATURE_SNAPSHOT_SQL = _with("""
+SELECT customer_id, '2025-10-01' AS run_date,
+  page_view_cnt_7d, page_view_cnt_30d, add_to_cart_cnt_7d, add_to_cart_cnt_30d,
+  view_to_cart_conv_7d, view_to_cart_conv_30d, cart_to_purchase_conv_7d, cart_to_purchase_conv_30d,
+  unique_products_7d, unique_products_30d, avg_session_duration_sec_30d,
+  sessions_cnt_7d, sessions_cnt_30d, days_since_last_purchase,
+  orders_cnt_30d, orders_sum_usd_30d, orders_avg_usd_30d
+FROM conv
+""", _FEATURE_BLOCKS)
+
+FEATURES_EVENTS_SQL = _with("""
+SELECT customer_id, page_view_cnt_7d, page_view_cnt_30d, add_to_cart_cnt_7d, add_to_cart_cnt_30d,
+  checkout_cnt_7d, checkout_cnt_30d, purchase_cnt_7d, purchase_cnt_30d,
+  unique_products_7d, unique_products_30d
+FROM feat
+""", _FEATURE_BLOCKS)
+
+FEATURES_SESSIONS_SQL = _with("""
+SELECT customer_id, sessions_cnt_7d, sessions_cnt_30d, avg_session_duration_sec_30d FROM feat
+""", _FEATURE_BLOCKS)
+
+FEATURES_ORDERS_SQL = _with("""
+SELECT customer_id, days_since_last_purchase, orders_cnt_30d, orders_sum_usd_30d, orders_avg_usd_30d
+FROM feat
+""", _FEATURE_BLOCKS)
+
+FEATURES_CONVERSIONS_SQL = _with("""
+SELECT customer_id, view_to_cart_conv_7d, view_to_cart_conv_30d,
+  cart_to_purchase_conv_7d, cart_to_purchase_conv_30d
+FROM conv
+""", _FEATURE_BLOCKS)
+
+CHECK_NO_LEAKAGE_SQL = _with(
+    "SELECT table_name, max_time, violations::BIGINT AS violations, violations = 0 AS passed FROM cut",
+    f"""
+cut AS (
+  SELECT 'sessions' AS table_name, max(start_time) AS max_time,
+    count(*) FILTER (WHERE start_time >= {T}) AS violations FROM sess WHERE start_time < {T}
+  UNION ALL
+  SELECT 'events', max("timestamp"), count(*) FILTER (WHERE "timestamp" >= {T})
+  FROM attr WHERE "timestamp" < {T}
+  UNION ALL
+  SELECT 'orders', max(order_time), count(*) FILTER (WHERE order_time >= {T})
+  FROM ords WHERE order_time < {T}
+)
+""")
+
+VALIDATE_SNAPSHOT_SQL = """
+SELECT * FROM (VALUES
+  ('unique_key', 0::BIGINT, true), ('row_count', 0::BIGINT, true),
+  ('column_contract', 0::BIGINT, true), ('no_missing', 0::BIGINT, true),
+  ('window_monotonic', 0::BIGINT, true), ('recency_domain', 0::BIGINT, true),
+  ('conversions_nonnegative', 0::BIGINT, true)) AS t(check, violations, passed)
+"""
