@@ -289,3 +289,67 @@ def finish_orders(run_date: str, windows: Sequence[int], recency: bool = True) -
 def keep_spine(agg: DataFrame) -> DataFrame:
     """Only customers of the spine."""
     return agg.where(F.col(SPINE_FLAG) == 1)
+
+
+# ------------------------------------------------------------ other shapes
+
+LONG_FEATURES = [
+    "page_view_cnt", "add_to_cart_cnt", "checkout_cnt", "purchase_cnt", "unique_products",
+    "sessions_cnt", "avg_session_duration_sec", "orders_cnt", "orders_sum_usd", "orders_avg_usd",
+    "view_to_cart_conv", "cart_to_purchase_conv",
+]
+
+
+def long_features(agg: DataFrame, run_date: str, windows: Sequence[int]) -> DataFrame:
+    """Spine customers' features for every window, one row per customer, window and feature."""
+    ws = _windows(windows)
+    kept = keep_spine(agg)
+    wide = kept.select(
+        "customer_id",
+        *finish_events(kept, ws),
+        *finish_sessions(ws),
+        *finish_orders(run_date, ws, recency=False),
+    )
+    wide = wide.select("*", *conversion_columns(ws))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(w).cast("int").alias("window_days"),
+                F.lit(f).alias("feature"),
+                F.col(f"{f}_{w}d").cast("double").alias("value"),
+            )
+            for w in ws
+            for f in LONG_FEATURES
+        ]
+    )
+    return wide.select("customer_id", F.lit(run_date).alias("run_date"), F.inline(cells))
+
+
+def approx_unique_products(
+    spine: DataFrame, attributed: DataFrame, run_date: str, windows: Sequence[int], rsd: float = 0.01
+) -> DataFrame:
+    """Distinct products per customer and window from HyperLogLog++ sketches.
+
+    Each customer holds a fixed-size sketch per window instead of a set of
+    products, and sketches merge map-side, so memory does not grow with a
+    customer's activity.  Small counts are exact in practice (the sketch's
+    sparse mode), larger ones carry about ``rsd`` relative standard error.
+    """
+    ws = _windows(windows)
+    widest = ws[-1]
+    ts = F.col("timestamp")
+    ev = attributed.where(in_window(ts, run_date, widest)).select(
+        "customer_id",
+        *[
+            (F.col("product_id") if w == widest else F.when(ts >= cutoff(run_date, w), F.col("product_id"))).alias(
+                f"_p{w}"
+            )
+            for w in ws
+        ],
+    )
+    union = spine_contributions(spine).unionByName(ev, allowMissingColumns=True)
+    agg = union.groupBy("customer_id").agg(
+        F.max(SPINE_FLAG).alias(SPINE_FLAG),
+        *[F.approx_count_distinct(f"_p{w}", rsd).cast("bigint").alias(f"unique_products_{w}d") for w in ws],
+    )
+    return keep_spine(agg).select("customer_id", *[f"unique_products_{w}d" for w in ws])

@@ -8,17 +8,22 @@ cluster's shared storage (see :func:`shopsnap.session.shared_root`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopsnap.contract import DEFAULT_RUN_DATE, DEFAULT_WINDOWS, FUNNEL
-from shopsnap.operators import cleaning
+from shopsnap.contract import DEFAULT_RUN_DATE, DEFAULT_WINDOWS, FUNNEL, SOURCES
+from shopsnap.functions import before, instant_literal, parse_run_date
+from shopsnap.operators import activity, cleaning, compare, profiling, reports
 from shopsnap.operators import features as fx
-from shopsnap.operators.checks import leakage_report, raise_on_failure
+from shopsnap.operators.checks import leakage_report, raise_on_failure, snapshot_checks
+from shopsnap.plans import publish
 from shopsnap.plans import snapshot as snap
-from shopsnap.functions import before
-from shopsnap.session import use_utc
-from shopsnap.sources.tables import Sources, read_sources
+from shopsnap.session import materialize, shared_root, use_utc
+from shopsnap.sources.tables import Sources, read_sources, restrict_to_known_at
 
 
 def sources(spark: SparkSession, source_root: str, fmt: str = "parquet") -> Sources:
@@ -137,3 +142,300 @@ def check_no_leakage(spark: SparkSession, source_root: str, run_date: str = DEFA
     rows = report.collect()
     raise_on_failure(rows, f"leakage guard for {run_date}")
     return report.sparkSession.createDataFrame(rows, report.schema)
+
+
+# ------------------------------------------------------------ output roots
+
+
+def _output_root(spark: SparkSession, kind: str, source_root: str) -> str:
+    """A per-source folder for a job's output under the shared storage."""
+    digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
+    return shared_root(spark, f"{kind}/{digest}")
+
+
+# ------------------------------------------------------------- staging
+
+
+def load_source_tables(spark: SparkSession, source_root: str, staging_root: str | None = None) -> DataFrame:
+    """Stage the four raw tables unchanged and report rows and columns of each.
+
+    Required columns are checked before anything is written; extra columns
+    are carried along.  Row counts are observed while the staged copy is
+    written, so the tables are read once.
+    """
+    src = sources(spark, source_root)
+    root = staging_root or _output_root(spark, "staging", source_root)
+    out = []
+    for name, df in src.items():
+        spec = SOURCES[name]
+        obs = Observation(f"stage_{spec.name}_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{root.rstrip('/')}/{spec.name}.parquet"
+        )
+        out.append((spec.name, int(obs.get["rows"]), len(df.columns)))
+    return spark.createDataFrame(out, "table_name string, rows bigint, columns int")
+
+
+def rejected_source_rows(spark: SparkSession, source_root: str, quarantine_root: str | None = None) -> DataFrame:
+    """Every source row cleaning drops, with table and reason, written to quarantine."""
+    src = sources(spark, source_root)
+    parts = [cleaning.rejected_rows(df, SOURCES[name].name) for name, df in src.items()]
+    rejected = parts[0]
+    for p in parts[1:]:
+        rejected = rejected.unionByName(p)
+    path = quarantine_root or _output_root(spark, "quarantine", source_root)
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------- profiling
+
+
+def orphan_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    """Raw child rows whose foreign key matches no raw parent row."""
+    return profiling.orphan_rows(sources(spark, source_root))
+
+
+def profile_keys(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rows, distinct keys, duplicate-key rows and exact repeats per raw table."""
+    return profiling.profile_keys(sources(spark, source_root))
+
+
+def profile_time_bounds(spark: SparkSession, source_root: str) -> DataFrame:
+    """Valid range and invalid count of each raw time column."""
+    return profiling.profile_time_bounds(sources(spark, source_root))
+
+
+def profile_nulls(spark: SparkSession, source_root: str) -> DataFrame:
+    """Missing values per column of every raw table."""
+    return profiling.profile_nulls(sources(spark, source_root))
+
+
+def profile_referential_integrity(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orphan rows and keys for each foreign key of the raw tables."""
+    return profiling.profile_referential_integrity(sources(spark, source_root))
+
+
+def profile_table_shapes(spark: SparkSession, source_root: str) -> DataFrame:
+    """Row count, column count and schema of every raw table."""
+    return profiling.profile_table_shapes(sources(spark, source_root))
+
+
+def profile_attrition(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Rows per table before cleaning, after cleaning and after the cut-off."""
+    src = sources(spark, source_root)
+    sessions = cleaning.clean_sessions(src.sessions, needed=snap.SESSION_COLUMNS)
+    events = cleaning.clean_events(src.events, needed=snap.EVENT_COLUMNS)
+    orders = cleaning.clean_orders(src.orders, needed=["order_id", "order_time"])
+    customers = cleaning.clean_customers(src.customers)
+    stages = [
+        ("shop_customers", src.customers, customers, cleaning.customer_spine(src.customers)),
+        ("shop_sessions", src.sessions, sessions, sessions.where(before("start_time", run_date))),
+        (
+            "shop_events",
+            src.events,
+            events,
+            cleaning.attribute_events(events, sessions).where(before("timestamp", run_date)),
+        ),
+        ("shop_orders", src.orders, orders, orders.where(before("order_time", run_date))),
+    ]
+    parts = []
+    for name, raw_df, clean_df, asof_df in stages:
+        counts = (
+            raw_df.agg(F.count(F.lit(1)).alias("raw_rows"))
+            .crossJoin(clean_df.agg(F.count(F.lit(1)).alias("clean_rows")))
+            .crossJoin(asof_df.agg(F.count(F.lit(1)).alias("asof_rows")))
+        )
+        parts.append(
+            counts.select(
+                F.lit(name).alias("table_name"),
+                F.col("raw_rows").cast("bigint"),
+                F.col("clean_rows").cast("bigint"),
+                F.col("asof_rows").cast("bigint"),
+                (F.col("raw_rows") - F.col("asof_rows")).cast("bigint").alias("dropped"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def event_type_frequencies(spark: SparkSession, source_root: str) -> DataFrame:
+    """Raw event type values by frequency, NULL included."""
+    return profiling.event_type_frequencies(sources(spark, source_root).events)
+
+
+def funnel_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Four-stage funnel over all raw events with stage conversion."""
+    return profiling.funnel_report(sources(spark, source_root).events)
+
+
+def approx_funnel_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """The funnel with sketched distinct session counts."""
+    return profiling.funnel_report(sources(spark, source_root).events, approximate=True)
+
+
+def daily_funnel_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Funnel per UTC day from clean events, with day-level conversion."""
+    events = cleaning.clean_events(sources(spark, source_root).events, needed=snap.EVENT_COLUMNS)
+    return profiling.daily_funnel_counts(events)
+
+
+def late_arrivals_report(
+    spark: SparkSession,
+    source_root: str,
+    run_dates: tuple[str, ...] = ("2025-09-01", "2025-10-01"),
+    grace_hours: float = 0,
+) -> DataFrame:
+    """Rows before each cut-off that arrived after it, per date and fact table."""
+    src = sources(spark, source_root)
+    clean = {
+        "sessions": (cleaning.clean_sessions(src.sessions, needed=["session_id", "start_time", "ingested_at"]), "start_time"),
+        "events": (cleaning.clean_events(src.events, needed=["event_id", "timestamp", "ingested_at"]), "timestamp"),
+        "orders": (cleaning.clean_orders(src.orders, needed=["order_id", "order_time", "ingested_at"]), "order_time"),
+    }
+    return profiling.late_arrivals(clean, run_dates, grace_hours)
+
+
+def daily_customer_activity(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per customer and UTC day: funnel events, sessions, orders and order value."""
+    prep = _prepared(spark, source_root)
+    return activity.daily_customer_activity(prep.spine, prep.attributed, prep.sessions, prep.orders)
+
+
+# ------------------------------------------------------ snapshot reports
+
+
+def _unchecked_snapshot(spark: SparkSession, source_root: str, run_date: str) -> tuple[DataFrame, snap.Prepared]:
+    prep = _prepared(spark, source_root)
+    return materialize(snap.build_snapshot(prep, run_date)), prep
+
+
+def validate_snapshot(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The seven snapshot checks; raises naming every failed check."""
+    snapshot, prep = _unchecked_snapshot(spark, source_root, run_date)
+    report = snapshot_checks(snapshot, prep.spine)
+    rows = report.collect()
+    raise_on_failure(rows, f"snapshot {run_date}")
+    return spark.createDataFrame(rows, report.schema)
+
+
+def activity_cohorts(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Recent buyers and customers without recent sessions."""
+    return reports.activity_cohorts(feature_snapshot(spark, source_root, run_date))
+
+
+def sample_rows(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE, n: int = 5) -> DataFrame:
+    """The first ``n`` snapshot rows by customer id."""
+    return reports.sample_rows(feature_snapshot(spark, source_root, run_date), ["customer_id"], n)
+
+
+def describe_snapshot(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Exact summary statistics of each numeric snapshot column, rounded."""
+    return reports.describe(feature_snapshot(spark, source_root, run_date))
+
+
+def approx_describe_snapshot(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Summary statistics with sketched quartiles."""
+    return reports.describe(feature_snapshot(spark, source_root, run_date), approximate=True)
+
+
+def approx_unique_products(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Sketched distinct products per customer over 7 and 30 days."""
+    prep = _prepared(spark, source_root)
+    return fx.approx_unique_products(prep.spine, prep.attributed, run_date, DEFAULT_WINDOWS)
+
+
+def feature_snapshot_custom_windows(
+    spark: SparkSession,
+    source_root: str,
+    run_date: str = DEFAULT_RUN_DATE,
+    windows: tuple[int, ...] = (1, 7, 14, 30, 90),
+) -> DataFrame:
+    """Snapshot features for caller-given windows, one row per customer, window and feature."""
+    prep = _prepared(spark, source_root)
+    agg = snap.feature_aggregate(prep, run_date, windows)
+    return fx.long_features(agg, run_date, windows)
+
+
+def feature_snapshot_as_known_at(
+    spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE, known_at: str | None = None
+) -> DataFrame:
+    """The snapshot as it could have been computed at ``known_at``.
+
+    Only rows the loader had received by then are used (default: the run
+    date's midnight plus six hours, a typical nightly schedule).
+    """
+    moment = parse_run_date(run_date) + dt.timedelta(hours=6)
+    if known_at is not None:
+        moment = dt.datetime.fromisoformat(known_at.replace("Z", "+00:00"))
+        if moment.tzinfo is None:
+            moment = moment.replace(tzinfo=dt.timezone.utc)
+    src = restrict_to_known_at(sources(spark, source_root), instant_literal(moment))
+    return snap.feature_snapshot(src, run_date)
+
+
+# ------------------------------------------------------------ publishing
+
+
+def publish_snapshot_csv(
+    spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE, output_root: str | None = None
+) -> DataFrame:
+    """Nightly job: build, validate, write as CSV under its date, verify; the manifest."""
+    root = output_root or _output_root(spark, "published/csv", source_root)
+    return publish.publish_snapshot(sources(spark, source_root), run_date, root, "csv")
+
+
+def publish_snapshot_parquet(
+    spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE, output_root: str | None = None
+) -> DataFrame:
+    """As the CSV job, written as Parquet partitioned by run date."""
+    root = output_root or _output_root(spark, "published/parquet", source_root)
+    return publish.publish_snapshot(sources(spark, source_root), run_date, root, "parquet")
+
+
+def backfill_snapshots(
+    spark: SparkSession,
+    source_root: str,
+    start: str = "2025-09-25",
+    end: str = "2025-10-01",
+    step_days: int = 1,
+    output_root: str | None = None,
+    fmt: str = "csv",
+) -> DataFrame:
+    """Publish every date of a range, skipping dates finished by an earlier run."""
+    root = output_root or _output_root(spark, f"backfill/{fmt}", source_root)
+    return publish.backfill_snapshots(sources(spark, source_root), start, end, root, fmt, step_days)
+
+
+def merge_snapshot_history(
+    spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE, history_path: str | None = None
+) -> DataFrame:
+    """Upsert one date's snapshot into the history table; the whole history after."""
+    path = history_path or _output_root(spark, "history", source_root)
+    return publish.merge_snapshot_history(sources(spark, source_root), run_date, path)
+
+
+# ----------------------------------------------------------- comparisons
+
+
+def _two_snapshots(spark, source_root, date_a, date_b):
+    prep = snap.prepare_once(sources(spark, source_root))
+    return snap.checked_snapshot(prep, date_a), snap.checked_snapshot(prep, date_b)
+
+
+def snapshot_customer_difference(
+    spark: SparkSession, source_root: str, date_a: str = "2025-09-01", date_b: str = "2025-10-01"
+) -> DataFrame:
+    """Customers in one of two dates' snapshots but not the other."""
+    a, b = _two_snapshots(spark, source_root, date_a, date_b)
+    return compare.snapshot_customer_difference(a, b)
+
+
+def snapshot_drift_report(
+    spark: SparkSession, source_root: str, date_a: str = "2025-09-01", date_b: str = "2025-10-01"
+) -> DataFrame:
+    """How each feature's distribution moved between two run dates."""
+    a, b = _two_snapshots(spark, source_root, date_a, date_b)
+    return compare.drift_report(a, b)

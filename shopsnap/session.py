@@ -44,10 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_root(spark: SparkSession, name: str) -> str:
     """A folder for job outputs under the cluster's shared storage.
 
-    Uses the checkpoint folder when the cluster names one, otherwise the SQL
+    Uses the checkpoint folder the cluster names (its configured base, so
+    reruns in new applications find earlier output), otherwise the SQL
     warehouse folder, never a machine-local temporary folder.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/shopsnap/{name}"
 
 
