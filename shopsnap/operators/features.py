@@ -150,7 +150,8 @@ def session_contributions(
     """Sessions started in each window and their summed durations.
 
     A session counts by its ``start_time`` wherever its events lie.  Its
-    duration comes from all of its events before the cut-off.  Durations are
+    duration comes from all of its events before the cut-off; ``events`` may
+    be the attributed events, since only sessions with a customer count.  Durations are
     summed as whole microseconds, so the mean does not depend on row order.
     """
     ws = _windows(windows)

@@ -439,3 +439,15 @@ def snapshot_drift_report(
     """How each feature's distribution moved between two run dates."""
     a, b = _two_snapshots(spark, source_root, date_a, date_b)
     return compare.drift_report(a, b)
+
+
+# -------------------------------------------------------------- modelling
+
+
+def purchase_propensity_scores(
+    spark: SparkSession, source_root: str, score_date: str = DEFAULT_RUN_DATE, weeks: int = 8
+) -> DataFrame:
+    """7-day purchase probability of every customer, from a model trained on past snapshots."""
+    from shopsnap.plans import propensity
+
+    return propensity.purchase_propensity_scores(sources(spark, source_root), score_date, weeks)

@@ -5,7 +5,7 @@
     customers -- valid ids ----------------------------------------- spine --+
     events -- first arrival -- join sessions (any start) -- by (customer,    |
               product) over 30 days ------------------------------------------+ union,
-           \\- per session before T --+                                       | one group-by
+                                       \\- per session before T --+          | one group-by
     sessions -- first arrival -- started in 30 days -- left join spans -------+ customer_id
     orders -- first arrival -- before T ---------------------------------------+
                                                                                |
@@ -91,7 +91,9 @@ def feature_aggregate(
     if "events" in blocks:
         parts.append(fx.event_contributions(prep.attributed, run_date, windows))
     if "sessions" in blocks:
-        parts.append(fx.session_contributions(prep.sessions, prep.events, run_date, windows))
+        # Only sessions with a customer count, and their events are exactly the
+        # attributed ones, which are already partitioned by session.
+        parts.append(fx.session_contributions(prep.sessions, prep.attributed, run_date, windows))
     if "orders" in blocks:
         parts.append(fx.order_contributions(prep.orders, run_date, windows))
     return fx.aggregate_contributions(fx.combine(parts))
