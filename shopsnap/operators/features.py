@@ -109,12 +109,14 @@ def session_event_spans(events: DataFrame, run_date: str) -> DataFrame:
 
     There is no lower bound and ``start_time`` plays no part: an event before
     its session's start counts, and so does the whole history of a session
-    that started inside the window.
+    that started inside the window.  When the events carry their customer it
+    is kept alongside the session.
     """
     ts = F.col("timestamp")
+    keys = ["session_id"] + (["customer_id"] if "customer_id" in events.columns else [])
     return (
         events.where(before(ts, run_date))
-        .groupBy("session_id")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             F.min(ts).alias("_first_ts"),
@@ -130,7 +132,7 @@ def session_durations(sessions: DataFrame, events: DataFrame, run_date: str) ->
     The duration spans the session's events before the cut-off, keeps
     microsecond fractions, and is 0.0 for zero or one event.
     """
-    spans = session_event_spans(events, run_date)
+    spans = session_event_spans(events.select("session_id", "timestamp"), run_date)
     joined = sessions.select("session_id", "customer_id", "start_time").join(
         spans, "session_id", "left"
     )
@@ -145,14 +147,14 @@ def session_durations(sessions: DataFrame, events: DataFrame, run_date: str) ->
 
 
 def session_contributions(
-    sessions: DataFrame, events: DataFrame, run_date: str, windows: Sequence[int]
+    sessions: DataFrame, spans: DataFrame, run_date: str, windows: Sequence[int]
 ) -> DataFrame:
     """Sessions started in each window and their summed durations.
 
     A session counts by its ``start_time`` wherever its events lie.  Its
-    duration comes from all of its events before the cut-off; ``events`` may
-    be the attributed events, since only sessions with a customer count.  Durations are
-    summed as whole microseconds, so the mean does not depend on row order.
+    duration comes from ``spans`` (see :func:`session_event_spans`): all of
+    its events before the cut-off.  Durations are summed as whole
+    microseconds, so the mean does not depend on row order.
     """
     ws = _windows(windows)
     widest = ws[-1]
@@ -160,8 +162,7 @@ def session_contributions(
     recent = sessions.select("session_id", "customer_id", "start_time").where(
         F.col("customer_id").isNotNull() & in_window(start, run_date, widest)
     )
-    spans = session_event_spans(events, run_date)
-    joined = recent.join(spans, "session_id", "left")
+    joined = recent.join(spans.select("session_id", "_first_ts", "_last_ts"), "session_id", "left")
     micros = F.coalesce(elapsed_micros("_first_ts", "_last_ts"), F.lit(0))
     cols = [F.col("customer_id")]
     for w in ws:
@@ -172,13 +173,27 @@ def session_contributions(
             .cast("bigint")
             .alias(f"_duration_micros_{w}d")
         )
-    cols.append(F.col("_last_ts").alias(SPANS_MAX))
-    cols.append(F.coalesce(F.col(SPANS_LATE), F.lit(0)).alias(SPANS_LATE))
-    cols.append(start.alias(SESSIONS_MAX))
-    cols.append(F.when(start >= cutoff(run_date), 1).otherwise(0).alias(SESSIONS_LATE))
     return joined.select(*cols)
 
 
+def guard_contributions(sessions: DataFrame, spans: DataFrame, run_date: str) -> DataFrame:
+    """Latest time and at-or-after-cut-off rows of every kept session and event.
+
+    Covers all clean sessions that start before the cut-off and, through the
+    per-session spans, all attributed events before it, so the leakage guard
+    can read them from the feature aggregate instead of a second pass.
+    """
+    t = cutoff(run_date)
+    start = F.col("start_time")
+    kept = sessions.select("customer_id", "start_time").where(before(start, run_date)).select(
+        "customer_id",
+        start.alias(SESSIONS_MAX),
+        F.when(start >= t, 1).otherwise(0).alias(SESSIONS_LATE),
+    )
+    events = spans.select("customer_id", F.col("_last_ts").alias(SPANS_MAX), SPANS_LATE)
+    return kept.unionByName(events, allowMissingColumns=True)
+
+
 def order_contributions(orders: DataFrame, run_date: str, windows: Sequence[int]) -> DataFrame:
     """Orders before the cut-off: per-window counts and values, and the time.
 

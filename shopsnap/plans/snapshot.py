@@ -84,8 +84,13 @@ def feature_aggregate(
     run_date: str,
     windows: Sequence[int] = DEFAULT_WINDOWS,
     blocks: Sequence[str] = ("events", "sessions", "orders"),
+    guard: bool = True,
 ) -> DataFrame:
-    """Per-customer sums of all contributions, spine marker included."""
+    """Per-customer sums of all contributions, spine marker included.
+
+    With ``guard``, the latest time and late-row count of every kept session,
+    event and order are carried along for the leakage guard.
+    """
     parse_run_date(run_date)
     parts = [fx.spine_contributions(prep.spine)]
     if "events" in blocks:
@@ -93,7 +98,10 @@ def feature_aggregate(
     if "sessions" in blocks:
         # Only sessions with a customer count, and their events are exactly the
         # attributed ones, which are already partitioned by session.
-        parts.append(fx.session_contributions(prep.sessions, prep.attributed, run_date, windows))
+        spans = fx.session_event_spans(prep.attributed, run_date)
+        parts.append(fx.session_contributions(prep.sessions, spans, run_date, windows))
+        if guard:
+            parts.append(fx.guard_contributions(prep.sessions, spans, run_date))
     if "orders" in blocks:
         parts.append(fx.order_contributions(prep.orders, run_date, windows))
     return fx.aggregate_contributions(fx.combine(parts))

@@ -102,3 +102,16 @@ def test_empty_tables_pass_the_leakage_guard(spark):
     empty = spark.createDataFrame([], "t timestamp")
     rows = leakage_report({"orders": (empty, "t")}, RUN_DATE).collect()
     assert rows[0]["passed"] and rows[0]["max_time"] is None
+
+
+def test_snapshot_guard_equals_the_standalone_guard(spark):
+    from conftest import data_dir
+
+    from shopsnap.operators.checks import leakage_from_aggregate
+    from shopsnap.plans import jobs
+
+    root = data_dir("odd")
+    standalone = {r["table_name"]: tuple(r) for r in jobs.check_no_leakage(spark, root).collect()}
+    prep = snap.prepare(jobs.sources(spark, root))
+    folded = leakage_from_aggregate(snap.feature_aggregate(prep, RUN_DATE), RUN_DATE).collect()
+    assert {r["table_name"]: tuple(r) for r in folded} == standalone
