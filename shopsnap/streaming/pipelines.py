@@ -1,23 +1,23 @@
 """Structured Streaming pipelines that keep cleaned tables and roll-ups current.
 
 Sources arrive as files in a landing folder, in ``ingested_at`` order.  Each
-pipeline is a chain of checkpointed streaming queries, so a stop at any
-point resumes from the last committed micro-batch without loss or double
-counting:
-
-* **first-arrival ingest** (``ingest_*``): rows without a valid time never
-  enter; per key, the first arrival is emitted once and later copies are
-  dropped.  The per-key "seen" flag lives in Spark's state store, and the
-  choice among copies that arrive in the same micro-batch follows the batch
-  cleaning order (earliest ``ingested_at``, then time, then the remaining
-  columns).  Output goes to a Parquet file sink, which commits each
-  micro-batch exactly once.
-* **roll-ups**: streaming aggregations in update mode over the cleaned
-  sinks.  Each micro-batch's changed rows are written under
-  ``batch_id=<n>`` (a replayed batch overwrites its own folder, so the write
-  is idempotent), and readers take each key's latest row.
-* **attribution**: a stream-stream inner join of cleaned events with
-  cleaned sessions, so events that arrive before their session are
+pipeline is a chain of checkpointed streaming queries, all in the JVM (no
+Python runs inside tasks), so a stop at any point resumes from the last
+committed micro-batch without loss or double counting:
+
+* **first-arrival ingest**: rows without a valid time never enter.  Per key,
+  a streaming aggregation keeps ``min(struct(batch time, ingested_at, time,
+  remaining columns))`` in Spark's state store: the best copy of the first
+  micro-batch that held the key, by the batch cleaning order.  A later copy
+  has a later batch time, so it never replaces it.  Each micro-batch's
+  changed keys are written under ``batch_id=<n>`` (a replayed batch
+  overwrites its own folder, so the write is idempotent); a key's value is
+  the same in every batch that mentions it.
+* **roll-ups** read an ingest's log as a stream, drop repeated keys (state
+  per key, values identical by construction), and aggregate in update mode
+  into logs of the same kind; readers take each key's latest row.
+* **attribution** is a stream-stream inner join of deduplicated events with
+  deduplicated sessions, so events that arrive before their session are
   attributed when the session arrives.
 """
 
@@ -26,77 +26,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopsnap.contract import CUSTOMERS, EVENTS, FUNNEL, ORDERS, SESSIONS, SourceSpec
 from shopsnap.functions import elapsed_micros, to_amount, to_utc_instant, utc_day
 from shopsnap.operators.cleaning import arrival_order
 from shopsnap.session import require_utc
 
+BATCH_TIME = "_batch_time"
 TIME_TARGET = {"shop_customers": "signup_time"}
 
 
-# ------------------------------------------------------------ first arrival
-
-
-def _first_arrival_fn(order: list[str]):
-    def emit_once(key, batches, state):
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        best = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        yield best
-
-    return emit_once
-
-
-def first_arrival_stream(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Emit each key's first arrival once; later copies never replace it."""
-    return stream.groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(list(order)),
-        stream.schema,
-        "seen boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A landing folder of Parquet files as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
-
-
-def valid_rows(stream: DataFrame, spec: SourceSpec) -> tuple[DataFrame, str]:
-    """Rows whose time is present and valid, with the time as a UTC instant."""
-    require_utc(stream.sparkSession)
-    target = TIME_TARGET.get(spec.name, spec.time_col)
-    dtype = stream.schema[spec.time_col].dataType
-    timed = stream.withColumn(target, to_utc_instant(spec.time_col, dtype))
-    return timed.where(F.col(target).isNotNull()), target
-
-
-def clean_stream(stream: DataFrame, spec: SourceSpec) -> DataFrame:
-    """A raw table's stream reduced to first arrivals of valid rows."""
-    table_order = stream.columns
-    valid, target = valid_rows(stream, spec)
-    order = arrival_order(valid, spec.key, target, table_order)
-    return first_arrival_stream(valid, spec.key, order)
-
-
 @dataclass
 class Run:
-    """Where one pipeline keeps its outputs and checkpoints."""
+    """Where one pipeline keeps its logs and checkpoints."""
 
     root: str
 
@@ -107,33 +53,24 @@ class Run:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 
 
-def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
-    if wait:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+# ------------------------------------------------------------- query helpers
 
 
-def to_file_sink(stream: DataFrame, path: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet sink, processing what is available now."""
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(path)
-    )
-    return _finish(query, wait)
+def _finish(query: StreamingQuery) -> StreamingQuery:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
 
+def to_update_log(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Write an aggregation's changed rows per micro-batch under ``batch_id=<n>``.
 
-def to_update_log(stream: DataFrame, path: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
-    """Write an aggregation's changed rows per micro-batch under ``batch_id=<n>``."""
+    Processes what is available now and returns when done.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path.rstrip('/')}/batch_id={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.outputMode("update")
@@ -142,14 +79,30 @@ def to_update_log(stream: DataFrame, path: str, checkpoint: str, wait: bool = Tr
         .trigger(availableNow=True)
         .start()
     )
-    return _finish(query, wait)
+    return _finish(query)
 
 
-def latest_per_key(spark: SparkSession, log_path: str, key: Sequence[str], schema: str) -> DataFrame:
-    """Each key's row from the latest micro-batch that changed it."""
+def to_file_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append a stream to a Parquet file sink (exactly-once commits)."""
+    query = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(path)
+    )
+    return _finish(query)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     from shopsnap.sources.snapshots import path_exists
 
-    if not path_exists(spark, log_path):
+    return path_exists(spark, path)
+
+
+def latest_per_key(spark: SparkSession, log_path: str, key: Sequence[str], schema: str) -> DataFrame:
+    """Each key's row from the latest micro-batch that changed it."""
+    if not _exists(spark, log_path):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(schema + ", batch_id bigint").parquet(log_path)
     values = [c for c in log.columns if c not in key and c != "batch_id"]
@@ -157,63 +110,98 @@ def latest_per_key(spark: SparkSession, log_path: str, key: Sequence[str], schem
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A file sink's committed rows (empty before its first commit)."""
-    from shopsnap.sources.snapshots import path_exists
+# ------------------------------------------------------------ first arrival
 
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
+def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """A landing folder of Parquet files as a stream, oldest files first."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
-def sink_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A file sink read as a stream (its commit log makes this exactly-once)."""
-    return spark.readStream.schema(schema).parquet(path)
+
+def valid_rows(stream: DataFrame, spec: SourceSpec) -> tuple[DataFrame, str]:
+    """Rows whose time is present and valid, with the time as a UTC instant."""
+    require_utc(stream.sparkSession)
+    target = TIME_TARGET.get(spec.name, spec.time_col)
+    dtype = stream.schema[spec.time_col].dataType
+    timed = stream.withColumn(target, to_utc_instant(spec.time_col, dtype))
+    return timed.where(F.col(target).isNotNull()), target
+
+
+def _order(df: DataFrame, spec: SourceSpec, table_order: list[str]) -> list[str]:
+    target = TIME_TARGET.get(spec.name, spec.time_col)
+    order = arrival_order(df, spec.key, target, table_order)
+    missing = [c for c in df.columns if c != spec.key and c not in order]
+    if missing:
+        raise ValueError(f"columns {missing} of {spec.name} cannot be ordered for first arrival")
+    return order
 
 
-# --------------------------------------------------------------- pipelines
+def first_arrival_stream(stream: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Per key, the first arrival as a stable streaming aggregate (update mode)."""
+    table_order = stream.columns
+    valid, _ = valid_rows(stream, spec)
+    order = _order(valid, spec, table_order)
+    stamped = valid.withColumn(BATCH_TIME, F.current_timestamp())
+    best = stamped.groupBy(spec.key).agg(F.min(F.struct(BATCH_TIME, *order)).alias("_row"))
+    return best.select(spec.key, *[F.col(f"_row.{c}").alias(c) for c in [BATCH_TIME, *order]])
 
 
-def _clean_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
+def clean_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
+    """Columns of a cleaned table: the time as a UTC instant (sign-up time added)."""
     target = TIME_TARGET.get(spec.name, spec.time_col)
-    fields = [f for f in raw_schema.fields if f.name != target]
     if target == spec.time_col:
         fields = [
             T.StructField(f.name, T.TimestampType(), True) if f.name == spec.time_col else f
             for f in raw_schema.fields
         ]
     else:
-        fields = fields + [T.StructField(target, T.TimestampType(), True)]
+        fields = list(raw_schema.fields) + [T.StructField(target, T.TimestampType(), True)]
     return T.StructType(fields)
 
 
-def ingest(spark: SparkSession, landing: str, raw_schema: T.StructType, spec: SourceSpec, run: Run,
-           files_per_batch: int | None = 1) -> T.StructType:
-    """Run one first-arrival ingest over what has landed; returns the sink schema."""
-    stream = read_landing(spark, landing, raw_schema, files_per_batch)
-    to_file_sink(clean_stream(stream, spec), run.sink(spec.name), run.checkpoint(spec.name))
-    return _clean_schema(raw_schema, spec)
+def _log_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
+    clean = clean_schema(raw_schema, spec)
+    return T.StructType(
+        [T.StructField(BATCH_TIME, T.TimestampType(), True), *clean.fields, T.StructField("batch_id", T.LongType(), True)]
+    )
 
 
-def clean_events_table(spark: SparkSession, run: Run, raw_schema: T.StructType) -> DataFrame:
-    """The events ingest's current table (equal to batch cleaning once all rows arrived)."""
-    return read_sink(spark, run.sink(EVENTS.name), _clean_schema(raw_schema, EVENTS))
+def ingest(spark: SparkSession, landing: str, raw_schema: T.StructType, spec: SourceSpec, run: Run) -> None:
+    """Run one first-arrival ingest over what has landed so far."""
+    stream = read_landing(spark, landing, raw_schema)
+    to_update_log(first_arrival_stream(stream, spec), run.sink(spec.name), run.checkpoint(spec.name))
 
 
-def clean_orders_table(spark: SparkSession, run: Run, raw_schema: T.StructType) -> DataFrame:
-    """The orders ingest's current table with amounts coerced to numbers."""
-    rows = read_sink(spark, run.sink(ORDERS.name), _clean_schema(raw_schema, ORDERS))
-    return rows.withColumn("total_usd", to_amount("total_usd")).select(
-        "order_id", "customer_id", "order_time", "total_usd", "payment_method", "ingested_at"
-    )
+def current_table(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> DataFrame:
+    """An ingest's current cleaned table: one first-arrival row per key."""
+    clean = clean_schema(raw_schema, spec)
+    if not _exists(spark, run.sink(spec.name)):
+        return spark.createDataFrame([], clean)
+    log = spark.read.schema(_log_schema(raw_schema, spec)).parquet(run.sink(spec.name))
+    values = [c for c in log.columns if c not in (spec.key, "batch_id")]
+    first = log.groupBy(spec.key).agg(F.min(F.struct(*values)).alias("_row"))
+    return first.select(spec.key, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*clean.fieldNames())
+
 
+def deduplicated_stream(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> DataFrame:
+    """An ingest's log as a stream of cleaned rows, each key once."""
+    log = spark.readStream.schema(_log_schema(raw_schema, spec)).parquet(run.sink(spec.name))
+    return log.dropDuplicates([spec.key]).select(*clean_schema(raw_schema, spec).fieldNames())
+
+
+# ----------------------------------------------------------------- roll-ups
 
 FUNNEL_LOG_SCHEMA = "event_date date, event_type string, session_id bigint, events bigint"
+SPANS_LOG_SCHEMA = "session_id bigint, n_events bigint, first_ts timestamp, last_ts timestamp"
+_STAGES = dict(zip(FUNNEL, ["page_views", "add_to_carts", "checkouts", "purchases"]))
 
 
-def funnel_rollup(spark: SparkSession, run: Run, clean_schema: T.StructType) -> None:
+def funnel_rollup(spark: SparkSession, run: Run, raw_schema: T.StructType) -> None:
     """Keep per (day, stage, session) event counts current from the cleaned events."""
-    events = sink_stream(spark, run.sink(EVENTS.name), clean_schema)
+    events = deduplicated_stream(spark, run, raw_schema, EVENTS)
     counts = (
         events.where(F.col("event_type").isin(*FUNNEL))
         .groupBy(utc_day("timestamp").alias("event_date"), "event_type", "session_id")
@@ -224,19 +212,18 @@ def funnel_rollup(spark: SparkSession, run: Run, clean_schema: T.StructType) ->
 
 def funnel_counts(spark: SparkSession, run: Run) -> DataFrame:
     """Events and distinct sessions per UTC day and funnel stage."""
-    per_session = latest_per_key(spark, run.sink("funnel_log"), ["event_date", "event_type", "session_id"], FUNNEL_LOG_SCHEMA)
+    per_session = latest_per_key(
+        spark, run.sink("funnel_log"), ["event_date", "event_type", "session_id"], FUNNEL_LOG_SCHEMA
+    )
     return per_session.groupBy("event_date", "event_type").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
     )
 
 
-SPANS_LOG_SCHEMA = "session_id bigint, n_events bigint, first_ts timestamp, last_ts timestamp"
-
-
-def session_span_rollup(spark: SparkSession, run: Run, clean_schema: T.StructType) -> None:
+def session_span_rollup(spark: SparkSession, run: Run, raw_schema: T.StructType) -> None:
     """Keep every session's event count and first and last event time current."""
-    events = sink_stream(spark, run.sink(EVENTS.name), clean_schema)
+    events = deduplicated_stream(spark, run, raw_schema, EVENTS)
     spans = events.groupBy("session_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_events"),
         F.min("timestamp").alias("first_ts"),
@@ -258,47 +245,45 @@ def session_durations(spark: SparkSession, run: Run, sessions: DataFrame) -> Dat
     )
 
 
-ACTIVITY_LOG_SCHEMA = (
-    "customer_id bigint, activity_date date, page_views bigint, add_to_carts bigint, checkouts bigint, "
-    "purchases bigint, sessions_started bigint, orders bigint, order_value_usd double"
+ATTRIBUTED_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+    ]
 )
-_STAGES = dict(zip(FUNNEL, ["page_views", "add_to_carts", "checkouts", "purchases"]))
 
 
-def activity_rollups(spark: SparkSession, run: Run, schemas: dict[str, T.StructType]) -> None:
+def activity_rollups(spark: SparkSession, run: Run, raw_schemas: dict[str, T.StructType]) -> None:
     """Attribute cleaned events through cleaned sessions and roll activity up per day.
 
     The attribution join keeps both sides in state without a watermark, so an
     event waits for its session however late the session arrives.
     """
-    events = sink_stream(spark, run.sink(EVENTS.name), schemas["events"]).select(
+    events = deduplicated_stream(spark, run, raw_schemas["events"], EVENTS).select(
         "event_id", "session_id", "timestamp", "event_type"
     )
-    sessions = sink_stream(spark, run.sink(SESSIONS.name), schemas["sessions"]).select(
+    owners = deduplicated_stream(spark, run, raw_schemas["sessions"], SESSIONS).select(
         F.col("session_id").alias("owner_session_id"), "customer_id"
     ).where(F.col("customer_id").isNotNull())
-    attributed = events.join(sessions, events["session_id"] == sessions["owner_session_id"], "inner").drop(
+    attributed = events.join(owners, events["session_id"] == owners["owner_session_id"], "inner").drop(
         "owner_session_id"
     )
     to_file_sink(attributed, run.sink("attributed_events"), run.checkpoint("attributed_events"))
 
-    attr_schema = T.StructType(
-        [
-            T.StructField("event_id", T.LongType()),
-            T.StructField("session_id", T.LongType()),
-            T.StructField("timestamp", T.TimestampType()),
-            T.StructField("event_type", T.StringType()),
-            T.StructField("customer_id", T.LongType()),
-        ]
-    )
     typed = F.col("event_type")
-    ev_days = sink_stream(spark, run.sink("attributed_events"), attr_schema).groupBy(
-        "customer_id", utc_day("timestamp").alias("activity_date")
-    ).agg(*[F.sum(F.when(typed == F.lit(s), 1).otherwise(0)).cast("bigint").alias(c) for s, c in _STAGES.items()])
+    ev_days = (
+        spark.readStream.schema(ATTRIBUTED_SCHEMA)
+        .parquet(run.sink("attributed_events"))
+        .groupBy("customer_id", utc_day("timestamp").alias("activity_date"))
+        .agg(*[F.sum(F.when(typed == F.lit(s), 1).otherwise(0)).cast("bigint").alias(c) for s, c in _STAGES.items()])
+    )
     to_update_log(ev_days, run.sink("activity_events_log"), run.checkpoint("activity_events_log"))
 
     ss_days = (
-        sink_stream(spark, run.sink(SESSIONS.name), schemas["sessions"])
+        deduplicated_stream(spark, run, raw_schemas["sessions"], SESSIONS)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", utc_day("start_time").alias("activity_date"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("sessions_started"))
@@ -306,7 +291,7 @@ def activity_rollups(spark: SparkSession, run: Run, schemas: dict[str, T.StructT
     to_update_log(ss_days, run.sink("activity_sessions_log"), run.checkpoint("activity_sessions_log"))
 
     od_days = (
-        sink_stream(spark, run.sink(ORDERS.name), schemas["orders"])
+        deduplicated_stream(spark, run, raw_schemas["orders"], ORDERS)
         .groupBy("customer_id", utc_day("order_time").alias("activity_date"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("orders"),
@@ -316,12 +301,13 @@ def activity_rollups(spark: SparkSession, run: Run, schemas: dict[str, T.StructT
     to_update_log(od_days, run.sink("activity_orders_log"), run.checkpoint("activity_orders_log"))
 
 
-def daily_customer_activity(spark: SparkSession, run: Run, customers_schema: T.StructType) -> DataFrame:
+def daily_customer_activity(spark: SparkSession, run: Run, raw_customers_schema: T.StructType) -> DataFrame:
     """The roll-up table: spine customers' activity per UTC day."""
     key = ["customer_id", "activity_date"]
     ev = latest_per_key(
         spark, run.sink("activity_events_log"), key,
-        "customer_id bigint, activity_date date, page_views bigint, add_to_carts bigint, checkouts bigint, purchases bigint",
+        "customer_id bigint, activity_date date, page_views bigint, add_to_carts bigint, checkouts bigint, "
+        "purchases bigint",
     )
     ss = latest_per_key(
         spark, run.sink("activity_sessions_log"), key, "customer_id bigint, activity_date date, sessions_started bigint"
@@ -336,15 +322,8 @@ def daily_customer_activity(spark: SparkSession, run: Run, customers_schema: T.S
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         F.coalesce(F.sum("order_value_usd"), F.lit(0.0)).alias("order_value_usd"),
     )
-    spine = read_sink(spark, run.sink(CUSTOMERS.name), customers_schema).select("customer_id").distinct()
-    return rolled.join(spine, "customer_id", "left_semi").select(
-        "customer_id", "activity_date", *counts[:4], "sessions_started", "orders", "order_value_usd"
-    )
-
-
-def clean_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
-    """The schema of a first-arrival sink for a raw table's schema."""
-    return _clean_schema(raw_schema, spec)
+    spine = current_table(spark, run, raw_customers_schema, CUSTOMERS).select("customer_id")
+    return rolled.join(spine, "customer_id", "left_semi").select(*key, *counts, "order_value_usd")
 
 
 # ----------------------------------------------------------- whole pipelines
@@ -357,19 +336,22 @@ def clean_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
 def dedup_events_pipeline(spark: SparkSession, landing: str, raw_schema: T.StructType, run: Run) -> DataFrame:
     """Clean events ingested exactly once: the first valid arrival per event id."""
     ingest(spark, landing, raw_schema, EVENTS, run)
-    return clean_events_table(spark, run, raw_schema)
+    return current_table(spark, run, raw_schema, EVENTS)
 
 
 def clean_orders_pipeline(spark: SparkSession, landing: str, raw_schema: T.StructType, run: Run) -> DataFrame:
     """The current orders table: first valid arrival per order id, amounts coerced."""
     ingest(spark, landing, raw_schema, ORDERS, run)
-    return clean_orders_table(spark, run, raw_schema)
+    rows = current_table(spark, run, raw_schema, ORDERS)
+    return rows.withColumn("total_usd", to_amount("total_usd")).select(
+        "order_id", "customer_id", "order_time", "total_usd", "payment_method", "ingested_at"
+    )
 
 
 def funnel_pipeline(spark: SparkSession, landing: str, raw_schema: T.StructType, run: Run) -> DataFrame:
     """Funnel counts per UTC day and stage over the deduplicated event stream."""
-    schema = ingest(spark, landing, raw_schema, EVENTS, run)
-    funnel_rollup(spark, run, schema)
+    ingest(spark, landing, raw_schema, EVENTS, run)
+    funnel_rollup(spark, run, raw_schema)
     return funnel_counts(spark, run)
 
 
@@ -377,8 +359,8 @@ def session_durations_pipeline(
     spark: SparkSession, landing: str, raw_schema: T.StructType, sessions: DataFrame, run: Run
 ) -> DataFrame:
     """Event count and duration of every clean session, kept current from the event stream."""
-    schema = ingest(spark, landing, raw_schema, EVENTS, run)
-    session_span_rollup(spark, run, schema)
+    ingest(spark, landing, raw_schema, EVENTS, run)
+    session_span_rollup(spark, run, raw_schema)
     return session_durations(spark, run, sessions)
 
 
@@ -387,8 +369,7 @@ def activity_pipeline(
 ) -> DataFrame:
     """The daily per-customer roll-up kept current from all four streams."""
     specs = {"customers": CUSTOMERS, "sessions": SESSIONS, "events": EVENTS, "orders": ORDERS}
-    schemas = {
-        name: ingest(spark, landings[name], raw_schemas[name], spec, run) for name, spec in specs.items()
-    }
-    activity_rollups(spark, run, schemas)
-    return daily_customer_activity(spark, run, schemas["customers"])
+    for name, spec in specs.items():
+        ingest(spark, landings[name], raw_schemas[name], spec, run)
+    activity_rollups(spark, run, raw_schemas)
+    return daily_customer_activity(spark, run, raw_schemas["customers"])
