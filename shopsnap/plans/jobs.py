@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsnap.contract import DEFAULT_RUN_DATE, DEFAULT_WINDOWS, FUNNEL, SOURCES
@@ -160,20 +159,26 @@ def load_source_tables(spark: SparkSession, source_root: str, staging_root: str
     """Stage the four raw tables unchanged and report rows and columns of each.
 
     Required columns are checked before anything is written; extra columns
-    are carried along.  Row counts are observed while the staged copy is
-    written, so the tables are read once.
+    are carried along.  Row counts come from the staged copies, whose
+    Parquet footers hold them, so the sources are read once.
     """
     src = sources(spark, source_root)
     root = staging_root or _output_root(spark, "staging", source_root)
-    out = []
+    parts = []
     for name, df in src.items():
         spec = SOURCES[name]
-        obs = Observation(f"stage_{spec.name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{root.rstrip('/')}/{spec.name}.parquet"
+        path = f"{root.rstrip('/')}/{spec.name}.parquet"
+        df.write.mode("overwrite").parquet(path)
+        staged = spark.read.parquet(path)
+        parts.append(
+            staged.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+                F.lit(spec.name).alias("table_name"), "rows", F.lit(len(staged.columns)).alias("columns")
+            )
         )
-        out.append((spec.name, int(obs.get["rows"]), len(df.columns)))
-    return spark.createDataFrame(out, "table_name string, rows bigint, columns int")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def rejected_source_rows(spark: SparkSession, source_root: str, quarantine_root: str | None = None) -> DataFrame:

@@ -16,10 +16,9 @@ marker exists.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,31 +93,32 @@ def write_snapshot(snapshot: DataFrame, root: str, run_date: str, fmt: str) -> M
     """Write one date's rows under ``root``; empty snapshots are refused.
 
     The caller passes a validated, already computed snapshot (see
-    :func:`shopsnap.plans.snapshot.checked_snapshot`); the row count is
-    observed during the write itself.
+    :func:`shopsnap.plans.snapshot.checked_snapshot`), so counting its rows
+    reads the stored result rather than recomputing it.
     """
     parse_run_date(run_date)
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, got {fmt!r}")
     ordered = snapshot.select(*SNAPSHOT_COLUMNS)
-    if ordered.isEmpty():
+    counts = ordered.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(F.col("run_date") != F.lit(run_date), 1).otherwise(0)).alias("mislabelled"),
+    ).first()
+    rows = int(counts["rows"])
+    if rows == 0:
         raise PublishError(f"snapshot {run_date} has no rows; nothing was written")
-    wrong = ordered.where(F.col("run_date") != F.lit(run_date)).limit(1).count()
-    if wrong:
+    if counts["mislabelled"]:
         raise PublishError(f"snapshot rows are labelled with another date than {run_date}")
-    obs = Observation(f"publish_{run_date}_{uuid.uuid4().hex[:8]}")
-    observed = ordered.observe(obs, F.count(F.lit(1)).alias("rows"))
     final = date_folder(root, run_date)
     if fmt == "csv":
-        observed.write.mode("overwrite").option("header", True).csv(final)
+        ordered.write.mode("overwrite").option("header", True).csv(final)
     else:
         (
-            observed.write.mode("overwrite")
+            ordered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
             .parquet(root)
         )
-    rows = int(obs.get["rows"])
     return Manifest(run_date, rows, final, fmt)
 
 
