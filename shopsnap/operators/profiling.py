@@ -223,14 +223,19 @@ def funnel_report(events: DataFrame, approximate: bool = False) -> DataFrame:
     )
     stages = stage_table(events.sparkSession)
     joined = stages.join(F.broadcast(per_type), "event_type", "left")
-    previous = F.lag("events").over(Window.orderBy("stage_no"))
-    return joined.select(
-        F.col("stage_no").cast("int").alias("stage_no"),
-        "event_type",
-        "events",
-        "sessions",
-        F.try_divide(F.col("events").cast("double"), previous.cast("double")).alias("conversion"),
-    ).orderBy("stage_no")
+    # Both sides have one row per stage: four rows, whatever the data size.
+    previous = joined.select((F.col("stage_no") + 1).alias("stage_no"), F.col("events").alias("_prev"))
+    return (
+        joined.join(F.broadcast(previous), "stage_no", "left")
+        .select(
+            F.col("stage_no").cast("int").alias("stage_no"),
+            "event_type",
+            "events",
+            "sessions",
+            F.try_divide(F.col("events").cast("double"), F.col("_prev").cast("double")).alias("conversion"),
+        )
+        .orderBy("stage_no")
+    )
 
 
 def daily_funnel_counts(events: DataFrame) -> DataFrame:
