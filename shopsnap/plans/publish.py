@@ -83,8 +83,7 @@ def backfill_snapshots(
     prep = None
     results = []
     for d in dates:
-        folder = pub.date_folder(root, d)
-        if d in done and pub.is_complete(spark, folder):
+        if d in done and pub.is_complete(spark, root, d, fmt):
             check = pub.verify_published(spark, root, d, done[d], fmt, raise_error=False).first()
             if check["passed"]:
                 results.append((d, done[d], "skipped"))

@@ -54,9 +54,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished writing ``folder`` (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+def is_complete(spark: SparkSession, root: str, run_date: str, fmt: str) -> bool:
+    """Whether a date's write finished.
+
+    A CSV date folder gets its ``_SUCCESS`` marker when the write commits.  A
+    Parquet date is written with dynamic partition overwrite, which moves the
+    finished partition folder into place at commit, so its presence is enough.
+    """
+    folder = date_folder(root, run_date)
+    if fmt == "csv":
+        return path_exists(spark, f"{folder}/_SUCCESS")
+    return path_exists(spark, folder)
 
 
 def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:

@@ -70,16 +70,28 @@ def test_reading_an_unpublished_date_fails(spark, scratch):
         pub.read_published_snapshot(spark, scratch, RUN_DATE, "parquet")
 
 
-def test_backfill_resumes_without_redoing(spark, scratch):
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_backfill_resumes_without_redoing(spark, scratch, fmt):
     src = golden_sources(spark)
-    first = {r["run_date"]: r["status"] for r in publish.backfill_snapshots(src, "2025-09-29", "2025-09-30", scratch).collect()}
-    assert first == {"2025-09-29": "written", "2025-09-30": "written"}
-    second = {r["run_date"]: r["status"] for r in publish.backfill_snapshots(src, "2025-09-29", RUN_DATE, scratch).collect()}
-    assert second == {"2025-09-29": "skipped", "2025-09-30": "skipped", RUN_DATE: "written"}
-    catalog = {r["run_date"]: r["rows"] for r in pub.snapshot_catalog(spark, scratch, "csv").collect()}
+    first = publish.backfill_snapshots(src, "2025-09-29", "2025-09-30", scratch, fmt)
+    assert {r["run_date"]: r["status"] for r in first.collect()} == {"2025-09-29": "written", "2025-09-30": "written"}
+    second = publish.backfill_snapshots(src, "2025-09-29", RUN_DATE, scratch, fmt)
+    assert {r["run_date"]: r["status"] for r in second.collect()} == {
+        "2025-09-29": "skipped", "2025-09-30": "skipped", RUN_DATE: "written"
+    }
+    catalog = {r["run_date"]: r["rows"] for r in pub.snapshot_catalog(spark, scratch, fmt).collect()}
     assert catalog == {"2025-09-29": 5, "2025-09-30": 5, RUN_DATE: 5}
 
 
+def test_backfill_rewrites_an_unfinished_date(spark, scratch):
+    src = golden_sources(spark)
+    publish.backfill_snapshots(src, "2025-09-30", RUN_DATE, scratch)
+    # Made-up damage for the test: the commit marker of one date is gone, as after an interrupted write.
+    os.remove(os.path.join(scratch, "run_date=2025-09-30", "_SUCCESS"))
+    again = {r["run_date"]: r["status"] for r in publish.backfill_snapshots(src, "2025-09-30", RUN_DATE, scratch).collect()}
+    assert again == {"2025-09-30": "written", RUN_DATE: "skipped"}
+
+
 def test_history_merge_is_idempotent(spark, scratch):
     src = golden_sources(spark)
     path = os.path.join(scratch, "history")
