@@ -108,15 +108,18 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return kept.select("customer_id", "signup_time", "country", "acquisition_channel", LOAD_STAMP)
 
 
+def valid_customer_ids(raw_customers: DataFrame) -> DataFrame:
+    """The id of every valid customer row (an id repeats with its copies)."""
+    return valid_customers(raw_customers.select(CUSTOMERS.key, CUSTOMERS.time_col)).select(CUSTOMERS.key)
+
+
 def customer_spine(raw_customers: DataFrame) -> DataFrame:
     """Every valid customer id once: the rows every snapshot covers.
 
     Deduplication never changes which keys exist, so the spine needs only the
     valid rows' ids, not the first-arrival ordering.
     """
-    return valid_customers(raw_customers.select(CUSTOMERS.key, CUSTOMERS.time_col)).select(
-        CUSTOMERS.key
-    ).distinct()
+    return valid_customer_ids(raw_customers).distinct()
 
 
 def clean_sessions(raw: DataFrame, needed: list[str] | None = None) -> DataFrame:

@@ -306,7 +306,7 @@ def late_arrivals_report(
 def daily_customer_activity(spark: SparkSession, source_root: str) -> DataFrame:
     """Per customer and UTC day: funnel events, sessions, orders and order value."""
     prep = _prepared(spark, source_root)
-    return activity.daily_customer_activity(prep.spine, prep.attributed, prep.sessions, prep.orders)
+    return activity.daily_customer_activity(prep.spine_ids, prep.attributed, prep.sessions, prep.orders)
 
 
 # ------------------------------------------------------ snapshot reports
@@ -349,7 +349,7 @@ def approx_describe_snapshot(spark: SparkSession, source_root: str, run_date: st
 def approx_unique_products(spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Sketched distinct products per customer over 7 and 30 days."""
     prep = _prepared(spark, source_root)
-    return fx.approx_unique_products(prep.spine, prep.attributed, run_date, DEFAULT_WINDOWS)
+    return fx.approx_unique_products(prep.spine_ids, prep.attributed, run_date, DEFAULT_WINDOWS)
 
 
 def feature_snapshot_custom_windows(

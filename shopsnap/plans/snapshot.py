@@ -43,13 +43,23 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_time", "total_usd"]
 
 @dataclass
 class Prepared:
-    """Cleaned inputs, narrowed to what features need."""
+    """Cleaned inputs, narrowed to what features need.
+
+    ``spine`` holds each valid customer id once; ``spine_ids`` may repeat an
+    id (one per valid source row), which is enough wherever rows are grouped
+    or semi-joined by customer afterwards and spares a shuffle.
+    """
 
     spine: DataFrame
     sessions: DataFrame
     events: DataFrame
     attributed: DataFrame
     orders: DataFrame
+    spine_ids: DataFrame | None = None
+
+    def __post_init__(self):
+        if self.spine_ids is None:
+            self.spine_ids = self.spine
 
 
 def prepare(raw: Sources) -> Prepared:
@@ -62,6 +72,7 @@ def prepare(raw: Sources) -> Prepared:
         events=events,
         attributed=cleaning.attribute_events(events, sessions),
         orders=cleaning.clean_orders(raw.orders, needed=ORDER_COLUMNS),
+        spine_ids=cleaning.valid_customer_ids(raw.customers),
     )
 
 
@@ -92,7 +103,7 @@ def feature_aggregate(
     event and order are carried along for the leakage guard.
     """
     parse_run_date(run_date)
-    parts = [fx.spine_contributions(prep.spine)]
+    parts = [fx.spine_contributions(prep.spine_ids)]
     if "events" in blocks:
         parts.append(fx.event_contributions(prep.attributed, run_date, windows))
     if "sessions" in blocks:
