@@ -179,6 +179,13 @@ def rejected_rows(raw: DataFrame, table_name: str) -> DataFrame:
     ``duplicate_key`` for a valid row that is not its key's first arrival.
     Exact repeats give one row each, so kept plus rejected rows equal the
     source rows.
+
+    Valid rows are first collapsed to distinct rows with their multiplicity
+    (map-side, so a huge group of exact copies costs one row per map task).
+    Each key's winner is found with the same group-limited window as the
+    cleaning, and joined back to the distinct rows by key (adaptive execution
+    splits a key with very many distinct copies), so no task has to rank or
+    hold all copies of one key.  The surplus copies are then generated back.
     """
     spec, target = _REJECT_SPECS[table_name]
     table_order = raw.columns
@@ -191,10 +198,22 @@ def rejected_rows(raw: DataFrame, table_name: str) -> DataFrame:
     )
     valid = timed.where(F.col(target).isNotNull())
     order = arrival_order(valid, spec.key, target, table_order)
-    losers = rank_arrivals(valid, spec.key, order).where(F.col(_RANK) > 1).select(
-        F.lit(table_name).alias("table_name"),
-        F.col(spec.key).alias("row_key"),
-        F.lit("duplicate_key").alias("reason"),
-        F.col(LOAD_STAMP),
+    copies = valid.groupBy(spec.key, *order).agg(F.count(F.lit(1)).alias("_copies"))
+    winners = first_arrival(copies, spec.key, order).select(
+        F.col(spec.key).alias("_winner_key"), F.struct(*order).alias("_winner")
+    )
+    flagged = copies.join(winners, copies[spec.key] == winners["_winner_key"], "inner")
+    is_winner = F.struct(*order).eqNullSafe(F.col("_winner"))
+    surplus = F.when(is_winner, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    losers = (
+        flagged.select(spec.key, LOAD_STAMP, surplus.alias("_surplus"))
+        .where(F.col("_surplus") > 0)
+        .select(spec.key, LOAD_STAMP, F.explode(F.sequence(F.lit(1), F.col("_surplus"))).alias("_copy"))
+        .select(
+            F.lit(table_name).alias("table_name"),
+            F.col(spec.key).alias("row_key"),
+            F.lit("duplicate_key").alias("reason"),
+            F.col(LOAD_STAMP),
+        )
     )
     return invalid.unionByName(losers)
