@@ -11,7 +11,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 from shopsnap.plans import jobs
-from shopsnap.plans import reference_sql as sql
+from shopsnap.plans import plain_sql as sql
 
 CASES = {
     "clean_customers": (jobs.clean_customers, sql.CLEAN_CUSTOMERS_SQL, [0]),
