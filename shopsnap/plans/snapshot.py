@@ -77,15 +77,19 @@ def prepare(raw: Sources) -> Prepared:
 
 
 def prepare_once(raw: Sources) -> Prepared:
-    """Clean the sources and keep the results, for several run dates."""
+    """Clean the sources and keep the results, for several run dates.
+
+    Feature plans read the attributed events, not the cleaned events
+    themselves, so only the attributed ones are kept (the largest table is
+    written once, not twice).
+    """
     p = prepare(raw)
     sessions = materialize(p.sessions)
-    events = materialize(p.events)
     return Prepared(
         spine=materialize(p.spine),
         sessions=sessions,
-        events=events,
-        attributed=materialize(cleaning.attribute_events(events, sessions)),
+        events=p.events,
+        attributed=materialize(cleaning.attribute_events(p.events, sessions)),
         orders=materialize(p.orders),
     )
 
