@@ -43,15 +43,33 @@ def date_folder(root: str, run_date: str) -> str:
 # ------------------------------------------------------------ file system
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
+def _hadoop_fs(spark: SparkSession, path: str):
+    """Hadoop file system and path, or None where the JVM is not reachable."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return None
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    return hpath.getFileSystem(conf), hpath
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    """Whether ``path`` exists (metadata only; no data is read)."""
+    fs = _hadoop_fs(spark, path)
+    if fs is not None:
+        return bool(fs[0].exists(fs[1]))
+    try:
+        _listing(spark, path).limit(1).collect()
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
 
 
 def is_complete(spark: SparkSession, root: str, run_date: str, fmt: str) -> bool:
@@ -68,12 +86,21 @@ def is_complete(spark: SparkSession, root: str, run_date: str, fmt: str) -> bool
 
 
 def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """``(path, bytes)`` of the data files under ``folder`` (markers excluded)."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
+    """``(path, bytes)`` of the data files under ``folder`` (markers excluded).
+
+    Without JVM access the listing comes from Spark's ``binaryFile`` source,
+    which leaves zero-byte files out; they hold no rows either way.
+    """
+    fs = _hadoop_fs(spark, folder)
+    if fs is None:
+        if not path_exists(spark, folder):
+            return []
+        return [(r["path"], int(r["length"])) for r in _listing(spark, folder).collect()]
+    fsys, p = fs
+    if not fsys.exists(p):
         return []
     out = []
-    it = fs.listFiles(p, True)
+    it = fsys.listFiles(p, True)
     while it.hasNext():
         st = it.next()
         name = st.getPath().getName()

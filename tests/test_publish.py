@@ -115,3 +115,13 @@ def test_reconcile_two_dates(spark, scratch):
     assert rows["changed:days_since_last_purchase"][0] >= 1
     swapped = compare.reconcile_snapshots(a, b, RUN_DATE, "2025-09-20").collect()
     assert {r["check"]: r["value"] for r in swapped}["date_labels"] == 10
+
+
+def test_verify_without_jvm_access(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pub, "_hadoop_fs", lambda *_: None)
+    missing = pub.verify_published(spark, scratch, RUN_DATE, 5, "csv", raise_error=False).first()
+    assert missing["reason"] == "missing"
+    publish.publish_snapshot(golden_sources(spark), RUN_DATE, scratch, "csv")
+    ok = pub.verify_published(spark, scratch, RUN_DATE, 5, "csv", raise_error=False).first()
+    assert ok["passed"] and ok["bytes"] > 0 and ok["rows"] == 5
+    assert pub.is_complete(spark, scratch, RUN_DATE, "csv")
