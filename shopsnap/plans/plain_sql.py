@@ -36,7 +36,8 @@ cust_parsed AS (
   FROM shop_customers
 ),
 cust AS (
-  SELECT customer_id, signup_time, country, acquisition_channel, ingested_at FROM (
+  SELECT customer_id, signup_time AT TIME ZONE 'UTC' AS signup_time, country, acquisition_channel,
+    ingested_at AT TIME ZONE 'UTC' AS ingested_at FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at NULLS FIRST,
       signup_time NULLS FIRST, signup_date NULLS FIRST, country NULLS FIRST,
       acquisition_channel NULLS FIRST) AS rn
@@ -44,13 +45,14 @@ cust AS (
 ),
 spine AS (SELECT DISTINCT customer_id FROM cust),
 sess AS (
-  SELECT session_id, customer_id, start_time, device, user_agent, ingested_at FROM (
+  SELECT session_id, customer_id, start_time, device, user_agent, ingested_at AT TIME ZONE 'UTC' AS ingested_at FROM (
     SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY ingested_at NULLS FIRST,
       start_time NULLS FIRST, customer_id NULLS FIRST, device NULLS FIRST, user_agent NULLS FIRST) AS rn
     FROM shop_sessions WHERE start_time IS NOT NULL) WHERE rn = 1
 ),
 ev AS (
-  SELECT event_id, session_id, "timestamp", event_type, product_id, qty, payment, page_url, ingested_at FROM (
+  SELECT event_id, session_id, "timestamp", event_type, product_id, qty, payment, page_url,
+    ingested_at AT TIME ZONE 'UTC' AS ingested_at FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at NULLS FIRST,
       "timestamp" NULLS FIRST, session_id NULLS FIRST, event_type NULLS FIRST, product_id NULLS FIRST,
       qty NULLS FIRST, payment NULLS FIRST, page_url NULLS FIRST) AS rn
@@ -60,7 +62,7 @@ ords AS (
   SELECT order_id, customer_id, order_time,
     CASE WHEN regexp_matches(total_usd, {_NUM}) AND isfinite(try_cast(total_usd AS DOUBLE))
          THEN try_cast(total_usd AS DOUBLE) ELSE 0.0 END AS total_usd,
-    payment_method, ingested_at FROM (
+    payment_method, ingested_at AT TIME ZONE 'UTC' AS ingested_at FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at NULLS FIRST,
       order_time NULLS FIRST, customer_id NULLS FIRST, total_usd NULLS FIRST,
       payment_method NULLS FIRST) AS rn
@@ -538,22 +540,24 @@ ord_ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY inges
 cust_ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at NULLS FIRST,
     signup_time NULLS FIRST, signup_date NULLS FIRST, country NULLS FIRST, acquisition_channel NULLS FIRST) AS rn
   FROM cust_parsed WHERE signup_time IS NOT NULL)
-SELECT 'shop_customers' AS table_name, customer_id AS row_key, 'invalid_time' AS reason, ingested_at
-  FROM cust_parsed WHERE signup_time IS NULL
-UNION ALL SELECT 'shop_customers', customer_id, 'duplicate_key', ingested_at FROM cust_ranked WHERE rn > 1
-UNION ALL SELECT 'shop_sessions', session_id, 'invalid_time', ingested_at FROM shop_sessions WHERE start_time IS NULL
-UNION ALL SELECT 'shop_sessions', session_id, 'duplicate_key', ingested_at FROM sess_ranked WHERE rn > 1
-UNION ALL SELECT 'shop_events', event_id, 'invalid_time', ingested_at FROM shop_events WHERE "timestamp" IS NULL
-UNION ALL SELECT 'shop_events', event_id, 'duplicate_key', ingested_at FROM ev_ranked WHERE rn > 1
-UNION ALL SELECT 'shop_orders', order_id, 'invalid_time', ingested_at FROM shop_orders WHERE order_time IS NULL
-UNION ALL SELECT 'shop_orders', order_id, 'duplicate_key', ingested_at FROM ord_ranked WHERE rn > 1
+SELECT 'shop_customers' AS table_name, customer_id AS row_key, 'invalid_time' AS reason,
+  ingested_at AT TIME ZONE 'UTC' AS ingested_at FROM cust_parsed WHERE signup_time IS NULL
+UNION ALL SELECT 'shop_customers', customer_id, 'duplicate_key', ingested_at AT TIME ZONE 'UTC' FROM cust_ranked WHERE rn > 1
+UNION ALL SELECT 'shop_sessions', session_id, 'invalid_time', ingested_at AT TIME ZONE 'UTC' FROM shop_sessions WHERE start_time IS NULL
+UNION ALL SELECT 'shop_sessions', session_id, 'duplicate_key', ingested_at AT TIME ZONE 'UTC' FROM sess_ranked WHERE rn > 1
+UNION ALL SELECT 'shop_events', event_id, 'invalid_time', ingested_at AT TIME ZONE 'UTC' FROM shop_events WHERE "timestamp" IS NULL
+UNION ALL SELECT 'shop_events', event_id, 'duplicate_key', ingested_at AT TIME ZONE 'UTC' FROM ev_ranked WHERE rn > 1
+UNION ALL SELECT 'shop_orders', order_id, 'invalid_time', ingested_at AT TIME ZONE 'UTC' FROM shop_orders WHERE order_time IS NULL
+UNION ALL SELECT 'shop_orders', order_id, 'duplicate_key', ingested_at AT TIME ZONE 'UTC' FROM ord_ranked WHERE rn > 1
 """
 
 
 def _late_sql(dates=("2025-09-01", "2025-10-01"), grace_hours: int = 0) -> str:
     parts = []
     for d in dates:
-        t, t_utc = _ts(d), _ts_utc(d, grace_hours)
+        t = _ts(d)
+        moment = _dt.datetime.fromisoformat(d) + _dt.timedelta(hours=grace_hours)
+        t_utc = f"TIMESTAMP '{moment.isoformat(sep=' ')}'"
         for name, cte, col in (("sessions", "sess", "start_time"), ("events", "ev", '"timestamp"'), ("orders", "ords", "order_time")):
             parts.append(
                 f"SELECT '{d}' AS run_date, '{name}' AS table_name, count(*)::BIGINT AS rows_before_t, "

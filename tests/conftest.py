@@ -48,7 +48,8 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session: the statements must not depend on DuckDB's time zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in ("shop_customers", "shop_sessions", "shop_events", "shop_orders"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
