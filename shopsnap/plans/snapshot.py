@@ -149,9 +149,14 @@ def checked_snapshot(prep: Prepared, run_date: str) -> DataFrame:
     recomputed between validation and a write.
     """
     agg = materialize(feature_aggregate(prep, run_date))
-    raise_on_failure(leakage_from_aggregate(agg, run_date).collect(), f"leakage guard for {run_date}")
     snapshot = snapshot_from_aggregate(agg, run_date)
-    raise_on_failure(snapshot_checks(snapshot, prep.spine).collect(), f"snapshot {run_date}")
+    guard = leakage_from_aggregate(agg, run_date).select(
+        F.concat(F.lit("no_leakage:"), F.col("table_name")).alias("check"), "violations", "passed"
+    )
+    # One job for both reports: each is a small aggregate over the kept rows.
+    rows = guard.unionByName(snapshot_checks(snapshot, prep.spine)).collect()
+    raise_on_failure([r for r in rows if r["check"].startswith("no_leakage:")], f"leakage guard for {run_date}")
+    raise_on_failure([r for r in rows if not r["check"].startswith("no_leakage:")], f"snapshot {run_date}")
     return snapshot
 
 
