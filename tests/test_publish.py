@@ -40,9 +40,10 @@ def test_rerun_replaces_only_its_date(spark, scratch, fmt):
     assert catalog == {"2025-09-20": 5, RUN_DATE: 5}
 
 
-def test_empty_snapshot_is_not_written(spark, scratch):
+def test_empty_snapshot_passes_checks_but_is_not_written(spark, scratch):
     src = golden_sources(spark, customers=[])
-    with pytest.raises(Exception):
+    assert snap.feature_snapshot(src, RUN_DATE).count() == 0
+    with pytest.raises(pub.PublishError, match="no rows"):
         publish.publish_snapshot(src, RUN_DATE, scratch, "csv")
     assert not pub.path_exists(spark, pub.date_folder(scratch, RUN_DATE))
 
