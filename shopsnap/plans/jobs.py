@@ -71,7 +71,7 @@ def session_durations(spark: SparkSession, source_root: str, run_date: str = DEF
     """Every clean session's event count and duration before the cut-off."""
     src = sources(spark, source_root)
     sessions = cleaning.clean_sessions(src.sessions, needed=snap.SESSION_COLUMNS)
-    events = cleaning.clean_events(src.events, needed=snap.EVENT_COLUMNS)
+    events = cleaning.clean_events(src.events, needed=["event_id", "session_id", "timestamp"])
     return fx.session_durations(sessions, events, run_date)
 
 
@@ -283,7 +283,8 @@ def approx_funnel_report(spark: SparkSession, source_root: str) -> DataFrame:
 
 def daily_funnel_counts(spark: SparkSession, source_root: str) -> DataFrame:
     """Funnel per UTC day from clean events, with day-level conversion."""
-    events = cleaning.clean_events(sources(spark, source_root).events, needed=snap.EVENT_COLUMNS)
+    needed = ["event_id", "session_id", "timestamp", "event_type"]
+    events = cleaning.clean_events(sources(spark, source_root).events, needed=needed)
     return profiling.daily_funnel_counts(events)
 
 
