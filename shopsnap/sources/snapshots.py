@@ -240,5 +240,6 @@ def verify_published(
         reason = None
     passed = reason is None
     if raise_error and not passed:
-        raise PublishError(f"published snapshot {run_date} under {root} failed verification: {reason}")
+        message = f"published snapshot {run_date} under {root} failed verification: {reason}"
+        raise SnapshotNotFound(message) if reason == "missing" else PublishError(message)
     return spark.createDataFrame([(run_date, found, size, rows, passed, reason)], VERIFY_SCHEMA)

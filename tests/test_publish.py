@@ -51,13 +51,15 @@ def test_empty_snapshot_passes_checks_but_is_not_written(spark, scratch):
 def test_verify_reports_missing_empty_and_mismatch(spark, scratch):
     missing = pub.verify_published(spark, scratch, RUN_DATE, 5, "csv", raise_error=False).first()
     assert (missing["found"], missing["passed"], missing["reason"]) == (False, False, "missing")
-    with pytest.raises(pub.PublishError, match="missing"):
+    with pytest.raises(FileNotFoundError, match="missing"):
         pub.verify_published(spark, scratch, RUN_DATE, 5, "csv")
     folder = os.path.join(scratch, f"run_date={RUN_DATE}")
     os.makedirs(folder)
     open(os.path.join(folder, "part-00000.csv"), "w").close()
     empty = pub.verify_published(spark, scratch, RUN_DATE, 5, "csv", raise_error=False).first()
     assert (empty["found"], empty["bytes"], empty["reason"]) == (True, 0, "empty")
+    with pytest.raises(pub.PublishError, match="empty"):
+        pub.verify_published(spark, scratch, RUN_DATE, 5, "csv")
 
 
 def test_verify_count_mismatch(spark, scratch):
