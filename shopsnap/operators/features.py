@@ -147,7 +147,7 @@ def session_durations(sessions: DataFrame, events: DataFrame, run_date: str) ->
 
 
 def session_contributions(
-    sessions: DataFrame, spans: DataFrame, run_date: str, windows: Sequence[int]
+    sessions: DataFrame, spans: DataFrame, run_date: str, windows: Sequence[int], guard: bool = True
 ) -> DataFrame:
     """Sessions started in each window and their summed durations.
 
@@ -155,45 +155,42 @@ def session_contributions(
     duration comes from ``spans`` (see :func:`session_event_spans`): all of
     its events before the cut-off.  Durations are summed as whole
     microseconds, so the mean does not depend on row order.
+
+    With ``guard``, every session that starts before the cut-off and every
+    span (the attributed events before it, including those of sessions that
+    start later) also carry their latest time for the leakage guard.  One
+    full outer join on ``session_id`` serves both, so sessions are read once.
     """
     ws = _windows(windows)
     widest = ws[-1]
+    t = cutoff(run_date)
     start = F.col("start_time")
-    recent = sessions.select("session_id", "customer_id", "start_time").where(
-        F.col("customer_id").isNotNull() & in_window(start, run_date, widest)
-    )
-    joined = recent.join(spans.select("session_id", "_first_ts", "_last_ts"), "session_id", "left")
+    kept = sessions.select("session_id", F.col("customer_id").alias("_owner"), "start_time")
+    if guard:
+        kept = kept.where(before(start, run_date))
+        joined = kept.join(spans, "session_id", "full_outer")
+        owner = F.coalesce(F.col("_owner"), F.col("customer_id"))
+    else:
+        kept = kept.where(F.col("_owner").isNotNull() & in_window(start, run_date, widest))
+        joined = kept.join(spans.select("session_id", "_first_ts", "_last_ts"), "session_id", "left")
+        owner = F.col("_owner")
+    counted = F.col("_owner").isNotNull() & in_window(start, run_date, widest)
     micros = F.coalesce(elapsed_micros("_first_ts", "_last_ts"), F.lit(0))
-    cols = [F.col("customer_id")]
+    cols = [owner.alias("customer_id")]
     for w in ws:
-        flag = F.lit(1) if w == widest else F.when(start >= cutoff(run_date, w), 1).otherwise(0)
-        cols.append(flag.cast("bigint").alias(f"sessions_cnt_{w}d"))
-        cols.append(
-            (F.when(start >= cutoff(run_date, w), micros).otherwise(F.lit(0)))
-            .cast("bigint")
-            .alias(f"_duration_micros_{w}d")
-        )
+        inside = F.coalesce(counted & (start >= cutoff(run_date, w)), F.lit(False))
+        cols.append(F.when(inside, 1).otherwise(0).cast("bigint").alias(f"sessions_cnt_{w}d"))
+        cols.append(F.when(inside, micros).otherwise(F.lit(0)).cast("bigint").alias(f"_duration_micros_{w}d"))
+    if guard:
+        cols += [
+            start.alias(SESSIONS_MAX),
+            F.when(start >= t, 1).otherwise(0).alias(SESSIONS_LATE),
+            F.col("_last_ts").alias(SPANS_MAX),
+            F.coalesce(F.col(SPANS_LATE), F.lit(0)).alias(SPANS_LATE),
+        ]
     return joined.select(*cols)
 
 
-def guard_contributions(sessions: DataFrame, spans: DataFrame, run_date: str) -> DataFrame:
-    """Latest time and at-or-after-cut-off rows of every kept session and event.
-
-    Covers all clean sessions that start before the cut-off and, through the
-    per-session spans, all attributed events before it, so the leakage guard
-    can read them from the feature aggregate instead of a second pass.
-    """
-    t = cutoff(run_date)
-    start = F.col("start_time")
-    kept = sessions.select("customer_id", "start_time").where(before(start, run_date)).select(
-        "customer_id",
-        start.alias(SESSIONS_MAX),
-        F.when(start >= t, 1).otherwise(0).alias(SESSIONS_LATE),
-    )
-    events = spans.select("customer_id", F.col("_last_ts").alias(SPANS_MAX), SPANS_LATE)
-    return kept.unionByName(events, allowMissingColumns=True)
-
-
 def order_contributions(orders: DataFrame, run_date: str, windows: Sequence[int]) -> DataFrame:
     """Orders before the cut-off: per-window counts and values, and the time.
 

@@ -114,9 +114,7 @@ def feature_aggregate(
         # Only sessions with a customer count, and their events are exactly the
         # attributed ones, which are already partitioned by session.
         spans = fx.session_event_spans(prep.attributed, run_date)
-        parts.append(fx.session_contributions(prep.sessions, spans, run_date, windows))
-        if guard:
-            parts.append(fx.guard_contributions(prep.sessions, spans, run_date))
+        parts.append(fx.session_contributions(prep.sessions, spans, run_date, windows, guard))
     if "orders" in blocks:
         parts.append(fx.order_contributions(prep.orders, run_date, windows))
     return fx.aggregate_contributions(fx.combine(parts))
