@@ -26,9 +26,6 @@ CHECK_ORDER = [
     "conversions_nonnegative",
 ]
 
-REPORT_SCHEMA = "check string, violations bigint, passed boolean"
-
-
 class SnapshotCheckError(ValueError):
     """A snapshot or its inputs failed one or more checks."""
 

@@ -18,7 +18,7 @@ from shopsnap.contract import FEATURE_COLUMNS
 from shopsnap.functions import round_half_even
 from shopsnap.session import materialize
 
-DESCRIBE_COLUMNS = ["customer_id", *[c for c in FEATURE_COLUMNS]]
+DESCRIBE_COLUMNS = ["customer_id", *FEATURE_COLUMNS]
 QUARTILES = (0.25, 0.5, 0.75)
 
 

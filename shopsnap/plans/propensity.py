@@ -26,8 +26,7 @@ from shopsnap.plans import snapshot as snap
 from shopsnap.session import materialize
 from shopsnap.sources.tables import Sources
 
-MODEL_FEATURES = [c for c in FEATURE_COLUMNS]
-SCORE_SCHEMA = "customer_id bigint, run_date string, score double"
+MODEL_FEATURES = list(FEATURE_COLUMNS)
 
 
 def training_dates(score_date: str, weeks: int = 8, horizon_days: int = 7) -> list[str]:
