@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shopsnap.contract import MONOTONIC_PAIRS, RATIO_COLUMNS, SNAPSHOT_COLUMNS
 from shopsnap.functions import cutoff
+from shopsnap.operators.rows import side_by_side
 
 CHECK_ORDER = [
     "unique_key",
@@ -85,7 +86,7 @@ def snapshot_checks(snapshot: DataFrame, spine: DataFrame) -> DataFrame:
         _count_if(_not_true(ratio_cond)).alias("conversions_nonnegative"),
     )
     expected = spine.agg(F.count(F.lit(1)).alias("customers"))
-    both = stats.crossJoin(expected)
+    both = side_by_side(stats, expected)
     values = {
         "unique_key": F.col("rows") - F.col("keys"),
         "row_count": F.abs(F.col("rows") - F.col("customers")),

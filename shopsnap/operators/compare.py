@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsnap.contract import FEATURE_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY
+from shopsnap.operators.rows import side_by_side
 
 ABS_TOL = 1e-8
 REL_TOL = 1e-5
@@ -116,7 +117,7 @@ def reconcile_snapshots(a: DataFrame, b: DataFrame, date_a: str, date_b: str) ->
         .join(kb.withColumn("_b", F.lit(1)), "customer_id", "full_outer")
         .agg(_count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("customers"))
     )
-    stats = per_side[0].crossJoin(per_side[1]).crossJoin(one_side).crossJoin(changed)
+    stats = side_by_side(per_side[0], per_side[1], one_side, changed)
     columns_ok = a.columns == SNAPSHOT_COLUMNS and b.columns == SNAPSHOT_COLUMNS
     total_changed = sum((F.coalesce(F.col(c), F.lit(0)) for c in features[1:]), F.coalesce(F.col(features[0]), F.lit(0)))
 
@@ -158,7 +159,7 @@ def drift_report(a: DataFrame, b: DataFrame, features: Sequence[str] = FEATURE_C
     changed = joined.agg(
         *[_count_if(present & ~F.col(f"{c}__a").eqNullSafe(F.col(f"{c}__b"))).alias(f"changed__{c}") for c in feats]
     )
-    stats = side_stats(a, "a").crossJoin(side_stats(b, "b")).crossJoin(changed)
+    stats = side_by_side(side_stats(a, "a"), side_stats(b, "b"), changed)
     rows = [
         F.struct(
             F.lit(c).alias("feature"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from shopsnap.contract import CUSTOMERS, EVENTS, FUNNEL, ORDERS, SESSIONS, SourceSpec
 from shopsnap.functions import is_missing, to_utc_instant
+from shopsnap.operators.rows import side_by_side
 from shopsnap.sources.tables import Sources
 
 RELATIONS = [
@@ -68,7 +69,7 @@ def key_profile(df: DataFrame, spec: SourceSpec) -> DataFrame:
         )
     else:
         fk = df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("distinct_fk"))
-    one = keys.crossJoin(uniq).crossJoin(fk)
+    one = side_by_side(keys, uniq, fk)
     return one.select(
         F.lit(spec.name).alias("table_name"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
@@ -181,7 +182,7 @@ def profile_referential_integrity(raw: Sources) -> DataFrame:
             F.count("_key").cast("bigint").alias("orphan_keys"),
         )
         parts.append(
-            totals.crossJoin(orphans).select(
+            side_by_side(totals, orphans).select(
                 F.lit(label).alias("relation"),
                 F.coalesce("child_rows", F.lit(0)).cast("bigint").alias("child_rows"),
                 F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),

@@ -19,6 +19,7 @@ from shopsnap.functions import before, instant_literal, parse_run_date
 from shopsnap.operators import activity, cleaning, compare, profiling, reports
 from shopsnap.operators import features as fx
 from shopsnap.operators.checks import leakage_report, raise_on_failure, snapshot_checks
+from shopsnap.operators.rows import side_by_side
 from shopsnap.plans import publish
 from shopsnap.plans import snapshot as snap
 from shopsnap.session import materialize, shared_root, use_utc
@@ -246,10 +247,10 @@ def profile_attrition(spark: SparkSession, source_root: str, run_date: str = DEF
     ]
     parts = []
     for name, raw_df, clean_df, asof_df in stages:
-        counts = (
-            raw_df.agg(F.count(F.lit(1)).alias("raw_rows"))
-            .crossJoin(clean_df.agg(F.count(F.lit(1)).alias("clean_rows")))
-            .crossJoin(asof_df.agg(F.count(F.lit(1)).alias("asof_rows")))
+        counts = side_by_side(
+            raw_df.agg(F.count(F.lit(1)).alias("raw_rows")),
+            clean_df.agg(F.count(F.lit(1)).alias("clean_rows")),
+            asof_df.agg(F.count(F.lit(1)).alias("asof_rows")),
         )
         parts.append(
             counts.select(

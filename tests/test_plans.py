@@ -65,3 +65,17 @@ def test_table_shapes_match_the_schemas(spark):
         assert row["rows"] == df.count() and row["columns"] == len(df.columns)
         assert row["schema"] == ", ".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
     assert rows["shop_events"]["schema"].startswith("event_id:bigint, session_id:bigint, timestamp:timestamp_ntz")
+
+
+@pytest.mark.parametrize("name", ["profile_keys", "profile_attrition", "profile_referential_integrity", "snapshot_drift_report"])
+def test_reports_have_no_cartesian_product(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    assert not any(node in _plan(df) for node in PRODUCT_NODES)
+
+
+def test_checks_have_no_cartesian_product(spark):
+    from shopsnap.operators.checks import snapshot_checks
+
+    prep = snap.prepare(jobs.sources(spark, data_dir("sf0.001")))
+    report = snapshot_checks(snap.build_snapshot(prep, "2025-10-01"), prep.spine)
+    assert not any(node in _plan(report) for node in PRODUCT_NODES)
