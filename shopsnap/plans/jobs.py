@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,6 +148,12 @@ def check_no_leakage(spark: SparkSession, source_root: str, run_date: str = DEFA
 # ------------------------------------------------------------ output roots
 
 
+def _run_id() -> str:
+    """A new, sortable name for one run's output folder."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
 def _output_root(spark: SparkSession, kind: str, source_root: str) -> str:
     """A per-source folder for a job's output under the shared storage."""
     digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
@@ -160,16 +167,17 @@ def load_source_tables(spark: SparkSession, source_root: str, staging_root: str
     """Stage the four raw tables unchanged and report rows and columns of each.
 
     Required columns are checked before anything is written; extra columns
-    are carried along.  Row counts come from the staged copies, whose
+    are carried along.  Each run writes a new ``load_id=<time>-<id>`` folder
+    under the staging root, so earlier loads stay as they were.  Row counts come from the staged copies, whose
     Parquet footers hold them, so the sources are read once.
     """
     src = sources(spark, source_root)
-    root = staging_root or _output_root(spark, "staging", source_root)
+    root = f"{(staging_root or _output_root(spark, 'staging', source_root)).rstrip('/')}/load_id={_run_id()}"
     parts = []
     for name, df in src.items():
         spec = SOURCES[name]
-        path = f"{root.rstrip('/')}/{spec.name}.parquet"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{root}/{spec.name}.parquet"
+        df.write.mode("errorifexists").parquet(path)
         staged = spark.read.parquet(path)
         parts.append(
             staged.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
@@ -183,14 +191,18 @@ def load_source_tables(spark: SparkSession, source_root: str, staging_root: str
 
 
 def rejected_source_rows(spark: SparkSession, source_root: str, quarantine_root: str | None = None) -> DataFrame:
-    """Every source row cleaning drops, with table and reason, written to quarantine."""
+    """Every source row cleaning drops, with table and reason, written to quarantine.
+
+    Each run writes a new ``run_id=<time>-<id>`` folder under the quarantine root.
+    """
     src = sources(spark, source_root)
     parts = [cleaning.rejected_rows(df, SOURCES[name].name) for name, df in src.items()]
     rejected = parts[0]
     for p in parts[1:]:
         rejected = rejected.unionByName(p)
-    path = quarantine_root or _output_root(spark, "quarantine", source_root)
-    rejected.write.mode("overwrite").parquet(path)
+    root = quarantine_root or _output_root(spark, "quarantine", source_root)
+    path = f"{root.rstrip('/')}/run_id={_run_id()}"
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,9 +10,11 @@ committed micro-batch without loss or double counting:
   remaining columns))`` in Spark's state store: the best copy of the first
   micro-batch that held the key, by the batch cleaning order.  A later copy
   has a later batch time, so it never replaces it.  Each micro-batch's
-  changed keys are written under ``batch_id=<n>`` (a replayed batch
-  overwrites its own folder, so the write is idempotent); a key's value is
-  the same in every batch that mentions it.
+  changed keys are appended under ``batch_id=<n>``; a key's value is the
+  same in every batch that mentions it, so a replayed batch's repeated rows
+  change nothing.  ``compact_ingest`` and ``compact_log`` write the current
+  rows as a new version beside the log (nothing is deleted), and readers
+  start from the newest version.
 * **roll-ups** read an ingest's log as a stream, drop repeated keys (state
   per key, values identical by construction), and aggregate in update mode
   into logs of the same kind; readers take each key's latest row.
@@ -23,6 +25,7 @@ committed micro-batch without loss or double counting:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -66,11 +69,13 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
 def to_update_log(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Write an aggregation's changed rows per micro-batch under ``batch_id=<n>``.
 
-    Processes what is available now and returns when done.
+    A batch replayed after a failure appends the same rows again; every
+    reader keeps one row per key, so the repeat changes nothing and no file is
+    ever removed.  Processes what is available now and returns when done.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.outputMode("update")
@@ -100,14 +105,72 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def _compacted_root(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}__compacted"
+
+
+def _newest_compaction(spark: SparkSession, log_path: str) -> int | None:
+    """The batch id up to which the newest finished compacted version reaches."""
+    root = _compacted_root(log_path)
+    if not _exists(spark, root):
+        return None
+    from shopsnap.sources.snapshots import data_files, path_exists
+
+    done = set()
+    for path, _ in data_files(spark, root):
+        m = re.search(r"/upto_batch=([0-9]+)/", path)
+        if m and path_exists(spark, f"{root}/upto_batch={m.group(1)}/_SUCCESS"):
+            done.add(int(m.group(1)))
+    return max(done) if done else None
+
+
+def _log_rows(spark: SparkSession, log_path: str, schema) -> DataFrame:
+    """A log's rows: its newest compacted version plus the batches written after it."""
+    log = spark.read.schema(schema).parquet(log_path)
+    newest = _newest_compaction(spark, log_path)
+    if newest is None:
+        return log
+    base = spark.read.schema(schema).parquet(f"{_compacted_root(log_path)}/upto_batch={newest}")
+    return base.unionByName(log.where(F.col("batch_id") > newest))
+
+
+def _latest_rows(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in key]
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def latest_per_key(spark: SparkSession, log_path: str, key: Sequence[str], schema: str) -> DataFrame:
     """Each key's row from the latest micro-batch that changed it."""
     if not _exists(spark, log_path):
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema + ", batch_id bigint").parquet(log_path)
-    values = [c for c in log.columns if c not in key and c != "batch_id"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = _latest_rows(_log_rows(spark, log_path, schema + ", batch_id bigint"), key)
+    return latest.drop("batch_id")
+
+
+def compact_log(spark: SparkSession, log_path: str, key: Sequence[str], schema: str) -> int | None:
+    """Write a roll-up log's current rows as a compacted version; returns its batch id.
+
+    Nothing is deleted: readers start from the newest compacted version and
+    read only the batches written after it, so their cost stops growing with
+    the number of batches.
+    """
+    if not _exists(spark, log_path):
+        return None
+    full = schema + ", batch_id bigint"
+    rows = _log_rows(spark, log_path, full)
+    return _write_compaction(spark, log_path, _latest_rows(rows, key), rows)
+
+
+def _write_compaction(spark: SparkSession, log_path: str, current: DataFrame, rows: DataFrame) -> int | None:
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    newest = _newest_compaction(spark, log_path)
+    target = f"{_compacted_root(log_path)}/upto_batch={upto}"
+    if upto is None or upto == newest or _exists(spark, target):
+        # Nothing new, or an earlier attempt left this version: keep what is there.
+        return newest
+    current.write.mode("errorifexists").parquet(target)
+    return int(upto)
 
 
 # ------------------------------------------------------------ first arrival
@@ -175,15 +238,28 @@ def ingest(spark: SparkSession, landing: str, raw_schema: T.StructType, spec: So
     to_update_log(first_arrival_stream(stream, spec), run.sink(spec.name), run.checkpoint(spec.name))
 
 
+def _first_rows(log: DataFrame, key: str) -> DataFrame:
+    values = [c for c in log.columns if c not in (key, "batch_id")]
+    first = log.groupBy(key).agg(F.min(F.struct(*values, "batch_id")).alias("_row"))
+    return first.select(key, *[F.col(f"_row.{c}").alias(c) for c in [*values, "batch_id"]])
+
+
 def current_table(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> DataFrame:
     """An ingest's current cleaned table: one first-arrival row per key."""
     clean = clean_schema(raw_schema, spec)
     if not _exists(spark, run.sink(spec.name)):
         return spark.createDataFrame([], clean)
-    log = spark.read.schema(_log_schema(raw_schema, spec)).parquet(run.sink(spec.name))
-    values = [c for c in log.columns if c not in (spec.key, "batch_id")]
-    first = log.groupBy(spec.key).agg(F.min(F.struct(*values)).alias("_row"))
-    return first.select(spec.key, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*clean.fieldNames())
+    rows = _log_rows(spark, run.sink(spec.name), _log_schema(raw_schema, spec))
+    return _first_rows(rows, spec.key).select(*clean.fieldNames())
+
+
+def compact_ingest(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> int | None:
+    """Write an ingest log's current first arrivals as a compacted version (nothing is deleted)."""
+    path = run.sink(spec.name)
+    if not _exists(spark, path):
+        return None
+    rows = _log_rows(spark, path, _log_schema(raw_schema, spec))
+    return _write_compaction(spark, path, _first_rows(rows, spec.key), rows)
 
 
 def deduplicated_stream(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> DataFrame:

@@ -13,7 +13,7 @@ from conftest import assert_same_rows, spark_rows
 from golden import golden_sources
 from pyspark.sql import functions as F
 
-from shopsnap.operators import activity, cleaning
+from shopsnap.operators import activity, cleaning, profiling
 from shopsnap.operators import features as fx
 from shopsnap.plans import snapshot as snap
 from shopsnap.streaming import pipelines as sp
@@ -78,3 +78,24 @@ def test_activity_stream_equals_batch_rollup(spark):
     prep = snap.prepare(src)
     expected = activity.daily_customer_activity(prep.spine_ids, prep.attributed, prep.sessions, prep.orders)
     assert_same_rows(spark_rows(final), spark_rows(expected), [0, 1])
+
+
+def test_compaction_keeps_results_and_bounds_reads(spark):
+    src = golden_sources(spark)
+    root = tempfile.mkdtemp(prefix="shopsnap-stream-")
+    run = sp.Run(root)
+    landing = f"{root}/landing/events"
+    schema = src.events.schema
+    expected = spark_rows(cleaning.clean_events(src.events))
+    for phase in range(3):
+        _land(src.events, landing, phase)
+        sp.ingest(spark, landing, schema, sp.EVENTS, run)
+        sp.funnel_rollup(spark, run, schema)
+        assert sp.compact_ingest(spark, run, schema, sp.EVENTS) is not None
+        sp.compact_log(spark, run.sink("funnel_log"), ["event_date", "event_type", "session_id"], sp.FUNNEL_LOG_SCHEMA)
+    newest = sp._newest_compaction(spark, run.sink(sp.EVENTS.name))
+    assert newest is not None and newest >= 2
+    assert_same_rows(spark_rows(sp.current_table(spark, run, schema, sp.EVENTS)), expected, [0])
+    funnel = sp.funnel_counts(spark, run)
+    batch = profiling.daily_funnel_counts(cleaning.clean_events(src.events)).drop("conversion")
+    assert_same_rows(spark_rows(funnel), spark_rows(batch), [0, 1])
