@@ -10,7 +10,7 @@ Examples::
 
 The job's result is written as Parquet to ``--output``, or printed with
 ``--show``.  ``--param name=value`` passes further job arguments; a value with
-commas becomes a list.
+commas becomes a list, and so does any value of an argument that takes a list.
 """
 
 from __future__ import annotations
@@ -66,10 +66,13 @@ def main(argv: list[str] | None = None) -> int:
     params = _parse_params(args.param)
     if args.run_date:
         params["run_date"] = args.run_date
-    accepted = set(inspect.signature(fn).parameters)
-    unknown = set(params) - accepted
+    accepted = inspect.signature(fn).parameters
+    unknown = set(params) - set(accepted)
     if unknown:
         raise SystemExit(f"{args.job} does not take {sorted(unknown)}")
+    for name, value in params.items():
+        if isinstance(accepted[name].default, (tuple, list)) and not isinstance(value, tuple):
+            params[name] = (value,)
 
     spark = SparkSession.builder.appName(f"shopsnap-{args.job}").getOrCreate()
     result = fn(spark, args.source, **params)

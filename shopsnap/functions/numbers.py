@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Plain decimal or scientific notation with an optional sign.  Spark's own
 # cast is looser (it trims spaces and reads '1d', 'NaN' and 'Infinity'), so
 # text must match this before it is cast.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

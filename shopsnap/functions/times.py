@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 # space and a time with optional fraction and optional 'Z' or +-HH:MM offset.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-_RUN_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+_RUN_DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
 def _col(c: str | Column) -> Column:
@@ -64,7 +64,7 @@ def to_utc_instant(c: str | Column, data_type: T.DataType) -> Column:
 
 def parse_run_date(run_date: str) -> dt.datetime:
     """``YYYY-MM-DD`` to its midnight as an aware UTC datetime."""
-    if not isinstance(run_date, str) or not _RUN_DATE.match(run_date):
+    if not isinstance(run_date, str) or not _RUN_DATE.fullmatch(run_date):
         raise ValueError(f"run_date must be YYYY-MM-DD text, got {run_date!r}")
     day = dt.date.fromisoformat(run_date)
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)

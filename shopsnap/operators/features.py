@@ -341,15 +341,16 @@ def long_features(agg: DataFrame, run_date: str, windows: Sequence[int]) -> Data
 def approx_unique_products(
     spine: DataFrame, attributed: DataFrame, run_date: str, windows: Sequence[int], rsd: float = 0.01
 ) -> DataFrame:
-    """Distinct products per customer and window from HyperLogLog++ sketches.
+    """Distinct products per customer and window from HyperLogLog sketches.
 
-    Each customer holds a fixed-size sketch per window instead of a set of
-    products, and sketches merge map-side, so memory does not grow with a
-    customer's activity.  Small counts are exact in practice (the sketch's
-    sparse mode), larger ones carry about ``rsd`` relative standard error.
+    Each customer holds a sketch per window instead of a set of products.  A
+    sketch starts as a short list, grows to a fixed size at most, and merges
+    map-side.  Small counts are exact in practice, larger ones carry at most
+    about ``rsd`` relative standard error.
     """
     ws = _windows(windows)
     widest = ws[-1]
+    size_log2 = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
     ts = F.col("timestamp")
     ev = attributed.where(in_window(ts, run_date, widest)).select(
         "customer_id",
@@ -363,6 +364,9 @@ def approx_unique_products(
     union = spine_contributions(spine).unionByName(ev, allowMissingColumns=True)
     agg = union.groupBy("customer_id").agg(
         F.max(SPINE_FLAG).alias(SPINE_FLAG),
-        *[F.approx_count_distinct(f"_p{w}", rsd).cast("bigint").alias(f"unique_products_{w}d") for w in ws],
+        *[
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(f"_p{w}", size_log2)), F.lit(0)).cast("bigint").alias(f"unique_products_{w}d")
+            for w in ws
+        ],
     )
     return keep_spine(agg).select("customer_id", *[f"unique_products_{w}d" for w in ws])

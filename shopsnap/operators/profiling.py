@@ -224,10 +224,10 @@ def funnel_report(events: DataFrame, approximate: bool = False) -> DataFrame:
     )
     stages = stage_table(events.sparkSession)
     joined = stages.join(F.broadcast(per_type), "event_type", "left")
-    # Both sides have one row per stage: four rows, whatever the data size.
-    previous = joined.select((F.col("stage_no") + 1).alias("stage_no"), F.col("events").alias("_prev"))
+    # One row per stage: the window holds four rows, whatever the data size.
+    previous = F.lag("events").over(Window.orderBy("stage_no"))
     return (
-        joined.join(F.broadcast(previous), "stage_no", "left")
+        joined.withColumn("_prev", previous)
         .select(
             F.col("stage_no").cast("int").alias("stage_no"),
             "event_type",

@@ -10,9 +10,11 @@ one-row manifest.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsnap.contract import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from shopsnap.functions import parse_run_date
@@ -21,6 +23,7 @@ from shopsnap.sources import snapshots as pub
 from shopsnap.sources.tables import Sources
 
 LEDGER = "_published_dates"
+_LEDGER_SCHEMA = "run_date string, rows bigint, written_at bigint"
 BACKFILL_SCHEMA = "run_date string, rows bigint, status string"
 
 
@@ -28,7 +31,9 @@ def publish_prepared(prep: snap.Prepared, run_date: str, root: str, fmt: str) ->
     """Build, check, write and verify one date from prepared sources."""
     snapshot = snap.checked_snapshot(prep, run_date)
     manifest = pub.write_snapshot(snapshot, root, run_date, fmt)
-    pub.verify_published(prep.spine.sparkSession, root, run_date, manifest.rows, fmt, raise_error=True)
+    spark = prep.spine.sparkSession
+    pub.verify_published(spark, root, run_date, manifest.rows, fmt, raise_error=True)
+    _record(spark, root, run_date, manifest.rows)
     return manifest
 
 
@@ -55,15 +60,15 @@ def _ledger(spark: SparkSession, root: str) -> dict[str, int]:
     path = f"{root.rstrip('/')}/{LEDGER}"
     if not pub.path_exists(spark, path):
         return {}
-    rows = spark.read.schema("run_date string, rows bigint").json(path).collect()
-    return {r["run_date"]: int(r["rows"]) for r in rows}
+    entries = spark.read.schema(_LEDGER_SCHEMA).json(path)
+    newest = entries.groupBy("run_date").agg(F.max_by("rows", F.coalesce("written_at", F.lit(0))).alias("rows"))
+    return {r["run_date"]: int(r["rows"]) for r in newest.collect()}
 
 
 def _record(spark: SparkSession, root: str, run_date: str, rows: int) -> None:
     path = f"{root.rstrip('/')}/{LEDGER}"
-    spark.createDataFrame([(run_date, rows)], "run_date string, rows bigint").coalesce(1).write.mode(
-        "append"
-    ).json(path)
+    entry = spark.createDataFrame([(run_date, rows, time.time_ns())], _LEDGER_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(path)
 
 
 def backfill_snapshots(
@@ -71,8 +76,8 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Publish every date in a range, resuming where an earlier run stopped.
 
-    Finished dates are recorded in a ledger under the root after they are
-    written and verified.  A date in the ledger whose folder is complete and
+    Every publish, nightly ones included, is recorded in a ledger under the
+    root after it is written and verified.  A date in the ledger whose folder is complete and
     still verifies is skipped; any other date (never written, interrupted,
     or damaged since) is written again, which replaces only that date.  The
     sources are cleaned once for the whole range.
@@ -91,7 +96,6 @@ def backfill_snapshots(
         if prep is None:
             prep = snap.prepare_once(raw)
         manifest = publish_prepared(prep, d, root, fmt)
-        _record(spark, root, d, manifest.rows)
         results.append((d, manifest.rows, "written"))
     return spark.createDataFrame(results, BACKFILL_SCHEMA)
 

@@ -6,17 +6,17 @@ included.  Parquet is written partitioned by ``run_date`` (the column lives
 in the folder name) and read back with the contract schema, so ``run_date``
 stays text and the columns keep contract order.
 
-A CSV date is written with Spark's overwrite of that one folder; Parquet
-uses dynamic partition overwrite, which stages the new files and swaps the
-one partition at commit.  Either way a rerun replaces only its own date, and
-Spark's commit protocol keeps unfinished files in a hidden ``_temporary``
-folder that readers skip.  A date counts as complete once its ``_SUCCESS``
-marker exists.
+A date is written to a hidden folder beside the published ones and moved into
+place when it is finished, so readers see the old rows or the new ones, never a
+part.  The folder that a rerun replaces is moved aside under a hidden name and
+kept.  Readers only accept folders with the ``_SUCCESS`` marker that a finished
+write leaves.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,16 +73,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, root: str, run_date: str, fmt: str) -> bool:
-    """Whether a date's write finished.
+    """Whether a date's write finished, in either format."""
+    return path_exists(spark, f"{date_folder(root, run_date)}/_SUCCESS")
 
-    A CSV date folder gets its ``_SUCCESS`` marker when the write commits.  A
-    Parquet date is written with dynamic partition overwrite, which moves the
-    finished partition folder into place at commit, so its presence is enough.
-    """
-    folder = date_folder(root, run_date)
-    if fmt == "csv":
-        return path_exists(spark, f"{folder}/_SUCCESS")
-    return path_exists(spark, folder)
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; both paths are on one file system."""
+    fs = _hadoop_fs(spark, source)
+    if fs is None:
+        raise PublishError("publishing moves finished folders into place and needs a session with JVM access")
+    system, path = fs
+    if not system.rename(path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise PublishError(f"could not move {source} to {target}")
+
+
+def complete_dates(spark: SparkSession, root: str) -> list[str]:
+    """The dates under ``root`` whose write finished, in order."""
+    fs = _hadoop_fs(spark, f"{root.rstrip('/')}/run_date=*/_SUCCESS")
+    if fs is None:
+        raise PublishError("listing published dates needs a session with JVM access")
+    found = fs[0].globStatus(fs[1])
+    return sorted(s.getPath().getParent().getName().removeprefix("run_date=") for s in found or [])
 
 
 def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
@@ -145,15 +156,15 @@ def write_snapshot(snapshot: DataFrame, root: str, run_date: str, fmt: str) -> M
     if counts["mislabelled"]:
         raise PublishError(f"snapshot rows are labelled with another date than {run_date}")
     final = date_folder(root, run_date)
+    spark, unique = snapshot.sparkSession, uuid4().hex
+    staged = f"{root.rstrip('/')}/_staged_{unique}"
     if fmt == "csv":
-        ordered.write.mode("overwrite").option("header", True).csv(final)
+        ordered.write.option("header", True).csv(staged)
     else:
-        (
-            ordered.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(root)
-        )
+        ordered.drop("run_date").write.parquet(staged)
+    if path_exists(spark, final):
+        _move(spark, final, f"{root.rstrip('/')}/_replaced_{run_date}_{unique}")
+    _move(spark, staged, final)
     return Manifest(run_date, rows, final, fmt)
 
 
@@ -168,30 +179,34 @@ def read_published_snapshot(spark: SparkSession, root: str, run_date: str, fmt:
     """One published date with the contract's columns, order and types."""
     parse_run_date(run_date)
     folder = date_folder(root, run_date)
-    if not path_exists(spark, folder):
-        raise SnapshotNotFound(f"no snapshot published for {run_date} under {root}")
+    if not is_complete(spark, root, run_date, fmt):
+        raise SnapshotNotFound(f"no finished snapshot published for {run_date} under {root}")
     if fmt == "csv":
-        df = spark.read.schema(SNAPSHOT_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(folder)
-        return df.select(*SNAPSHOT_COLUMNS)
+        reader = spark.read.schema(SNAPSHOT_SCHEMA).option("header", True).option("mode", "FAILFAST")
+        # The stored header must name the contract's columns in order.
+        return reader.option("enforceSchema", False).csv(folder).select(*SNAPSHOT_COLUMNS)
     if fmt == "parquet":
-        df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(root).where(F.col("run_date") == F.lit(run_date))
+        df = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", root).parquet(folder)
         return df.select(*SNAPSHOT_COLUMNS)
     raise ValueError(f"format must be one of {FORMATS}, got {fmt!r}")
 
 
 def read_all_published(spark: SparkSession, root: str, fmt: str) -> DataFrame:
-    """Every published row under ``root`` with the folder's date as ``run_date``."""
+    """Every row of the finished dates under ``root`` with the folder's date as ``_folder_date``."""
+    folders = [date_folder(root, d) for d in complete_dates(spark, root)]
+    if not folders:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA).withColumn("_folder_date", F.col("run_date"))
     if fmt == "csv":
         df = (
             spark.read.schema(SNAPSHOT_SCHEMA)
             .option("header", True)
             .option("recursiveFileLookup", True)
             .option("pathGlobFilter", "*.csv")
-            .csv(root)
+            .csv(folders)
         )
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
         return df.withColumn("_folder_date", folder)
-    df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(root)
+    df = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", root).parquet(*folders)
     return df.withColumn("_folder_date", F.col("run_date"))
 
 
@@ -228,7 +243,7 @@ def verify_published(
     files = data_files(spark, folder) if found else []
     size = sum(n for _, n in files)
     rows = 0
-    if found and size > 0:
+    if found and size > 0 and is_complete(spark, root, run_date, fmt):
         rows = read_published_snapshot(spark, root, run_date, fmt).count()
     if not found:
         reason = "missing"

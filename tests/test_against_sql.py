@@ -8,7 +8,7 @@ and run over the same raw tables: the clean scale-factor folder and the
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duckdb_rows, spark_rows
+from support import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 from shopsnap.plans import jobs
 from shopsnap.plans import plain_sql as sql

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from support import data_dir
 
 from shopsnap.plans import jobs
 

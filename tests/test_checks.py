@@ -105,7 +105,7 @@ def test_empty_tables_pass_the_leakage_guard(spark):
 
 
 def test_snapshot_guard_equals_the_standalone_guard(spark):
-    from conftest import data_dir
+    from support import data_dir
 
     from shopsnap.operators.checks import leakage_from_aggregate
     from shopsnap.plans import jobs

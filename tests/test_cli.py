@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 
 from shopsnap.__main__ import _job_names, _parse_params, main
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopsnap.functions import elapsed_whole_days, parse_iso_instant, to_amount
 
 _ISO = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\Z"
 )
 
 
@@ -40,7 +40,7 @@ def python_instant(text):
     return base
 
 
-_NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+_NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\Z")
 
 
 def python_amount(text):
@@ -97,3 +97,9 @@ def test_whole_days_floor(spark, last, days):
     df = spark.createDataFrame([(last,)], "t string").select(F.col("t").cast("timestamp").alias("t"))
     got = df.select(elapsed_whole_days("t", F.lit("2025-10-01 00:00:00").cast("timestamp"))).first()[0]
     assert got == days
+
+
+def test_trailing_line_breaks_are_not_trimmed(spark):
+    rows = spark.createDataFrame([("2024-01-01T10:00:00Z", "20"), ("2024-01-01T10:00:00Z\n", "20\n"), ("2024-01-01\n", "2.5\r\n")], "t string, n string")
+    found = rows.select(parse_iso_instant("t").isNotNull(), to_amount("n")).collect()
+    assert [tuple(r) for r in found] == [(True, 20.0), (False, 0.0), (False, 0.0)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, spark_rows
+from support import assert_same_rows, spark_rows
 from golden import RUN_DATE, golden_sources
 
 from shopsnap.contract import SNAPSHOT_COLUMNS

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from support import assert_same_rows, duckdb_rows, spark_rows
 from golden import CUSTOMER_SCHEMA, EVENT_SCHEMA, ORDER_SCHEMA, SESSION_SCHEMA
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import assert_same_rows, spark_rows
+from support import assert_same_rows, spark_rows
 from golden import golden_sources
 from pyspark.sql import functions as F
 
