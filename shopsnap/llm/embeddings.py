@@ -42,7 +42,13 @@ def _blocks(dims: int) -> list[slice]:
 
 
 def _rotated(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ _rotation(vectors.shape[1])
+    """Unit vectors, rotated.
+
+    Unlike a matrix product, ``einsum`` gives a row the same result to the last
+    bit whatever rows surround it, so all tasks agree on a pair's block.
+    """
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.einsum("ij,jk->ik", unit, _rotation(vectors.shape[1]))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

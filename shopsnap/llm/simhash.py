@@ -140,6 +140,7 @@ def plan_groups(sample: np.ndarray, n_rows: int, distance: int) -> list[BitGroup
 
 def _costs(bits: np.ndarray, width: int, n_rows: int, distance: int) -> list[float]:
     """Expected cost of searching one group with radius -1, 0, ... ``distance``."""
+    n_rows = max(1, n_rows)  # the cheapest plan is wanted for an empty table too
     ones = bits.sum(axis=1)
     apart = ones[:, None] + ones[None, :] - 2 * bits @ bits.T
     pairs = max(1, len(bits) * (len(bits) - 1))
