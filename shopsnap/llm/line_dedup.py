@@ -19,7 +19,7 @@ MIN_WINDOW_CHARS = 40
 #: A line ends at a line break, at the end of a sentence or after 16 words, so that
 #: passages written as one long paragraph have lines too.  The pieces keep their white
 #: space: joined together they are the text again.
-LINE_PATTERN = r"(?:\S*[^\s.!?][^\S\n]|[^\S\n]){0,15}+(?:\S*+\s|\S++)"
+LINE_PATTERN = r"(?:\S++(?<![.!?])[^\S\n]){1,15}+(?:\S++\s?|\s)?|\S++\s?|\s"
 
 
 def _lines(text: Column) -> Column:
@@ -32,19 +32,23 @@ def line_windows(docs: DataFrame) -> DataFrame:
     White space around a line does not count.  A text of fewer lines than a
     window is one window.
     """
-    hashes = F.transform(_lines(F.col("text")), lambda line: F.struct(F.xxhash64(F.trim(F.regexp_replace(line, r"\s+$", ""))).alias("h"), F.length(line).alias("n")))
-    lines = docs.select("doc_id", hashes.alias("lines")).where(F.size("lines") > 0)
-    last = F.greatest(F.size("lines") - WINDOW_LINES, F.lit(0))
+    lines = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
+    hashed = lines.where(F.size("lines") > 0).select(
+        "doc_id",
+        F.transform("lines", lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\x0b\f\r")))).alias("hashes"),
+        F.transform("lines", F.length).alias("chars"),
+    )
+    last = F.greatest(F.size("hashes") - WINDOW_LINES, F.lit(0))
+    rows = range(WINDOW_LINES)
 
     def window(i: Column) -> Column:
-        own = F.slice("lines", i + 1, WINDOW_LINES)
         return F.struct(
             i.alias("at"),
-            F.xxhash64(own["h"]).alias("window"),
-            F.aggregate(own["n"], F.lit(0), lambda total, n: total + n).alias("chars"),
+            F.xxhash64(*[F.get("hashes", i + k) for k in rows]).alias("window"),
+            sum((F.coalesce(F.get("chars", i + k), F.lit(0)) for k in rows), F.lit(0)).alias("chars"),
         )
 
-    windows = lines.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w"))
+    windows = hashed.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w"))
     return windows.where(F.col("w.chars") >= MIN_WINDOW_CHARS).select("w.window", "doc_id", "w.at")
 
 
@@ -52,8 +56,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every later occurrence of a repeated window of lines removed.
 
     All rows and columns stay; ``text`` loses the repeated lines, and
-    ``lines`` and ``lines_removed`` are added (columns of those names are
-    replaced).  Earlier means a smaller ``doc_id``, then further up.  Texts
+    ``lines_removed`` is added (a column of that name is replaced).  Earlier means a smaller ``doc_id``, then further up.  Texts
     without repeats stay as they are, byte for byte; null texts stay null; a
     text that only repeats earlier ones becomes empty.  Rows without a
     ``doc_id`` stay as they are.  Rows that share a ``doc_id`` are taken for
@@ -71,20 +74,28 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .select("window", "first")
     )
     later = windows.join(first, "window").where(place > F.col("first")).select("doc_id", "at")
-    covered = later.groupBy("doc_id").agg(F.collect_set("at").alias("_repeats")).withColumnRenamed("doc_id", "_doc")
-    kept = [c for c in docs.columns if c not in ("lines", "lines_removed")]
+    covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_repeats")).withColumnRenamed("doc_id", "_doc")
+    kept = [c for c in docs.columns if c not in ("lines_removed", "_repeats", "_lines", "_starts", "_ends")]
     joined = docs.select(*kept).join(covered, F.col("doc_id") == F.col("_doc"), "left")
-    repeats = F.array_distinct(
-        F.flatten(F.transform("_repeats", lambda at: F.sequence(at, at + WINDOW_LINES - 1)))
-    )
-    lines = _lines(F.col("text"))
-    gone = F.map_from_arrays(repeats, F.transform(repeats, lambda at: F.lit(True)))
-    remaining = F.filter(lines, lambda line, i: ~F.map_contains_key(gone, i))
-    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(remaining, ""))
-    counted = F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0))
-    removed = F.when(F.col("_repeats").isNull(), 0).otherwise(F.size(lines) - F.size(remaining))
-    return joined.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in kept],
-        counted.alias("lines"),
-        removed.alias("lines_removed"),
+    # Only texts with repeats are cut into lines again.  Windows that touch or overlap merge into one stretch.
+    at = F.col("_repeats")
+    begins = F.filter(at, lambda x, i: (i == 0) | (x - F.get(at, i - 1) > WINDOW_LINES))
+    ends = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) - x > WINDOW_LINES))
+    cut = joined.select(
+        *kept,
+        F.when(at.isNotNull(), _lines(F.col("text"))).alias("_lines"),
+        begins.alias("_starts"),
+        F.transform(ends, lambda x: x + WINDOW_LINES).alias("_ends"),
     )
+
+    def between(j: Column) -> Column:
+        """The lines after one removed stretch and before the next."""
+        begin = F.coalesce(F.when(j > 0, F.get("_ends", j - 1)), F.lit(0))
+        end = F.coalesce(F.get("_starts", j), F.size("_lines"))
+        return F.slice("_lines", begin + 1, F.greatest(end - begin, F.lit(0)))
+
+    remaining = F.flatten(F.transform(F.sequence(F.lit(0), F.size("_starts")), between))
+    left = cut.select(*kept, "_lines", F.when(F.col("_lines").isNotNull(), remaining).alias("_left"))
+    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", ""))
+    removed = F.coalesce(F.when(F.col("_left").isNotNull(), F.size("_lines") - F.size("_left")), F.lit(0))
+    return left.select(*[text.alias(c) if c == "text" else F.col(c) for c in kept], removed.alias("lines_removed"))
