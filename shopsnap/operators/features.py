@@ -17,6 +17,7 @@ Windows are ``[T - w days, T)`` with ``T`` the run date's midnight UTC.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

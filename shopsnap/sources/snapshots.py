@@ -157,14 +157,17 @@ def write_snapshot(snapshot: DataFrame, root: str, run_date: str, fmt: str) -> M
         raise PublishError(f"snapshot rows are labelled with another date than {run_date}")
     final = date_folder(root, run_date)
     spark, unique = snapshot.sparkSession, uuid4().hex
-    staged = f"{root.rstrip('/')}/_staged_{unique}"
+    can_move = _hadoop_fs(spark, final) is not None
+    # Without JVM access folders cannot be moved: a date is then written in place, and only once.
+    staged = f"{root.rstrip('/')}/_staged_{unique}" if can_move else final
     if fmt == "csv":
         ordered.write.option("header", True).csv(staged)
     else:
         ordered.drop("run_date").write.parquet(staged)
-    if path_exists(spark, final):
-        _move(spark, final, f"{root.rstrip('/')}/_replaced_{run_date}_{unique}")
-    _move(spark, staged, final)
+    if can_move:
+        if path_exists(spark, final):
+            _move(spark, final, f"{root.rstrip('/')}/_replaced_{run_date}_{unique}")
+        _move(spark, staged, final)
     return Manifest(run_date, rows, final, fmt)
 
 
