@@ -58,6 +58,27 @@ SOURCES: dict[str, SourceSpec] = {
 
 LOAD_STAMP = "ingested_at"
 
+# What the columns of the source tables hold; a column has the same meaning in every table.
+COLUMN_KINDS = {
+    "customer_id": "id",
+    "session_id": "id",
+    "event_id": "id",
+    "order_id": "id",
+    "product_id": "id",
+    "signup_date": "time",
+    "start_time": "time",
+    "timestamp": "time",
+    "order_time": "time",
+    "event_type": "text",
+    "total_usd": "amount",
+}
+KIND_TYPES = {
+    "id": (T.IntegralType,),
+    "time": (T.TimestampType, T.TimestampNTZType, T.DateType, T.StringType),
+    "text": (T.StringType,),
+    "amount": (T.StringType, T.NumericType),
+}
+
 # Funnel stages in order; event types must match these exactly.
 FUNNEL = ("page_view", "add_to_cart", "checkout", "purchase")
 

@@ -1,6 +1,6 @@
 """Scalar column expressions built from Spark's own functions."""
 
-from shopsnap.functions.numbers import is_missing, round_half_even, safe_ratio, to_amount
+from shopsnap.functions.numbers import exact_sum, is_missing, round_half_even, safe_ratio, to_amount
 from shopsnap.functions.times import (
     before,
     cutoff,
@@ -21,6 +21,7 @@ __all__ = [
     "elapsed_micros",
     "elapsed_seconds",
     "elapsed_whole_days",
+    "exact_sum",
     "in_window",
     "instant_literal",
     "is_missing",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 # Plain decimal or scientific notation with an optional sign.  Spark's own
 # cast is looser (it trims spaces and reads '1d', 'NaN' and 'Infinity'), so
@@ -36,6 +37,21 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     )
 
 
+def exact_sum(c: str | Column, over: WindowSpec | None = None) -> Column:
+    """Sum of amounts that does not depend on the order of the rows; 0.0 for none.
+
+    Amounts below 1e15 are added as decimals with 12 places, the rare larger
+    ones as doubles.  ``over`` makes it a window sum.
+    """
+    value = _col(c)
+    usual = F.abs(value) < F.lit(1e15)
+    sums = [F.sum(F.when(usual, value).cast("decimal(27,12)")), F.sum(F.when(~usual, value))]
+    if over is not None:
+        sums = [s.over(over) for s in sums]
+    exact, large = (F.coalesce(s.cast("double"), F.lit(0.0)) for s in sums)
+    return exact + large
+
+
 def round_half_even(c: str | Column, places: int = 2) -> Column:
     """Round report statistics half to even; features are never rounded."""
     return F.bround(_col(c), places)

@@ -161,7 +161,7 @@ def leakage_from_aggregate(agg: DataFrame, run_date: str) -> DataFrame:
 
     pieces = {
         "sessions": ([fx.SESSIONS_MAX], [fx.SESSIONS_LATE]),
-        "events": ([fx.EVENTS_MAX, fx.SPANS_MAX], [fx.EVENTS_LATE, fx.SPANS_LATE]),
+        "events": ([fx.EVENTS_MAX], [fx.EVENTS_LATE]),
         "orders": ([fx.ORDERS_MAX], [fx.ORDERS_LATE]),
     }
     cols = set(agg.columns)

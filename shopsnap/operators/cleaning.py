@@ -17,6 +17,8 @@ key with very many copies sends at most one row per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,21 +151,24 @@ def clean_orders(raw: DataFrame, needed: list[str] | None = None) -> DataFrame:
     return out
 
 
-def attribute_events(events: DataFrame, sessions: DataFrame) -> DataFrame:
+def attribute_events(events: DataFrame, sessions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Give each clean event its session's customer.
 
     Sessions are used whatever their start time, so an event can belong to a
     session that starts after it.  Events whose session is unknown or has no
     customer drop out.  Both sides are hash-partitioned on ``session_id``;
     a session with very many events is split by adaptive skew handling.
+    ``carry`` names further session columns to give each event.
     """
-    owners = sessions.select("session_id", "customer_id").where(F.col("customer_id").isNotNull())
+    owners = sessions.select("session_id", "customer_id", *carry).where(F.col("customer_id").isNotNull())
     ev = events.select("event_id", "session_id", "timestamp", "event_type", "product_id")
     return ev.join(owners, "session_id", "inner").select(
-        "event_id", "customer_id", "session_id", "timestamp", "event_type", "product_id"
+        "event_id", "customer_id", "session_id", "timestamp", "event_type", "product_id", *carry
     )
 
 
+_COPIES_AT_ONCE = 10_000
+
 _REJECT_SPECS = {
     "shop_customers": (CUSTOMERS, "signup_time"),
     "shop_sessions": (SESSIONS, SESSIONS.time_col),
@@ -208,7 +213,15 @@ def rejected_rows(raw: DataFrame, table_name: str) -> DataFrame:
     losers = (
         flagged.select(spec.key, LOAD_STAMP, surplus.alias("_surplus"))
         .where(F.col("_surplus") > 0)
-        .select(spec.key, LOAD_STAMP, F.explode(F.sequence(F.lit(1), F.col("_surplus"))).alias("_copy"))
+        # Copies come back in two steps of bounded arrays, however often one row repeats.
+        .select("*", F.explode(F.expr(f"sequence(0, (_surplus - 1) div {_COPIES_AT_ONCE})")).alias("_done"))
+        .select(
+            spec.key,
+            LOAD_STAMP,
+            F.explode(
+                F.expr(f"sequence(1, least({_COPIES_AT_ONCE}, _surplus - _done * {_COPIES_AT_ONCE}))")
+            ).alias("_copy"),
+        )
         .select(
             F.lit(table_name).alias("table_name"),
             F.col(spec.key).alias("row_key"),

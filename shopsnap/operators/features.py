@@ -28,6 +28,7 @@ from shopsnap.functions import (
     cutoff,
     elapsed_micros,
     elapsed_whole_days,
+    exact_sum,
     in_window,
     safe_ratio,
 )
@@ -37,8 +38,6 @@ EVENTS_MAX = "_events_max_time"
 EVENTS_LATE = "_events_late"
 SESSIONS_MAX = "_sessions_max_time"
 SESSIONS_LATE = "_sessions_late"
-SPANS_MAX = "_span_events_max_time"
-SPANS_LATE = "_span_events_late"
 ORDERS_MAX = "_orders_max_time"
 ORDERS_LATE = "_orders_late"
 
@@ -62,47 +61,69 @@ def spine_contributions(spine: DataFrame) -> DataFrame:
     return spine.select("customer_id", F.lit(1).alias(SPINE_FLAG))
 
 
-def event_contributions(
-    attributed: DataFrame, run_date: str, windows: Sequence[int]
+def activity_contributions(
+    attributed: DataFrame, run_date: str, windows: Sequence[int], products: bool = True, durations: bool = True
 ) -> DataFrame:
-    """Funnel counts and distinct products, per customer, before the cut-off.
-
-    Events in the widest window are grouped by ``(customer_id, product_id)``:
-    each group adds its stage counts, and, when its product is not NULL, one
-    product to every window that holds its latest event.  That is an exact
-    distinct count without a per-customer set and without the row expansion
-    of several distinct aggregates; it also splits a very active customer's
-    events over their products before the customer-level shuffle.
+    """Funnel counts, distinct products and session durations from one pass over the events.
+
+    ``attributed`` carries each event's customer and its session's ``start_time``.
+    Its events before the cut-off are grouped twice at once, by customer and
+    product and by customer and session (grouping sets), so they are cleaned,
+    joined and read a single time:
+
+    * a product group adds its stage counts and, when its product is not NULL,
+      one product to every window that holds its latest event.  That is an
+      exact distinct count without a per-customer set;
+    * a session group adds the time between its first and last event, in whole
+      microseconds, to every window in which the session started.  All events
+      before the cut-off count, those before the session's start included.
+
+    Events too old for any window fall into one group per customer.  Both
+    groupings reduce map-side, so a session or product with very many events
+    costs one row per map task.
     """
     ws = _windows(windows)
     widest = ws[-1]
-    ts = F.col("timestamp")
-    typed = F.col("event_type")
-    ev = attributed.where(in_window(ts, run_date, widest))
-    aggs = [F.max(ts).alias("_last_ts"), _count_if(ts >= cutoff(run_date)).alias(EVENTS_LATE)]
-    for stage in FUNNEL:
-        for w in ws:
-            cond = typed == F.lit(stage)
-            if w != widest:
-                cond = cond & (ts >= cutoff(run_date, w))
-            aggs.append(_count_if(cond).alias(f"{stage}_cnt_{w}d"))
-    per_product = ev.groupBy("customer_id", "product_id").agg(*aggs)
-    has_product = F.col("product_id").isNotNull()
-    products = [
-        F.when(has_product & (F.col("_last_ts") >= cutoff(run_date, w)), F.lit(1))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias(f"unique_products_{w}d")
-        for w in ws
-    ]
-    stage_cols = [f"{s}_cnt_{w}d" for s in FUNNEL for w in ws]
-    return per_product.select(
+    ts, start, typed = F.col("timestamp"), F.col("start_time"), F.col("event_type")
+    kept = attributed.where(before(ts, run_date))
+    if not durations:
+        kept = kept.where(in_window(ts, run_date, widest))
+    if not products:
+        kept = kept.where(in_window(start, run_date, widest))
+    keyed = kept.select(
         "customer_id",
-        *stage_cols,
-        *products,
-        F.col("_last_ts").alias(EVENTS_MAX),
-        EVENTS_LATE,
+        "timestamp",
+        "event_type",
+        "start_time",
+        F.when(in_window(ts, run_date, widest), F.col("product_id")).alias("_product"),
+        F.when(in_window(start, run_date, widest), F.col("session_id")).alias("_session"),
     )
+    stages = {f"{s}_cnt_{w}d": (typed == F.lit(s)) & (ts >= cutoff(run_date, w)) for s in FUNNEL for w in ws}
+    sets = [["customer_id", "_product"]] * products + [["customer_id", "_session"]] * durations
+    grouped = keyed.groupingSets(sets, "customer_id", "_product", "_session").agg(
+        F.grouping("_session").alias("_by_product"),
+        F.min(ts).alias("_first_ts"),
+        F.max(ts).alias("_last_ts"),
+        F.max(start).alias("_start"),
+        _count_if(ts >= cutoff(run_date)).alias("_late"),
+        *[_count_if(cond).alias(name) for name, cond in stages.items()],
+    )
+    by_product = F.col("_by_product") == 1
+
+    def only_if(cond: Column, value: Column, name: str) -> Column:
+        return F.when(cond, value).otherwise(F.lit(0)).cast("bigint").alias(name)
+
+    cols = [F.col("customer_id")]
+    if products:
+        cols += [only_if(by_product, F.col(name), name) for name in stages]
+        for w in ws:
+            seen = by_product & F.col("_product").isNotNull() & (F.col("_last_ts") >= cutoff(run_date, w))
+            cols.append(only_if(seen, F.lit(1), f"unique_products_{w}d"))
+    if durations:
+        for w in ws:
+            begun = ~by_product & F.col("_session").isNotNull() & (F.col("_start") >= cutoff(run_date, w))
+            cols.append(only_if(begun, elapsed_micros("_first_ts", "_last_ts"), f"_duration_micros_{w}d"))
+    return grouped.select(*cols, F.col("_last_ts").alias(EVENTS_MAX), F.col("_late").alias(EVENTS_LATE))
 
 
 def session_event_spans(events: DataFrame, run_date: str) -> DataFrame:
@@ -110,19 +131,16 @@ def session_event_spans(events: DataFrame, run_date: str) -> DataFrame:
 
     There is no lower bound and ``start_time`` plays no part: an event before
     its session's start counts, and so does the whole history of a session
-    that started inside the window.  When the events carry their customer it
-    is kept alongside the session.
+    that started inside the window.
     """
     ts = F.col("timestamp")
-    keys = ["session_id"] + (["customer_id"] if "customer_id" in events.columns else [])
     return (
         events.where(before(ts, run_date))
-        .groupBy(*keys)
+        .groupBy("session_id")
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             F.min(ts).alias("_first_ts"),
             F.max(ts).alias("_last_ts"),
-            _count_if(ts >= cutoff(run_date)).alias(SPANS_LATE),
         )
     )
 
@@ -147,49 +165,19 @@ def session_durations(sessions: DataFrame, events: DataFrame, run_date: str) ->
     )
 
 
-def session_contributions(
-    sessions: DataFrame, spans: DataFrame, run_date: str, windows: Sequence[int], guard: bool = True
-) -> DataFrame:
-    """Sessions started in each window and their summed durations.
-
-    A session counts by its ``start_time`` wherever its events lie.  Its
-    duration comes from ``spans`` (see :func:`session_event_spans`): all of
-    its events before the cut-off.  Durations are summed as whole
-    microseconds, so the mean does not depend on row order.
+def session_contributions(sessions: DataFrame, run_date: str, windows: Sequence[int]) -> DataFrame:
+    """Sessions started in each window, wherever their events lie.
 
-    With ``guard``, every session that starts before the cut-off and every
-    span (the attributed events before it, including those of sessions that
-    start later) also carry their latest time for the leakage guard.  One
-    full outer join on ``session_id`` serves both, so sessions are read once.
+    All sessions before the cut-off are kept with their start, for the leakage
+    guard; they are reduced map-side to one row per customer.
     """
     ws = _windows(windows)
-    widest = ws[-1]
-    t = cutoff(run_date)
     start = F.col("start_time")
-    kept = sessions.select("session_id", F.col("customer_id").alias("_owner"), "start_time")
-    if guard:
-        kept = kept.where(before(start, run_date))
-        joined = kept.join(spans, "session_id", "full_outer")
-        owner = F.coalesce(F.col("_owner"), F.col("customer_id"))
-    else:
-        kept = kept.where(F.col("_owner").isNotNull() & in_window(start, run_date, widest))
-        joined = kept.join(spans.select("session_id", "_first_ts", "_last_ts"), "session_id", "left")
-        owner = F.col("_owner")
-    counted = F.col("_owner").isNotNull() & in_window(start, run_date, widest)
-    micros = F.coalesce(elapsed_micros("_first_ts", "_last_ts"), F.lit(0))
-    cols = [owner.alias("customer_id")]
+    cols = [F.col("customer_id")]
     for w in ws:
-        inside = F.coalesce(counted & (start >= cutoff(run_date, w)), F.lit(False))
-        cols.append(F.when(inside, 1).otherwise(0).cast("bigint").alias(f"sessions_cnt_{w}d"))
-        cols.append(F.when(inside, micros).otherwise(F.lit(0)).cast("bigint").alias(f"_duration_micros_{w}d"))
-    if guard:
-        cols += [
-            start.alias(SESSIONS_MAX),
-            F.when(start >= t, 1).otherwise(0).alias(SESSIONS_LATE),
-            F.col("_last_ts").alias(SPANS_MAX),
-            F.coalesce(F.col(SPANS_LATE), F.lit(0)).alias(SPANS_LATE),
-        ]
-    return joined.select(*cols)
+        cols.append(F.when(start >= cutoff(run_date, w), 1).otherwise(0).cast("bigint").alias(f"sessions_cnt_{w}d"))
+    cols += [start.alias(SESSIONS_MAX), F.when(start >= cutoff(run_date), 1).otherwise(0).alias(SESSIONS_LATE)]
+    return sessions.where(before(start, run_date)).select(*cols)
 
 
 def order_contributions(orders: DataFrame, run_date: str, windows: Sequence[int]) -> DataFrame:
@@ -221,10 +209,6 @@ def combine(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _sum_or_zero(name: str, zero) -> Column:
-    return F.coalesce(F.sum(name), F.lit(zero)).alias(name)
-
-
 def aggregate_contributions(union: DataFrame) -> DataFrame:
     """One row per customer: sums of counts and values, maxima of times."""
     aggs = []
@@ -234,9 +218,9 @@ def aggregate_contributions(union: DataFrame) -> DataFrame:
         if name == SPINE_FLAG or name.endswith("_max_time"):
             aggs.append(F.max(name).alias(name))
         elif dtype == "double":
-            aggs.append(_sum_or_zero(name, 0.0))
+            aggs.append(exact_sum(name).alias(name))
         else:
-            aggs.append(_sum_or_zero(name, 0).cast("bigint").alias(name))
+            aggs.append(F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name))
     return union.groupBy("customer_id").agg(*aggs)
 
 

@@ -48,34 +48,35 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 def key_profile(df: DataFrame, spec: SourceSpec) -> DataFrame:
     """Rows, distinct keys, surplus duplicate-key rows and exact repeats of one table.
 
-    Whole rows are first reduced to distinct rows with their multiplicity;
-    exact repeats always share a key, so the key and foreign-key counts are
-    then taken over that smaller frame.
+    Repeated keys are found from the key column alone.  Exact repeats share a
+    key, so whole rows are compared only where a key repeats.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct_rows.groupBy(spec.key).agg(F.sum("_n").alias("_n"))
+    per_key = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"))
     keys = per_key.agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(spec.key).cast("bigint").alias("distinct_pk"),
         F.count(F.lit(1)).cast("bigint").alias("_key_groups"),
     )
-    uniq = distinct_rows.agg(F.count(F.lit(1)).cast("bigint").alias("_distinct_rows"))
+    repeated = per_key.where("_n > 1").select(F.col(spec.key).alias("_key"))
+    again = df.join(repeated, F.col(spec.key).eqNullSafe(F.col("_key")), "left_semi")
+    copies = again.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_extra"))
+    exact = copies.agg(F.sum("_extra").cast("bigint").alias("_repeats"))
     if spec.parent_key:
         fk = (
-            distinct_rows.select(spec.parent_key)
+            df.select(spec.parent_key)
             .where(F.col(spec.parent_key).isNotNull())
             .distinct()
             .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_fk"))
         )
     else:
         fk = df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("distinct_fk"))
-    one = side_by_side(keys, uniq, fk)
+    one = side_by_side(keys, exact, fk)
     return one.select(
         F.lit(spec.name).alias("table_name"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.col("distinct_pk"),
         (F.coalesce(F.col("rows"), F.lit(0)) - F.col("_key_groups")).cast("bigint").alias("duplicate_pk_rows"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("_distinct_rows")).cast("bigint").alias("exact_duplicate_rows"),
+        F.coalesce("_repeats", F.lit(0)).cast("bigint").alias("exact_duplicate_rows"),
         F.col("distinct_fk"),
     )
 

@@ -323,6 +323,20 @@ def daily_customer_activity(spark: SparkSession, source_root: str) -> DataFrame:
     return activity.daily_customer_activity(prep.spine_ids, prep.attributed, prep.sessions, prep.orders)
 
 
+def snapshot_from_daily_activity(
+    spark: SparkSession, source_root: str, run_dates: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Count, conversion and order-value features of many run dates from one pass over the events.
+
+    By default every day from 2025-09-01 to 2025-10-01.
+    """
+    if run_dates is None:
+        run_dates = tuple((dt.date(2025, 9, 1) + dt.timedelta(days=i)).isoformat() for i in range(31))
+    prep = _prepared(spark, source_root)
+    daily = activity.daily_totals(prep.attributed, prep.sessions, prep.orders)
+    return activity.snapshots_from_daily(prep.spine, daily, run_dates)
+
+
 # ------------------------------------------------------ snapshot reports
 
 

@@ -3,11 +3,10 @@
 ::
 
     customers -- valid ids ----------------------------------------- spine --+
-    events -- first arrival -- join sessions (any start) -- by (customer,    |
-              product) over 30 days ------------------------------------------+ union,
-                                       \\- per session before T --+          | one group-by
-    sessions -- first arrival -- started in 30 days -- left join spans -------+ customer_id
-    orders -- first arrival -- before T ---------------------------------------+
+    events -- first arrival -- join sessions (any start) -- before T, by      |
+              customer and product / customer and session --------------------+ union,
+    sessions -- first arrival -- before T -------------------------------------+ one group-by
+    orders -- first arrival -- before T ---------------------------------------+ customer_id
                                                                                |
                               defaults, ratios, contract column order <--------+
 
@@ -70,7 +69,7 @@ def prepare(raw: Sources) -> Prepared:
         spine=cleaning.customer_spine(raw.customers),
         sessions=sessions,
         events=events,
-        attributed=cleaning.attribute_events(events, sessions),
+        attributed=cleaning.attribute_events(events, sessions, carry=["start_time"]),
         orders=cleaning.clean_orders(raw.orders, needed=ORDER_COLUMNS),
         spine_ids=cleaning.valid_customer_ids(raw.customers),
     )
@@ -89,7 +88,7 @@ def prepare_once(raw: Sources) -> Prepared:
         spine=materialize(p.spine),
         sessions=sessions,
         events=p.events,
-        attributed=materialize(cleaning.attribute_events(p.events, sessions)),
+        attributed=materialize(cleaning.attribute_events(p.events, sessions, carry=["start_time"])),
         orders=materialize(p.orders),
     )
 
@@ -99,22 +98,19 @@ def feature_aggregate(
     run_date: str,
     windows: Sequence[int] = DEFAULT_WINDOWS,
     blocks: Sequence[str] = ("events", "sessions", "orders"),
-    guard: bool = True,
 ) -> DataFrame:
     """Per-customer sums of all contributions, spine marker included.
 
-    With ``guard``, the latest time and late-row count of every kept session,
-    event and order are carried along for the leakage guard.
+    The latest time and late-row count of every kept session, event and order
+    are carried along for the leakage guard.
     """
     parse_run_date(run_date)
     parts = [fx.spine_contributions(prep.spine_ids)]
-    if "events" in blocks:
-        parts.append(fx.event_contributions(prep.attributed, run_date, windows))
-    if "sessions" in blocks:
-        # Only sessions with a customer count, and their events are exactly the
-        # attributed ones, which are already partitioned by session.
-        spans = fx.session_event_spans(prep.attributed, run_date)
-        parts.append(fx.session_contributions(prep.sessions, spans, run_date, windows, guard))
+    products, durations = "events" in blocks, "sessions" in blocks
+    if products or durations:
+        parts.append(fx.activity_contributions(prep.attributed, run_date, windows, products, durations))
+    if durations:
+        parts.append(fx.session_contributions(prep.sessions, run_date, windows))
     if "orders" in blocks:
         parts.append(fx.order_contributions(prep.orders, run_date, windows))
     return fx.aggregate_contributions(fx.combine(parts))

@@ -46,10 +46,15 @@ def shared_root(spark: SparkSession, name: str) -> str:
 
     Uses the checkpoint folder the cluster names (its configured base, so
     reruns in new applications find earlier output), otherwise the SQL
-    warehouse folder, never a machine-local temporary folder.
+    warehouse folder.  On a cluster, a warehouse on a machine's own disk is
+    refused, since executors could not share it.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    base = base or spark.conf.get("spark.sql.warehouse.dir")
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        on_disk = base.startswith(("file:", "/"))
+        if on_disk and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share, or pass an output folder")
     return f"{base.rstrip('/')}/shopsnap/{name}"
 
 

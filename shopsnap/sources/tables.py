@@ -1,8 +1,8 @@
 """Reading the four raw source tables.
 
 Sources are read as they are delivered (``SELECT *``): every row, repeats
-included, with extra columns carried along.  Required columns are checked up
-front so a broken extract fails with the table and column named.
+included, with extra columns carried along.  Required columns and their types
+are checked up front, so a broken extract fails with the table and column named.
 """
 
 from __future__ import annotations
@@ -12,13 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsnap.contract import SOURCES, SourceSpec
+from shopsnap.contract import COLUMN_KINDS, KIND_TYPES, SOURCES, SourceSpec
 
 
 class MissingColumnError(ValueError):
     """A source table lacks a column the library needs."""
 
 
+class WrongTypeError(ValueError):
+    """A source column has a type the library cannot read it from."""
+
+
 @dataclass
 class Sources:
     """The four raw (or cleaned) tables of one extract."""
@@ -36,13 +40,16 @@ class Sources:
 
 
 def check_required_columns(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Return ``df`` unchanged, or fail naming the first missing column."""
+    """Return ``df`` unchanged, or fail naming the first column that is missing or of a wrong type."""
     present = set(df.columns)
     for column in spec.required:
         if column not in present:
             raise MissingColumnError(
                 f"source table {spec.name} is missing required column {column}"
             )
+        kind, dtype = COLUMN_KINDS[column], df.schema[column].dataType
+        if not isinstance(dtype, KIND_TYPES[kind]):
+            raise WrongTypeError(f"column {column} of source table {spec.name} is {dtype.simpleString()}, which cannot hold its {kind}")
     return df
 
 

@@ -6,17 +6,18 @@ Python runs inside tasks), so a stop at any point resumes from the last
 committed micro-batch without loss or double counting:
 
 * **first-arrival ingest**: rows without a valid time never enter.  Per key,
-  a streaming aggregation keeps ``min(struct(batch time, ingested_at, time,
-  remaining columns))`` in Spark's state store: the best copy of the first
-  micro-batch that held the key, by the batch cleaning order.  A later copy
-  has a later batch time, so it never replaces it.  Each micro-batch's
-  changed keys are appended under ``batch_id=<n>``; a key's value is the
-  same in every batch that mentions it, so a replayed batch's repeated rows
-  change nothing.  ``compact_ingest`` and ``compact_log`` write the current
+  a streaming aggregation keeps ``min(struct(ingested_at, time, remaining
+  columns))`` in Spark's state store, which is the batch cleaning's choice
+  however the copies are spread over files and micro-batches.  Each
+  micro-batch's changed keys are appended under ``batch_id=<n>``; the newest
+  batch that mentions a key holds its row, so a replayed batch's repeated rows
+  change nothing.
+  ``compact_ingest`` and ``compact_log`` write the current
   rows as a new version beside the log (nothing is deleted), and readers
   start from the newest version.
-* **roll-ups** read an ingest's log as a stream, drop repeated keys (state
-  per key, values identical by construction), and aggregate in update mode
+* **roll-ups** read an ingest's log as a stream, take each key as its first
+  micro-batch had it (right when files land in ``ingested_at`` order and copies
+  with equal load times land together), and aggregate in update mode
   into logs of the same kind; readers take each key's latest row.
 * **attribution** is a stream-stream inner join of deduplicated events with
   deduplicated sessions, so events that arrive before their session are
@@ -39,7 +40,6 @@ from shopsnap.functions import elapsed_micros, to_amount, to_utc_instant, utc_da
 from shopsnap.operators.cleaning import arrival_order
 from shopsnap.session import require_utc
 
-BATCH_TIME = "_batch_time"
 TIME_TARGET = {"shop_customers": "signup_time"}
 
 
@@ -207,9 +207,8 @@ def first_arrival_stream(stream: DataFrame, spec: SourceSpec) -> DataFrame:
     table_order = stream.columns
     valid, _ = valid_rows(stream, spec)
     order = _order(valid, spec, table_order)
-    stamped = valid.withColumn(BATCH_TIME, F.current_timestamp())
-    best = stamped.groupBy(spec.key).agg(F.min(F.struct(BATCH_TIME, *order)).alias("_row"))
-    return best.select(spec.key, *[F.col(f"_row.{c}").alias(c) for c in [BATCH_TIME, *order]])
+    best = valid.groupBy(spec.key).agg(F.min(F.struct(*order)).alias("_row"))
+    return best.select(spec.key, *[F.col(f"_row.{c}").alias(c) for c in order])
 
 
 def clean_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
@@ -227,9 +226,7 @@ def clean_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
 
 def _log_schema(raw_schema: T.StructType, spec: SourceSpec) -> T.StructType:
     clean = clean_schema(raw_schema, spec)
-    return T.StructType(
-        [T.StructField(BATCH_TIME, T.TimestampType(), True), *clean.fields, T.StructField("batch_id", T.LongType(), True)]
-    )
+    return T.StructType([*clean.fields, T.StructField("batch_id", T.LongType(), True)])
 
 
 def ingest(spark: SparkSession, landing: str, raw_schema: T.StructType, spec: SourceSpec, run: Run) -> None:
@@ -238,19 +235,13 @@ def ingest(spark: SparkSession, landing: str, raw_schema: T.StructType, spec: So
     to_update_log(first_arrival_stream(stream, spec), run.sink(spec.name), run.checkpoint(spec.name))
 
 
-def _first_rows(log: DataFrame, key: str) -> DataFrame:
-    values = [c for c in log.columns if c not in (key, "batch_id")]
-    first = log.groupBy(key).agg(F.min(F.struct(*values, "batch_id")).alias("_row"))
-    return first.select(key, *[F.col(f"_row.{c}").alias(c) for c in [*values, "batch_id"]])
-
-
 def current_table(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> DataFrame:
     """An ingest's current cleaned table: one first-arrival row per key."""
     clean = clean_schema(raw_schema, spec)
     if not _exists(spark, run.sink(spec.name)):
         return spark.createDataFrame([], clean)
     rows = _log_rows(spark, run.sink(spec.name), _log_schema(raw_schema, spec))
-    return _first_rows(rows, spec.key).select(*clean.fieldNames())
+    return _latest_rows(rows, [spec.key]).select(*clean.fieldNames())
 
 
 def compact_ingest(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> int | None:
@@ -259,7 +250,7 @@ def compact_ingest(spark: SparkSession, run: Run, raw_schema: T.StructType, spec
     if not _exists(spark, path):
         return None
     rows = _log_rows(spark, path, _log_schema(raw_schema, spec))
-    return _write_compaction(spark, path, _first_rows(rows, spec.key), rows)
+    return _write_compaction(spark, path, _latest_rows(rows, [spec.key]), rows)
 
 
 def deduplicated_stream(spark: SparkSession, run: Run, raw_schema: T.StructType, spec: SourceSpec) -> DataFrame:

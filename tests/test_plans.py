@@ -79,3 +79,18 @@ def test_checks_have_no_cartesian_product(spark):
     prep = snap.prepare(jobs.sources(spark, data_dir("sf0.001")))
     report = snapshot_checks(snap.build_snapshot(prep, "2025-10-01"), prep.spine)
     assert not any(node in _plan(report) for node in PRODUCT_NODES)
+
+
+def test_snapshot_cleans_and_joins_events_once(snapshot_plan):
+    assert sum("shop_events" in line and "Scan" in line for line in snapshot_plan.splitlines()) == 1
+
+
+def test_wrong_column_type_is_named(spark):
+    from shopsnap.contract import ORDERS
+    from shopsnap.sources.tables import WrongTypeError, check_required_columns
+
+    right = spark.createDataFrame([], "order_id long, customer_id long, order_time timestamp, total_usd string, note string")
+    assert check_required_columns(right, ORDERS) is right
+    wrong = spark.createDataFrame([], "order_id long, customer_id string, order_time timestamp, total_usd string")
+    with pytest.raises(WrongTypeError, match="customer_id of source table shop_orders"):
+        check_required_columns(wrong, ORDERS)

@@ -99,3 +99,18 @@ def test_compaction_keeps_results_and_bounds_reads(spark):
     funnel = sp.funnel_counts(spark, run)
     batch = profiling.daily_funnel_counts(cleaning.clean_events(src.events)).drop("conversion")
     assert_same_rows(spark_rows(funnel), spark_rows(batch), [0, 1])
+
+
+def test_tied_load_times_in_two_files_end_as_batch_cleaning_has_them(spark, scratch):
+    from golden import EVENT_SCHEMA, loaded, ts
+
+    from shopsnap.operators.cleaning import clean_events
+
+    # Made-up copies of one event with one load time; the copy that batch cleaning keeps lands last.
+    copies = [(1, 10, ts(f"2025-09-24 0{hour}:00:00"), "page_view", 100, None, None, "/p", loaded(1)) for hour in (5, 3)]
+    landing, run = f"{scratch}/landing", sp.Run(f"{scratch}/run")
+    for row in copies:
+        spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        table = sp.dedup_events_pipeline(spark, landing, spark.read.parquet(landing).schema, run)
+    expected = clean_events(spark.createDataFrame(copies, EVENT_SCHEMA))
+    assert_same_rows(spark_rows(table.select(*expected.columns)), spark_rows(expected), [0])
