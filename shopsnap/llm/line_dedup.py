@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsnap.session import materialize
+
 #: Lines per window.
 WINDOW_LINES = 3
 #: Characters that a window's lines must have together.  Shorter ones ("Yes. No. Yes.") recur by chance.
@@ -56,16 +58,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every later occurrence of a repeated window of lines removed.
 
     All rows and columns stay; ``text`` loses the repeated lines, and
-    ``lines_removed`` is added (a column of that name is replaced).  Earlier means a smaller ``doc_id``, then further up.  Texts
-    without repeats stay as they are, byte for byte; null texts stay null; a
+    ``lines_removed`` is added (a column of that name is replaced).  Earlier means a
+    smaller ``doc_id``, then further up.  Texts without repeats stay as they are, byte for byte; null texts stay null; a
     text that only repeats earlier ones becomes empty.  Rows without a
     ``doc_id`` stay as they are.  Rows that share a ``doc_id`` are taken for
     copies of one document and lose the same lines.
 
+    Texts are cut and hashed once; the windows are kept, at some 20 bytes each.
     A window's occurrences are reduced to the first one before anything is
     joined, and the join splits windows that occur very often.
     """
-    windows = line_windows(docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null"))
+    texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    windows = materialize(line_windows(texts))
     place = F.struct("doc_id", "at")
     first = (
         windows.groupBy("window")
