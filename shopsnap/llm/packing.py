@@ -9,7 +9,7 @@ the open sequence with the least room that still fits.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
@@ -33,18 +34,37 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: No text with a run of this many white-space characters is split by tiktoken, which fails on very long ones.
+_LONG_SPACE = 100_000
+
+
+def _has_long_space(text: str) -> bool:
+    """True for every text with a run of :data:`_LONG_SPACE` white-space characters, and for some with half as many."""
+    half = _LONG_SPACE // 2
+    return any(text[i : i + half].isspace() for i in range(0, len(text) - half + 1, half))
+
+
 @lru_cache(maxsize=2)
-def load_tokenizer(vocabulary_json: str) -> tiktoken.Encoding:
-    """Encoder for a byte-level BPE vocabulary file whose ids follow merge order.
+def load_encoder(vocabulary_json: str) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids in a byte-level BPE vocabulary file whose ids follow merge order.
 
-    The file is plain text: the strings of special tokens inside a text are
-    encoded like any other text.
+    The ids are those of the tokenizers library, which encodes texts that hold
+    the string of a special token or very long white space.  All others go to
+    tiktoken, which gives the same ids in a fraction of the time.
     """
     content = json.loads(vocabulary_json)
     letters = _byte_letters()
     special = {t["content"] for t in content.get("added_tokens", [])}
     ranks = {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_level_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    full = Tokenizer.from_str(vocabulary_json)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or _has_long_space(text):
+            return full.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 class BestFit:
@@ -112,7 +132,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary_json: str, capacity: int = SEQUE
     vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(vocabulary.value).encode_ordinary
+        encode = load_encoder(vocabulary.value)
         rows: list[tuple] = []
         held = 0
 
