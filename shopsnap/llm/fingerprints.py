@@ -2,8 +2,10 @@
 
 A text is a bag of weighted terms: its words and pairs of neighbouring words,
 weighted by how often they occur.  Every sample draws, per term, two
-gamma-distributed values and a uniform one from a seeded table and keeps the
-term with the smallest derived value.  Two texts agree on a sample with a
+gamma-distributed values and a uniform one and keeps the term with the smallest
+derived value.  Terms are told apart by 64-bit hashes, and different bits of the
+hash pick each of the three draws from seeded tables, so that texts of any length
+have terms of their own.  Two texts agree on a sample with a
 probability equal to the generalised Jaccard similarity of their bags, so the
 share of equal samples estimates it.
 """
@@ -23,10 +25,10 @@ from pyspark.sql.pandas.functions import pandas_udf
 
 #: Samples per fingerprint; the standard error of a likeness is at most 1 / (2 * sqrt(SAMPLES)).
 SAMPLES = 64
-#: Terms are told apart by this many bits of their hash.
-TERM_BITS = 16
+#: Bits of a term's hash that pick one of its draws; each draw has bits of its own.
+_DRAW_BITS = 16
 #: Terms sampled at once.
-_CHUNK = 4096
+_CHUNK = 1024
 _PRIME = 0x9E3779B97F4A7C15
 _INVERSE = pow(_PRIME, -1, 1 << 64)
 _MASK = (1 << 64) - 1
@@ -34,14 +36,20 @@ _BLOCK = 1 << 16
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every term and sample: rate, offset, log of the second gamma value, and the value at weight one."""
+def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables with a column per sample: rate, share of the rate below weight one, and log of the second gamma value."""
     rng = np.random.default_rng(20_10)
-    shape = (1 << TERM_BITS, SAMPLES)
+    shape = (1 << _DRAW_BITS, SAMPLES)
     rate = rng.gamma(2.0, 1.0, shape).astype(np.float32)
-    offset = rng.random(shape, np.float32)
+    below = np.float32(1) - rng.random(shape, np.float32)
     cost = np.log(rng.gamma(2.0, 1.0, shape)).astype(np.float32)
-    return rate, offset, cost, cost - rate * (np.float32(1) - offset)
+    return rate, below, cost
+
+
+def _draws_of(terms: np.ndarray) -> list[np.ndarray]:
+    """The three draws of every term and sample."""
+    mask = np.uint64((1 << _DRAW_BITS) - 1)
+    return [t.take((terms >> np.uint64(i * _DRAW_BITS) & mask).astype(np.int64), axis=0) for i, t in enumerate(_draws())]
 
 
 @lru_cache(maxsize=1)
@@ -93,13 +101,14 @@ def fingerprint(text: str | None) -> np.ndarray:
     if not len(words):
         return np.zeros(SAMPLES, np.uint16)
     pairs = (words[:-1] * np.uint64(3) + words[1:]) * np.uint64(_PRIME)
-    terms = (np.concatenate((words, pairs)) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-    counts = np.bincount(terms, minlength=1)
-    terms = np.flatnonzero(counts)
-    weights = counts[terms]
-    rate, offset, cost, once = _draws()
+    pairs ^= pairs >> np.uint64(32)
+    terms = np.concatenate((words, pairs))
+    terms.sort()
+    starts = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1])))
+    weights = np.diff(starts, append=len(terms))
+    terms = terms[starts]
     best = np.full(SAMPLES, np.inf, np.float32)
-    chosen = np.zeros(SAMPLES, np.int64)
+    chosen = np.zeros(SAMPLES, np.uint64)
     steps = np.zeros(SAMPLES, np.int64)
     columns = np.arange(SAMPLES)
 
@@ -114,13 +123,17 @@ def fingerprint(text: str | None) -> np.ndarray:
     single = terms[weights == 1]
     for i in range(0, len(single), _CHUNK):
         part = single[i : i + _CHUNK]
-        keep(part, once[part], None)
+        rate, below, cost = _draws_of(part)
+        rate *= below
+        cost -= rate
+        keep(part, cost, None)
     repeated, logs = terms[weights > 1], np.log(weights[weights > 1]).astype(np.float32)
     for i in range(0, len(repeated), _CHUNK):
         part = repeated[i : i + _CHUNK]
-        step = np.floor(logs[i : i + _CHUNK, None] / rate[part] + offset[part])
-        keep(part, cost[part] - rate[part] * (step - offset[part] + 1), step)
-    mixed = (chosen.astype(np.uint64) + np.uint64(1)) * np.uint64(_PRIME) + steps.astype(np.uint64) * np.uint64(
+        rate, below, cost = _draws_of(part)
+        step = np.floor(logs[i : i + _CHUNK, None] / rate + (1 - below))
+        keep(part, cost - rate * (step + below), step)
+    mixed = (chosen + np.uint64(1)) * np.uint64(_PRIME) + steps.astype(np.uint64) * np.uint64(
         0xD6E8FEB86659FD93
     )
     return (mixed >> np.uint64(48)).astype(np.uint16)
