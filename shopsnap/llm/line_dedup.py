@@ -15,13 +15,18 @@ from shopsnap.session import materialize
 
 #: Lines per window.
 WINDOW_LINES = 3
-#: Characters that a window's lines must have together.  Shorter ones ("Yes. No. Yes.") recur by chance.
-MIN_WINDOW_CHARS = 40
+#: Characters that a repeated passage must have as a whole.  Shorter ones ("Yes. No. Yes.") recur by chance.
+MIN_PASSAGE_CHARS = 40
 
-#: A line ends at a line break, at the end of a sentence or after 16 words, so that
-#: passages written as one long paragraph have lines too.  The pieces keep their white
-#: space: joined together they are the text again.
-LINE_PATTERN = r"(?:\S++(?<![.!?])[^\S\n]){1,15}+(?:\S++\s?|\s)?|\S++\s?|\s"
+#: A line ends at a line break, at the end of a sentence, and between two words whose
+#: lengths are both multiples of three, in any script about every ninth word.  Words alone
+#: decide, so copies are cut alike whatever precedes them; only where no such end comes is a
+#: line cut after 64 words.  The pieces keep their white space: joined together they are the
+#: text again.
+LINE_PATTERN = (
+    r"(?:(?!(?:\S{3})++\s(?:\S{3})++(?!\S))\S++(?<![.!?])[^\S\n]){1,63}+(?:\S++\s?|\s)?"
+    r"|\S++\s?|\s"
+)
 
 
 def _lines(text: Column) -> Column:
@@ -38,7 +43,6 @@ def line_windows(docs: DataFrame) -> DataFrame:
     hashed = lines.where(F.size("lines") > 0).select(
         "doc_id",
         F.transform("lines", lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\x0b\f\r")))).alias("hashes"),
-        F.transform("lines", F.length).alias("chars"),
     )
     last = F.greatest(F.size("hashes") - WINDOW_LINES, F.lit(0))
     rows = range(WINDOW_LINES)
@@ -47,11 +51,10 @@ def line_windows(docs: DataFrame) -> DataFrame:
         return F.struct(
             i.alias("at"),
             F.xxhash64(*[F.get("hashes", i + k) for k in rows]).alias("window"),
-            sum((F.coalesce(F.get("chars", i + k), F.lit(0)) for k in rows), F.lit(0)).alias("chars"),
         )
 
     windows = hashed.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w"))
-    return windows.where(F.col("w.chars") >= MIN_WINDOW_CHARS).select("w.window", "doc_id", "w.at")
+    return windows.select("w.window", "doc_id", "w.at")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -65,21 +68,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     copies of one document and lose the same lines.
 
     Texts are cut and hashed once; the windows are kept, at some 20 bytes each.
-    A window's occurrences are reduced to the first one before anything is
-    joined, and the join splits windows that occur very often.
+    Windows are counted first, and only places of repeated ones are compared.
+    The joins split windows that occur very often.
     """
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     windows = materialize(line_windows(texts))
+    counts = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    repeated = materialize(windows.join(counts, "window"))
     place = F.struct("doc_id", "at")
-    first = (
-        windows.groupBy("window")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last")
-        .select("window", "first")
-    )
-    later = windows.join(first, "window").where(place > F.col("first")).select("doc_id", "at")
+    first = repeated.groupBy("window").agg(F.min(place).alias("first"))
+    later = repeated.join(first, "window").where(place > F.col("first")).select("doc_id", "at")
     covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_repeats")).withColumnRenamed("doc_id", "_doc")
-    kept = [c for c in docs.columns if c not in ("lines_removed", "_repeats", "_lines", "_starts", "_ends")]
+    kept = [c for c in docs.columns if c not in ("lines_removed", "_repeats", "_lines", "_starts", "_ends", "_cuts")]
     joined = docs.select(*kept).join(covered, F.col("doc_id") == F.col("_doc"), "left")
     # Only texts with repeats are cut into lines again.  Windows that touch or overlap merge into one stretch.
     at = F.col("_repeats")
@@ -92,6 +92,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.transform(ends, lambda x: x + WINDOW_LINES).alias("_ends"),
     )
 
+    def long_enough(c: Column) -> Column:
+        passage = F.slice("_lines", c["_starts"] + 1, c["_ends"] - c["_starts"])
+        return F.length(F.array_join(passage, "")) >= MIN_PASSAGE_CHARS
+
+    cut = cut.select(*kept, "_lines", F.filter(F.arrays_zip("_starts", "_ends"), long_enough).alias("_cuts"))
+    cut = cut.select(*kept, "_lines", F.col("_cuts._starts").alias("_starts"), F.col("_cuts._ends").alias("_ends"))
+
     def between(j: Column) -> Column:
         """The lines after one removed stretch and before the next."""
         begin = F.coalesce(F.when(j > 0, F.get("_ends", j - 1)), F.lit(0))
