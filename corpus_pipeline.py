@@ -31,9 +31,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep exactly one row, that with the smallest ``doc_id``, of each near-duplicate group.
+
+    Rows without a ``doc_id`` are grouped like any other and come after those
+    with one.  Of rows that share a ``doc_id``, only near duplicates go.  For
+    that every row gets a number, which is written with it so that it never changes.
+    """
+    path = f"{shared_root(spark, 'corpus')}/numbered={uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, distance=4)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
