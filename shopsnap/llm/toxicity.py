@@ -1,10 +1,13 @@
 """Toxicity scores from compression distances.
 
-Two zstandard dictionaries are trained: one on ordinary text and one that also
-holds the wording of toxic text.  A window of text that compresses better with
-the second than with the first resembles toxic wording, spelling variants and
-inflected forms included.  The savings of a text's best windows are calibrated
-to a probability on labelled texts that neither dictionary has seen.
+Two zstandard dictionaries are trained, one on ordinary text and one on toxic
+text.  Both share a body of ordinary passages drawn evenly from all texts, so
+that everyday wording costs the same with either.  They differ in their last
+part: there the toxic one holds the segments that recur in toxic texts far more
+often than in ordinary ones, in whatever language.  A window of text that
+compresses better with the toxic dictionary therefore holds toxic wording,
+inflected forms included.  How telling each saving is, and the threshold, are
+calibrated on texts that neither dictionary has seen.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +24,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled texts per class that training reads at most (on average).
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 #: Bytes of each dictionary.
-DICTIONARY_BYTES = 100_000
+DICTIONARY_BYTES = 60_000
 #: Words per compressed window.
-WINDOW_WORDS = 24
-#: Characters of the pieces whose frequency shows which words are toxic.
-_PIECE = 5
-#: A piece is toxic wording if it is this many times more frequent in toxic texts.
-_TIMES_MORE = 25
-#: Toxic texts in which a piece must occur.
-_LEAST_TEXTS = 5
+WINDOW_WORDS = 12
+#: Share of ordinary texts that may score 0.7 or more.
+FALSE_ALARMS = 0.015
+
+#: Lengths in bytes of the segments compared between the classes.
+_SEGMENTS = (5, 6, 7, 8)
+#: A segment is toxic wording if it is in this many times more toxic texts than expected ...
+_TIMES_MORE = 4
+#: ... and in so many standard deviations more.
+_DEVIATIONS = 7
+#: Savings in bytes that are told apart; those outside count as the nearest.
+_LEAST, _MOST = -3, 12
+_SEPARATOR = bytes(range(128, 192))
 
 _FORMAT = zstd.ZstdCompressionParameters(
     format=zstd.FORMAT_ZSTD1_MAGICLESS,
@@ -58,42 +67,80 @@ def _windows(text: str | None) -> Iterator[bytes]:
         yield b" " + b" ".join(words[at : at + WINDOW_WORDS]) + b" "
 
 
-def _pieces(word: bytes) -> set[bytes]:
+def _segments(word: bytes) -> set[bytes]:
     spaced = b" " + word + b" "
-    return {spaced[i : i + _PIECE] for i in range(max(1, len(spaced) - _PIECE + 1))}
-
-
-def _toxic_words(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """Words of the toxic texts built from pieces that ordinary texts hardly have, most frequent first."""
-
-    def texts_with(texts: list[str]) -> tuple[Counter, Counter]:
-        pieces, words = Counter(), Counter()
-        for text in texts:
-            own = set(_words(text))
-            words.update(own)
-            pieces.update(set().union(*map(_pieces, own)))
-        return pieces, words
-
-    pieces_in, words_in = texts_with(toxic)
-    pieces_out, words_out = texts_with(ordinary)
-    per_toxic, per_ordinary = 1 / max(1, len(toxic)), 1 / max(1, len(ordinary))
-    telling = {
-        p for p, n in pieces_in.items() if n >= _LEAST_TEXTS and n * per_toxic > _TIMES_MORE * (pieces_out[p] + 0.5) * per_ordinary
-    }
-    chosen = [
-        (n, w)
-        for w, n in words_in.items()
-        if not telling.isdisjoint(_pieces(w)) and n * per_toxic > 10 * words_out[w] * per_ordinary
-    ]
-    return [w for _, w in sorted(chosen, reverse=True)]
+    return {spaced[i : i + n] for n in _SEGMENTS for i in range(len(spaced) - n + 1)}
+
+
+def _texts_with_segment(texts: list[str]) -> Counter:
+    found: Counter = Counter()
+    known: dict[bytes, set[bytes]] = {}
+    for text in texts:
+        own: set[bytes] = set()
+        for word in set(_words(text)):
+            if word not in known:
+                known[word] = _segments(word)
+            own |= known[word]
+        found.update(own)
+    return found
+
+
+def _toxic_segments(toxic: list[str], ordinary: list[str]) -> set[bytes]:
+    """Segments that occur in significantly more toxic texts than their share of ordinary texts explains."""
+    inside, outside = _texts_with_segment(toxic), _texts_with_segment(ordinary)
+    telling = set()
+    for segment, n in inside.items():
+        expected = len(toxic) * (outside[segment] + 0.5) / len(ordinary)
+        if n > _TIMES_MORE * expected and n - expected > _DEVIATIONS * (expected + 1) ** 0.5:
+            telling.add(segment)
+    return telling
+
+
+def _runs(word: bytes, telling: set[bytes]) -> Iterator[bytes]:
+    """The longest stretches of a word that telling segments cover."""
+    spaced, start, end = b" " + word + b" ", 0, 0
+    for i in range(len(spaced)):
+        reach = max((i + n for n in _SEGMENTS if spaced[i : i + n] in telling), default=0)
+        if reach and i >= end:
+            if end:
+                yield spaced[start:end]
+            start = i
+        end = max(end, reach)
+    if end:
+        yield spaced[start:end]
+
+
+def _toxic_wording(toxic: list[str], telling: set[bytes]) -> bytes:
+    """The stretches that recur in toxic texts, the most frequent last, none inside another."""
+    seen: Counter = Counter()
+    for text in toxic:
+        seen.update({run for word in set(_words(text)) for run in _runs(word, telling)})
+    kept: list[bytes] = []
+    for run in sorted(seen, key=lambda r: (-seen[r] * len(r), r)):
+        if seen[run] > 2 and not any(run in other or other in run for other in kept):
+            kept.append(run)
+    return b"".join(sorted(kept, key=lambda r: (seen[r], r)))[-DICTIONARY_BYTES // 2 :]
+
+
+def _ordinary_passages(texts: list[str], telling: set[bytes]) -> bytes:
+    """Windows spaced evenly over every text, in mixed order, without words of toxic wording."""
+    per_text = ceil(DICTIONARY_BYTES / 80 / max(1, len(texts)))
+    passages = []
+    for text in texts:
+        windows = list(_windows(text))
+        for i in sorted({len(windows) * k // per_text for k in range(per_text)} if windows else ()):
+            passages.append(b" ".join(w for w in windows[i].split() if telling.isdisjoint(_segments(w))))
+    order = np.random.default_rng(0).permutation(len(passages))
+    return (b" " + b" ".join(passages[i] for i in order))[:DICTIONARY_BYTES]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries and the calibration of their differences."""
+    """Two dictionaries, how telling each saving is, and the calibration of their sum."""
 
     ordinary: bytes
     toxic: bytes
+    levels: tuple[float, ...]
     weights: tuple[float, ...]
 
     def scorer(self) -> "Scorer":
@@ -104,30 +151,39 @@ class Scorer:
     """A model ready to score texts; built once per task, as compressors cannot be shipped."""
 
     def __init__(self, model: ToxicityModel) -> None:
-        self._weights = np.array(model.weights)
+        self._levels, self._weights = np.array(model.levels), np.array(model.weights)
         self._ordinary, self._toxic = (
             zstd.ZstdCompressor(
-                dict_data=zstd.ZstdCompressionDict(data, dict_type=zstd.DICT_TYPE_RAWCONTENT), compression_params=_FORMAT
+                dict_data=zstd.ZstdCompressionDict(data + _SEPARATOR, dict_type=zstd.DICT_TYPE_RAWCONTENT), compression_params=_FORMAT
             ).compress
             for data in (model.ordinary, model.toxic)
         )
 
     def savings(self, text: str | None) -> np.ndarray:
-        """Features of a whole text: the largest saving of a window, and the mean of the three largest."""
-        best = [0, 0, 0]
-        for window in _windows(text):
-            saved = len(self._ordinary(window)) - len(self._toxic(window))
-            if saved > best[0]:
-                best = sorted([*best[1:], saved])
-        return np.array([1.0, best[2], sum(best) / 3.0])
+        """Per window of a whole text, the bytes that the toxic dictionary saves.
+
+        The separator, which ends both dictionaries, goes before each window:
+        it makes even short windows compressible, so every match counts.
+        """
+        pairs = ((self._ordinary(_SEPARATOR + w), self._toxic(_SEPARATOR + w)) for w in _windows(text))
+        saved = np.array([len(a) - len(b) for a, b in pairs] or [0])
+        return np.clip(saved, _LEAST, _MOST) - _LEAST
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
-        return float(1 / (1 + np.exp(-np.clip(self.savings(text) @ self._weights, -30, 30))))
+        logit = _features(self.savings(text), self._levels) @ self._weights
+        return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
+
+
+def _features(savings: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    return np.array([1.0, levels[savings].sum() / len(savings) ** 0.5, log(len(savings))])
+
 
+def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method with a light ridge.
 
-def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton's method with a light ridge."""
+    Its constant is then moved so that :data:`FALSE_ALARMS` of the ordinary texts reach 0.7.
+    """
     weights = np.zeros(features.shape[1])
     ridge = np.diag([1e-3, *[1e-2] * (features.shape[1] - 1)])
     for _ in range(30):
@@ -135,32 +191,39 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
         slope = features.T @ (likely - labels) + ridge @ weights
         curve = (features * (likely * (1 - likely))[:, None]).T @ features + ridge
         weights = weights - np.linalg.solve(curve, slope)
-    return tuple(weights.tolist())
+    highest = np.quantile(features[labels == 0] @ weights, 1 - FALSE_ALARMS, method="higher")
+    weights[0] += log(0.7 / 0.3) - highest - 1e-6
+    return weights
+
+
+def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    telling = _toxic_segments(toxic, ordinary)
+    common, wording = _ordinary_passages(ordinary, telling), _toxic_wording(toxic, telling)
+    return common, common[: max(0, len(common) - len(wording))] + wording
 
 
 def fit(texts: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     """Train on pairs of text and label (1: toxic).
 
-    Every second text of each class builds the dictionaries, the others
-    calibrate.  Without texts of both classes every score is the share of
-    toxic ones.
+    Three quarters of the texts of each class make the dictionaries, the others
+    calibrate.  Copies of a text count once.  Without texts of both classes
+    every score is the share of toxic ones.
     """
     by_class: tuple[list[str], list[str]] = ([], [])
-    for text, label in texts:
-        by_class[int(label == 1)].append(text or "")
+    for text, label in dict.fromkeys((text or "", int(label == 1)) for text, label in texts):
+        by_class[label].append(text)
     ordinary, toxic = by_class
-    if not ordinary or not toxic:
-        return ToxicityModel(b" ", b" ", (log((len(toxic) + 0.5) / (len(ordinary) + 0.5)), 0.0, 0.0))
-    wording = b" " + b" ".join(reversed(_toxic_words(toxic[::2], ordinary[::2]))) + b" "
-    wording = wording[-DICTIONARY_BYTES // 2 :]
-    common = b"".join(w for text in ordinary[::2] for w in _windows(text))[:DICTIONARY_BYTES]
-    # The shared part comes last in both: ordinary wording then costs the same with either dictionary.
-    split = min(len(wording), len(common) // 2)
-    model = ToxicityModel(common, wording + common[split:], (0.0, 0.0, 0.0))
-    scorer = model.scorer()
-    held = [(t, y) for y, texts_of in enumerate(by_class) for t in (texts_of[1::2] or texts_of)]
-    features = np.array([scorer.savings(t) for t, _ in held])
-    return ToxicityModel(model.ordinary, model.toxic, _calibrate(features, np.array([y for _, y in held], float)))
+    flat = (0.0,) * (_MOST - _LEAST + 1)
+    if len(ordinary) < 2 or len(toxic) < 2:
+        return ToxicityModel(b" ", b" ", flat, (log((len(toxic) + 0.5) / (len(ordinary) + 0.5)), 0.0, 0.0))
+    made = _dictionaries(*([t for i, t in enumerate(own) if i % 4] for own in (toxic, ordinary)))
+    scorer = ToxicityModel(*made, flat, (0.0,) * 3).scorer()
+    savings = [[scorer.savings(t) for t in own[::4]] for own in by_class]
+    shares = [(np.bincount(np.concatenate(s), minlength=len(flat)) + 1) / sum(map(len, s)) for s in savings]
+    levels = np.log(shares[1] / shares[0])
+    features = np.array([_features(s, levels) for own in savings for s in own])
+    weights = _calibrate(features, np.repeat([0.0, 1.0], [len(savings[0]), len(savings[1])]))
+    return ToxicityModel(*made, tuple(levels.tolist()), tuple(weights.tolist()))
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> ToxicityModel:
