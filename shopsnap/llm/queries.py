@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of text tables.
 
 Each job takes the session and the folder that holds ``documents.parquet``,
-``pages.parquet``, ``embeddings.parquet`` and ``labels.parquet``, and applies
-one operator to the whole table.
+``pages.parquet``, ``embeddings.parquet``, ``benchmark.parquet`` and
+``labels.parquet``, and applies one operator to the whole table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsnap.llm import embeddings, fingerprints, html_text, language, line_dedup, mixing, packing, secrets, simhash, toxicity
+from shopsnap.llm import (
+    embeddings,
+    fingerprints,
+    html_text,
+    importance,
+    language,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    search,
+    secrets,
+    simhash,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +101,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and random-looking strings in every document."""
     return secrets.scan_documents(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document for the benchmark's texts, and the 5 % that are drawn by it."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labelled documents is held out from training."""
+    docs = _table(spark, folder, "documents")
+    model = quality.train(docs, _table(spark, folder, "labels"), ~_in_fold(5, 0))
+    scored = quality.score_documents(docs, model)
+    return scored.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
