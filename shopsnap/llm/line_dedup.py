@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopsnap.session import materialize
 
 #: Lines per window.
 WINDOW_LINES = 3
-#: Characters that a repeated passage must have as a whole.  Shorter ones ("Yes. No. Yes.") recur by chance.
-MIN_PASSAGE_CHARS = 40
+#: One document in so many shows which windows are frequent, and how often one must occur there.
+_SAMPLED, _FREQUENT = 64, 20
+#: Windows that are treated as frequent, at most.
+_MOST_FREQUENT = 10_000
 
 #: A line ends at a line break, at the end of a sentence, and between two words whose
 #: lengths are both multiples of three, in any script about every ninth word.  Words alone
@@ -34,10 +37,10 @@ def _lines(text: Column) -> Column:
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """Hash (``window``), ``doc_id`` and position (``at``) of every window of lines.
+    """``doc_id`` and ``windows``: the hash of every window of lines, in order.
 
     White space around a line does not count.  A text of fewer lines than a
-    window is one window.
+    window is one window, and one without lines has no row.
     """
     lines = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
     hashed = lines.where(F.size("lines") > 0).select(
@@ -45,39 +48,53 @@ def line_windows(docs: DataFrame) -> DataFrame:
         F.transform("lines", lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\x0b\f\r")))).alias("hashes"),
     )
     last = F.greatest(F.size("hashes") - WINDOW_LINES, F.lit(0))
-    rows = range(WINDOW_LINES)
 
     def window(i: Column) -> Column:
-        return F.struct(
-            i.alias("at"),
-            F.xxhash64(*[F.get("hashes", i + k) for k in rows]).alias("window"),
-        )
+        return F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW_LINES)])
 
-    windows = hashed.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w"))
-    return windows.select("w.window", "doc_id", "w.at")
+    return hashed.select("doc_id", F.transform(F.sequence(F.lit(0), last), window).alias("windows"))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def _later_places(hashed: DataFrame) -> DataFrame:
+    """``doc_id`` and ``at`` of every window that occurred before.
+
+    Windows are shuffled once and numbered in the order of their places.  A
+    window that very many documents share would fill one task, so frequent
+    ones are found in a sample first.  Their first places are then few enough to be sent to every task.
+    """
+
+    def places(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", F.posexplode("windows").alias("at", "window"))
+
+    sample = places(hashed.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0)).groupBy("window").agg(F.count("*").alias("n"))
+    frequent = materialize(sample.where(F.col("n") >= _FREQUENT).orderBy(F.desc("n"), "window").limit(_MOST_FREQUENT).select("window"))
+    every = places(hashed)
+    in_order = Window.partitionBy("window").orderBy("doc_id", "at")
+    later = (
+        every.join(F.broadcast(frequent), "window", "left_anti").withColumn("turn", F.rank().over(in_order)).where("turn > 1").select("doc_id", "at")
+    )
+    if frequent.isEmpty():
+        return later
+    place = F.struct("doc_id", "at")
+    hot = every.join(F.broadcast(frequent), "window")
+    first = hot.groupBy("window").agg(F.min(place).alias("first"))
+    return later.unionByName(hot.join(F.broadcast(first), "window").where(place > F.col("first")).select("doc_id", "at"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """``docs`` with every later occurrence of a repeated window of lines removed.
 
     All rows and columns stay; ``text`` loses the repeated lines, and
     ``lines_removed`` is added (a column of that name is replaced).  Earlier means a
     smaller ``doc_id``, then further up.  Texts without repeats stay as they are, byte for byte; null texts stay null; a
     text that only repeats earlier ones becomes empty.  Rows without a
-    ``doc_id`` stay as they are.  Rows that share a ``doc_id`` are taken for
-    copies of one document and lose the same lines.
+    ``doc_id`` stay as they are.  Rows that share a ``doc_id`` are taken for copies of one
+    document and lose the same lines.  With ``min_chars``, repeated passages of fewer characters in all stay.
 
-    Texts are cut and hashed once; the windows are kept, at some 20 bytes each.
-    Windows are counted first, and only places of repeated ones are compared.
-    The joins split windows that occur very often.
+    Texts are cut and hashed once; the hashes are kept, at some 8 bytes a window.
     """
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    windows = materialize(line_windows(texts))
-    counts = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    repeated = materialize(windows.join(counts, "window"))
-    place = F.struct("doc_id", "at")
-    first = repeated.groupBy("window").agg(F.min(place).alias("first"))
-    later = repeated.join(first, "window").where(place > F.col("first")).select("doc_id", "at")
+    later = _later_places(materialize(line_windows(texts)))
     covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_repeats")).withColumnRenamed("doc_id", "_doc")
     kept = [c for c in docs.columns if c not in ("lines_removed", "_repeats", "_lines", "_starts", "_ends", "_cuts")]
     joined = docs.select(*kept).join(covered, F.col("doc_id") == F.col("_doc"), "left")
@@ -94,10 +111,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     def long_enough(c: Column) -> Column:
         passage = F.slice("_lines", c["_starts"] + 1, c["_ends"] - c["_starts"])
-        return F.length(F.array_join(passage, "")) >= MIN_PASSAGE_CHARS
+        return F.length(F.array_join(passage, "")) >= min_chars
 
-    cut = cut.select(*kept, "_lines", F.filter(F.arrays_zip("_starts", "_ends"), long_enough).alias("_cuts"))
-    cut = cut.select(*kept, "_lines", F.col("_cuts._starts").alias("_starts"), F.col("_cuts._ends").alias("_ends"))
+    if min_chars:
+        cut = cut.select(*kept, "_lines", F.filter(F.arrays_zip("_starts", "_ends"), long_enough).alias("_cuts"))
+        cut = cut.select(*kept, "_lines", F.col("_cuts._starts").alias("_starts"), F.col("_cuts._ends").alias("_ends"))
 
     def between(j: Column) -> Column:
         """The lines after one removed stretch and before the next."""

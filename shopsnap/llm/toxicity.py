@@ -29,7 +29,7 @@ SAMPLE_ROWS = 2000
 DICTIONARY_BYTES = 60_000
 #: Words per compressed window.
 WINDOW_WORDS = 12
-#: Share of ordinary texts that may score 0.7 or more.
+#: Share of ordinary texts that may score 0.7 or more in calibration.
 FALSE_ALARMS = 0.015
 
 #: Lengths in bytes of the segments compared between the classes.
@@ -176,13 +176,14 @@ class Scorer:
 
 
 def _features(savings: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return np.array([1.0, levels[savings].sum() / len(savings) ** 0.5, log(len(savings))])
+    return np.array([1.0, levels[savings].sum() / len(savings) ** 0.5])
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method with a light ridge.
 
-    Its constant is then moved so that :data:`FALSE_ALARMS` of the ordinary texts reach 0.7.
+    Its constant is then moved so that :data:`FALSE_ALARMS` of the ordinary texts
+    reach 0.7, or fewer where a gap separates the classes.
     """
     weights = np.zeros(features.shape[1])
     ridge = np.diag([1e-3, *[1e-2] * (features.shape[1] - 1)])
@@ -191,8 +192,9 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         slope = features.T @ (likely - labels) + ridge @ weights
         curve = (features * (likely * (1 - likely))[:, None]).T @ features + ridge
         weights = weights - np.linalg.solve(curve, slope)
-    highest = np.quantile(features[labels == 0] @ weights, 1 - FALSE_ALARMS, method="higher")
-    weights[0] += log(0.7 / 0.3) - highest - 1e-6
+    ordinary = np.quantile(features[labels == 0] @ weights, 1 - FALSE_ALARMS, method="higher") + 1e-6
+    toxic = np.quantile(features[labels == 1] @ weights, 0.05)
+    weights[0] += log(0.7 / 0.3) - (max(ordinary, toxic) + ordinary) / 2
     return weights
 
 
@@ -215,9 +217,9 @@ def fit(texts: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     ordinary, toxic = by_class
     flat = (0.0,) * (_MOST - _LEAST + 1)
     if len(ordinary) < 2 or len(toxic) < 2:
-        return ToxicityModel(b" ", b" ", flat, (log((len(toxic) + 0.5) / (len(ordinary) + 0.5)), 0.0, 0.0))
+        return ToxicityModel(b" ", b" ", flat, (log((len(toxic) + 0.5) / (len(ordinary) + 0.5)), 0.0))
     made = _dictionaries(*([t for i, t in enumerate(own) if i % 4] for own in (toxic, ordinary)))
-    scorer = ToxicityModel(*made, flat, (0.0,) * 3).scorer()
+    scorer = ToxicityModel(*made, flat, (0.0, 0.0)).scorer()
     savings = [[scorer.savings(t) for t in own[::4]] for own in by_class]
     shares = [(np.bincount(np.concatenate(s), minlength=len(flat)) + 1) / sum(map(len, s)) for s in savings]
     levels = np.log(shares[1] / shares[0])
