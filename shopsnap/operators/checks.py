@@ -47,15 +47,9 @@ def _missing(df: DataFrame, name: str) -> Column:
     return F.col(name).isNull()
 
 
-def snapshot_checks(snapshot: DataFrame, spine: DataFrame) -> DataFrame:
-    """The seven snapshot checks as one report, computed in one job.
-
-    ``spine`` holds the customers the snapshot must cover; its count is
-    computed independently of the snapshot, so a lost or repeated customer
-    shows up as a row-count violation.
-    """
+def _check_sums(snapshot: DataFrame) -> list[Column]:
+    """Aggregates over a snapshot from which all checks but the column contract follow."""
     cols = set(snapshot.columns)
-    contract_ok = snapshot.columns == SNAPSHOT_COLUMNS
     key = [c for c in ("customer_id", "run_date") if c in cols]
 
     missing_cells = [F.when(_missing(snapshot, c), 1).otherwise(0) for c in snapshot.columns]
@@ -77,14 +71,25 @@ def snapshot_checks(snapshot: DataFrame, spine: DataFrame) -> DataFrame:
         if c in cols:
             ratio_cond = ratio_cond & (F.col(c) >= 0) & ~F.isnan(c)
 
-    stats = snapshot.agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*key)).alias("keys"),
         no_missing.alias("no_missing"),
         _count_if(_not_true(mono_cond)).alias("window_monotonic"),
         recency.alias("recency_domain"),
         _count_if(_not_true(ratio_cond)).alias("conversions_nonnegative"),
-    )
+    ]
+
+
+def snapshot_checks(snapshot: DataFrame, spine: DataFrame) -> DataFrame:
+    """The seven snapshot checks as one report, computed in one job.
+
+    ``spine`` holds the customers the snapshot must cover; its count is
+    computed independently of the snapshot, so a lost or repeated customer
+    shows up as a row-count violation.
+    """
+    contract_ok = snapshot.columns == SNAPSHOT_COLUMNS
+    stats = snapshot.agg(*_check_sums(snapshot))
     expected = spine.agg(F.count(F.lit(1)).alias("customers"))
     both = side_by_side(stats, expected)
     values = {
@@ -113,6 +118,25 @@ def snapshot_checks(snapshot: DataFrame, spine: DataFrame) -> DataFrame:
     )
 
 
+def raise_on_failed_dates(snapshots: DataFrame, spine: DataFrame, run_dates: Sequence[str]) -> None:
+    """The seven checks for the snapshots of several dates in one job; one error names every failed date and check."""
+    found = {r["run_date"]: r.asDict() for r in snapshots.groupBy("run_date").agg(*_check_sums(snapshots)).collect()}
+    customers = spine.count()
+    failed = []
+    for date in sorted({*run_dates, *found}, key=str):
+        sums = found.get(date, {})
+        rows = sums.get("rows", 0)
+        violations = {
+            "unique_key": rows - sums.get("keys", 0),
+            "row_count": abs(rows - (customers if date in run_dates else 0)),
+            "column_contract": int(snapshots.columns != SNAPSHOT_COLUMNS),
+            **{name: sums.get(name) or 0 for name in CHECK_ORDER[3:]},
+        }
+        failed += [f"{name} of {date} ({n} violations)" for name, n in violations.items() if n]
+    if failed:
+        raise SnapshotCheckError(f"snapshots failed checks: {', '.join(failed)}")
+
+
 def raise_on_failure(report_rows: Sequence, what: str = "snapshot") -> None:
     """Raise one error naming every failed check of a collected report."""
     failed = [

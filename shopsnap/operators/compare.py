@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsnap.contract import FEATURE_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY
+from shopsnap.contract import FEATURE_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
 from shopsnap.operators.rows import side_by_side
 
 ABS_TOL = 1e-8
@@ -95,8 +95,17 @@ def snapshot_customer_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def reconcile_snapshots(a: DataFrame, b: DataFrame, date_a: str, date_b: str) -> DataFrame:
-    """Reconcile two published dates: shape, coverage, labels and changed values."""
+    """Reconcile two published dates: shape, coverage, labels and changed values.
+
+    Other columns than the contract's, or another order, make the ``columns``
+    check 1; a column that one side lacks counts as NULL there.
+    """
     features = list(FEATURE_COLUMNS)
+    columns_ok = a.columns == SNAPSHOT_COLUMNS and b.columns == SNAPSHOT_COLUMNS
+    a, b = (
+        df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(SNAPSHOT_SCHEMA[c].dataType).alias(c) for c in SNAPSHOT_COLUMNS])
+        for df in (a, b)
+    )
     per_side = []
     for df, d, tag in ((a, date_a, "a"), (b, date_b, "b")):
         per_side.append(
@@ -118,7 +127,6 @@ def reconcile_snapshots(a: DataFrame, b: DataFrame, date_a: str, date_b: str) ->
         .agg(_count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("customers"))
     )
     stats = side_by_side(per_side[0], per_side[1], one_side, changed)
-    columns_ok = a.columns == SNAPSHOT_COLUMNS and b.columns == SNAPSHOT_COLUMNS
     total_changed = sum((F.coalesce(F.col(c), F.lit(0)) for c in features[1:]), F.coalesce(F.col(features[0]), F.lit(0)))
 
     def row(name: str, value: Column, passed: Column) -> Column:
@@ -172,3 +180,26 @@ def drift_report(a: DataFrame, b: DataFrame, features: Sequence[str] = FEATURE_C
         for c in feats
     ]
     return stats.select(F.inline(F.array(*rows)))
+
+
+def same_value(a: Column, b: Column, dtype: T.DataType, rel_tol: float = 1e-9) -> Column:
+    """Whether two values are equal, doubles within a relative tolerance; NULL equals NULL."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        close = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
+        return F.coalesce(close, F.lit(False)) | a.eqNullSafe(b)
+    return a.eqNullSafe(b)
+
+
+def customers_changed_by_date(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Per run date: customers only in ``current``, only in ``published``, and in both with another feature."""
+    joined = _join(published, current, SNAPSHOT_KEY, FEATURE_COLUMNS)
+    old, new = F.col("_present__a").isNotNull(), F.col("_present__b").isNotNull()
+    same = F.lit(True)
+    for c in FEATURE_COLUMNS:
+        same = same & same_value(F.col(f"{c}__a"), F.col(f"{c}__b"), SNAPSHOT_SCHEMA[c].dataType)
+    return joined.groupBy(F.coalesce("run_date__a", "run_date__b").alias("run_date")).agg(
+        _count_if(~old & new).alias("added_customers"),
+        _count_if(old & ~new).alias("removed_customers"),
+        _count_if(old & new & ~same).alias("changed_customers"),
+        _count_if(new).alias("rows"),
+    )

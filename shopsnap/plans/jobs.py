@@ -21,7 +21,7 @@ from shopsnap.operators import activity, cleaning, compare, profiling, reports
 from shopsnap.operators import features as fx
 from shopsnap.operators.checks import leakage_report, raise_on_failure, snapshot_checks
 from shopsnap.operators.rows import side_by_side
-from shopsnap.plans import publish
+from shopsnap.plans import history, publish
 from shopsnap.plans import snapshot as snap
 from shopsnap.session import materialize, shared_root, use_utc
 from shopsnap.sources.tables import Sources, read_sources, restrict_to_known_at
@@ -337,6 +337,34 @@ def snapshot_from_daily_activity(
     return activity.snapshots_from_daily(prep.spine, daily, run_dates)
 
 
+def _every(step_days: int, first: str, last: str) -> tuple[str, ...]:
+    return tuple(publish.date_range(first, last, step_days))
+
+
+def purchase_training_set(spark: SparkSession, source_root: str, run_dates: tuple[str, ...] | None = None) -> DataFrame:
+    """Snapshots of many dates, labelled by whether each customer orders in the following week.
+
+    By default the 26 dates a week apart from 2025-04-02 to 2025-09-24.
+    """
+    return history.purchase_training_set(_prepared(spark, source_root), run_dates or _every(7, "2025-04-02", "2025-09-24"))
+
+
+def feature_predictive_power(spark: SparkSession, source_root: str, run_dates: tuple[str, ...] | None = None) -> DataFrame:
+    """How well each feature ranks the buyers of the following week above other customers."""
+    return history.predictive_power(purchase_training_set(spark, source_root, run_dates), "bought_7d")
+
+
+def feature_snapshot_scd(
+    spark: SparkSession, source_root: str, run_dates: tuple[str, ...] | None = None, history_path: str | None = None
+) -> DataFrame:
+    """Snapshot history with a row per change; extends the history at ``history_path`` by later dates.
+
+    By default every day from 2025-09-01 to 2025-10-01, in a new history.
+    """
+    path = history_path or f"{_output_root(spark, 'changes', source_root)}/{_run_id()}"
+    return history.extend_change_history(sources(spark, source_root), path, run_dates or _every(1, "2025-09-01", "2025-10-01"))
+
+
 # ------------------------------------------------------ snapshot reports
 
 
@@ -442,6 +470,11 @@ def backfill_snapshots(
     return publish.backfill_snapshots(sources(spark, source_root), start, end, root, fmt, step_days)
 
 
+def refresh_published_snapshots(spark: SparkSession, source_root: str, output_root: str) -> DataFrame:
+    """Publish those dates under ``output_root`` again that late or corrected rows have made stale."""
+    return history.refresh_published(sources(spark, source_root), output_root)
+
+
 def merge_snapshot_history(
     spark: SparkSession, source_root: str, run_date: str = DEFAULT_RUN_DATE, history_path: str | None = None
 ) -> DataFrame:

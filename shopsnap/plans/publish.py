@@ -33,7 +33,7 @@ def publish_prepared(prep: snap.Prepared, run_date: str, root: str, fmt: str) ->
     manifest = pub.write_snapshot(snapshot, root, run_date, fmt)
     spark = prep.spine.sparkSession
     pub.verify_published(spark, root, run_date, manifest.rows, fmt, raise_error=True)
-    _record(spark, root, run_date, manifest.rows)
+    record_published(spark, root, run_date, manifest.rows)
     return manifest
 
 
@@ -65,7 +65,8 @@ def _ledger(spark: SparkSession, root: str) -> dict[str, int]:
     return {r["run_date"]: int(r["rows"]) for r in newest.collect()}
 
 
-def _record(spark: SparkSession, root: str, run_date: str, rows: int) -> None:
+def record_published(spark: SparkSession, root: str, run_date: str, rows: int) -> None:
+    """Note in the root's ledger that a date was written and verified."""
     path = f"{root.rstrip('/')}/{LEDGER}"
     entry = spark.createDataFrame([(run_date, rows, time.time_ns())], _LEDGER_SCHEMA)
     entry.coalesce(1).write.mode("append").json(path)

@@ -6,11 +6,13 @@ included.  Parquet is written partitioned by ``run_date`` (the column lives
 in the folder name) and read back with the contract schema, so ``run_date``
 stays text and the columns keep contract order.
 
-A date is written to a hidden folder beside the published ones and moved into
-place when it is finished, so readers see the old rows or the new ones, never a
-part.  The folder that a rerun replaces is moved aside under a hidden name and
-kept.  Readers only accept folders with the ``_SUCCESS`` marker that a finished
-write leaves.
+A date is written to a hidden folder beside the published ones, read back and
+counted there, and only then moved into place.  Readers see the old rows or the
+new ones, never a part.  The folder that a rerun replaces is moved aside under a
+hidden name and kept: it returns if the new one cannot be moved, and readers
+fall back to it if a stop between the two moves left the date without a folder.
+Readers only accept folders with the ``_SUCCESS`` marker that a finished write
+leaves.
 """
 
 from __future__ import annotations
@@ -87,6 +89,34 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise PublishError(f"could not move {source} to {target}")
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders matching ``pattern`` whose write finished, in order."""
+    fs = _hadoop_fs(spark, f"{pattern}/_SUCCESS")
+    if fs is None:
+        raise PublishError("listing folders needs a session with JVM access")
+    return sorted(s.getPath().getParent().toString() for s in fs[0].globStatus(fs[1]) or [])
+
+
+def _replaced_folder(root: str, run_date: str, unique: str) -> str:
+    return f"{root.rstrip('/')}/_replaced_{run_date}_{unique}"
+
+
+def _stored_folder(spark: SparkSession, root: str, run_date: str) -> str | None:
+    """Where a date's finished rows are: its folder or, while that is being replaced, the one before."""
+    folder = date_folder(root, run_date)
+    if path_exists(spark, folder) or _hadoop_fs(spark, folder) is None:
+        return folder if path_exists(spark, f"{folder}/_SUCCESS") else None
+    fs, pattern = _hadoop_fs(spark, _replaced_folder(root, run_date, "*"))
+    aside = [s for s in fs.globStatus(pattern) or [] if path_exists(spark, f"{s.getPath()}/_SUCCESS")]
+    return max(aside, key=lambda s: s.getModificationTime()).getPath().toString() if aside else None
+
+
+def published_format(spark: SparkSession, root: str, run_date: str) -> str:
+    """The format in which a date was published, by its files."""
+    files = data_files(spark, _stored_folder(spark, root, run_date) or date_folder(root, run_date))
+    return "csv" if any(".csv" in path.rsplit("/", 1)[-1] for path, _ in files) else "parquet"
+
+
 def complete_dates(spark: SparkSession, root: str) -> list[str]:
     """The dates under ``root`` whose write finished, in order."""
     fs = _hadoop_fs(spark, f"{root.rstrip('/')}/run_date=*/_SUCCESS")
@@ -164,10 +194,19 @@ def write_snapshot(snapshot: DataFrame, root: str, run_date: str, fmt: str) -> M
         ordered.write.option("header", True).csv(staged)
     else:
         ordered.drop("run_date").write.parquet(staged)
+    stored = _read_folder(spark, staged, run_date, fmt).count()
+    if stored != rows:
+        raise PublishError(f"snapshot {run_date} has {rows} rows but {stored} were stored; the published date stays as it was")
     if can_move:
-        if path_exists(spark, final):
-            _move(spark, final, f"{root.rstrip('/')}/_replaced_{run_date}_{unique}")
-        _move(spark, staged, final)
+        aside = _replaced_folder(root, run_date, unique) if path_exists(spark, final) else None
+        if aside:
+            _move(spark, final, aside)
+        try:
+            _move(spark, staged, final)
+        except Exception:
+            if aside:
+                _move(spark, aside, final)
+            raise
     return Manifest(run_date, rows, final, fmt)
 
 
@@ -178,22 +217,44 @@ def manifest_frame(spark: SparkSession, manifests: list[Manifest]) -> DataFrame:
 # ---------------------------------------------------------------- reading
 
 
-def read_published_snapshot(spark: SparkSession, root: str, run_date: str, fmt: str) -> DataFrame:
-    """One published date with the contract's columns, order and types."""
-    parse_run_date(run_date)
-    folder = date_folder(root, run_date)
-    if not is_complete(spark, root, run_date, fmt):
-        raise SnapshotNotFound(f"no finished snapshot published for {run_date} under {root}")
+def _read_folder(spark: SparkSession, folder: str, run_date: str, fmt: str) -> DataFrame:
     if fmt == "csv":
         reader = spark.read.schema(SNAPSHOT_SCHEMA).option("header", True).option("mode", "FAILFAST")
         # The stored header must name the contract's columns in order.
         return reader.option("enforceSchema", False).csv(folder).select(*SNAPSHOT_COLUMNS)
     if fmt == "parquet":
-        df = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", root).parquet(folder)
-        return df.select(*SNAPSHOT_COLUMNS)
+        stored = T.StructType([f for f in SNAPSHOT_SCHEMA if f.name != "run_date"])
+        return spark.read.schema(stored).parquet(folder).withColumn("run_date", F.lit(run_date)).select(*SNAPSHOT_COLUMNS)
     raise ValueError(f"format must be one of {FORMATS}, got {fmt!r}")
 
 
+def _finished(spark: SparkSession, root: str, run_date: str) -> str:
+    parse_run_date(run_date)
+    folder = _stored_folder(spark, root, run_date)
+    if folder is None:
+        raise SnapshotNotFound(f"no finished snapshot published for {run_date} under {root}")
+    return folder
+
+
+def read_published_snapshot(spark: SparkSession, root: str, run_date: str, fmt: str) -> DataFrame:
+    """One published date with the contract's columns, order and types."""
+    return _read_folder(spark, _finished(spark, root, run_date), run_date, fmt)
+
+
+def read_as_stored(spark: SparkSession, root: str, run_date: str, fmt: str) -> DataFrame:
+    """One published date with whatever columns it was stored with, in their order.
+
+    Columns of the contract have its types, others are text (CSV) or as stored.
+    """
+    folder = _finished(spark, root, run_date)
+    if fmt == "csv":
+        header = spark.read.option("header", True).csv(folder)
+        return header.select(*[F.col(f"`{c}`").cast(SNAPSHOT_SCHEMA[c].dataType).alias(c) if c in SNAPSHOT_COLUMNS else F.col(f"`{c}`") for c in header.columns])
+    stored = spark.read.parquet(folder)
+    at = min(1, len(stored.columns))
+    return stored.select(*stored.columns[:at], F.lit(run_date).alias("run_date"), *stored.columns[at:])
+
+
 def read_all_published(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     """Every row of the finished dates under ``root`` with the folder's date as ``_folder_date``."""
     folders = [date_folder(root, d) for d in complete_dates(spark, root)]
