@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsnap.contract import DEFAULT_RUN_DATE, DEFAULT_WINDOWS, FUNNEL, SOURCES
 from shopsnap.functions import before, instant_literal, parse_run_date
-from shopsnap.operators import activity, cleaning, compare, profiling, reports
+from shopsnap.operators import activity, cleaning, compare, profiling, reports, visits
 from shopsnap.operators import features as fx
 from shopsnap.operators.checks import leakage_report, raise_on_failure, snapshot_checks
 from shopsnap.operators.rows import side_by_side
@@ -301,6 +301,19 @@ def daily_funnel_counts(spark: SparkSession, source_root: str) -> DataFrame:
     return profiling.daily_funnel_counts(events)
 
 
+def session_funnel_progress(spark: SparkSession, source_root: str, limit_minutes: float = 30) -> DataFrame:
+    """How far each session got through the funnel in the right order, and when."""
+    events = cleaning.clean_events(sources(spark, source_root).events, needed=["event_id", "session_id", "timestamp", "event_type"])
+    return visits.funnel_progress(events, limit_minutes)
+
+
+def visits_from_clicks(spark: SparkSession, source_root: str, gap_minutes: float = 30) -> DataFrame:
+    """Visits rebuilt from the click stream, events of unknown sessions included."""
+    src = sources(spark, source_root)
+    events = cleaning.clean_events(src.events, needed=["event_id", "session_id", "timestamp"])
+    return visits.visits_from_clicks(events, cleaning.clean_sessions(src.sessions, needed=snap.SESSION_COLUMNS), gap_minutes)
+
+
 def late_arrivals_report(
     spark: SparkSession,
     source_root: str,

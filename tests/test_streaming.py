@@ -114,3 +114,45 @@ def test_tied_load_times_in_two_files_end_as_batch_cleaning_has_them(spark, scra
         table = sp.dedup_events_pipeline(spark, landing, spark.read.parquet(landing).schema, run)
     expected = clean_events(spark.createDataFrame(copies, EVENT_SCHEMA))
     assert_same_rows(spark_rows(table.select(*expected.columns)), spark_rows(expected), [0])
+
+
+def test_snapshot_stream_equals_batch_snapshot(spark):
+    from golden import RUN_DATE
+
+    from shopsnap.streaming import snapshots
+
+    names = ["customers", "sessions", "events", "orders"]
+    updates = []
+
+    def step(s, run, ld):
+        schemas = {n: getattr(s, n).schema for n in names}
+        snapshots.feature_snapshot_pipeline(spark, ld, schemas, run, RUN_DATE)
+        # Nothing new has landed: the second call must not compute anything.
+        result = snapshots.feature_snapshot_pipeline(spark, ld, schemas, run, RUN_DATE)
+        updates.append(len(snapshots._updates(spark, run, RUN_DATE)))
+        return result
+
+    src, (_, final) = _run(spark, names, step)
+    assert_same_rows(spark_rows(final), spark_rows(snap.feature_snapshot(src, RUN_DATE)), [0])
+    assert updates == [1, 2]
+
+
+def test_only_touched_customers_are_computed_again(spark):
+    """Made-up logs: a session changes its owner, and a late event belongs to a session with two owners."""
+    from shopsnap.streaming import snapshots
+
+    logs = {
+        "customers": spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "customer_id long, batch_id long"),
+        "sessions": spark.createDataFrame([(10, 1, 0), (10, 2, 1), (11, 3, 0), (12, None, 0)], "session_id long, customer_id long, batch_id long"),
+        "events": spark.createDataFrame([(100, 11, 0), (101, 12, 1)], "event_id long, session_id long, batch_id long"),
+        "orders": spark.createDataFrame([(7, 3, 0)], "order_id long, customer_id long, batch_id long"),
+    }
+
+    def touched(**applied):
+        return {r[0] for r in snapshots.touched_customers(logs, applied).collect()}
+
+    everything = {"customers": 1, "sessions": 1, "events": 1, "orders": 0}
+    assert touched(**everything) == set()
+    assert touched(**everything | {"sessions": 0}) == {1, 2}
+    assert touched(**everything | {"customers": 0, "events": -1}) == {3, 4}
+    assert touched() == {1, 2, 3, 4}
