@@ -69,16 +69,14 @@ def _later_places(hashed: DataFrame) -> DataFrame:
     sample = places(hashed.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0)).groupBy("window").agg(F.count("*").alias("n"))
     frequent = materialize(sample.where(F.col("n") >= _FREQUENT).orderBy(F.desc("n"), "window").limit(_MOST_FREQUENT).select("window"))
     every = places(hashed)
+    place, first = F.struct("doc_id", "at"), F.lit(None)
+    if not frequent.isEmpty():
+        marked = every.join(F.broadcast(frequent.withColumn("frequent", F.lit(True))), "window", "left")
+        firsts = materialize(marked.where("frequent").groupBy("window").agg(F.min(place).alias("first")))
+        every, first = every.join(F.broadcast(firsts), "window", "left"), F.col("first")
     in_order = Window.partitionBy("window").orderBy("doc_id", "at")
-    later = (
-        every.join(F.broadcast(frequent), "window", "left_anti").withColumn("turn", F.rank().over(in_order)).where("turn > 1").select("doc_id", "at")
-    )
-    if frequent.isEmpty():
-        return later
-    place = F.struct("doc_id", "at")
-    hot = every.join(F.broadcast(frequent), "window")
-    first = hot.groupBy("window").agg(F.min(place).alias("first"))
-    return later.unionByName(hot.join(F.broadcast(first), "window").where(place > F.col("first")).select("doc_id", "at"))
+    rare = every.where(first.isNull()).select("window", "doc_id", "at").withColumn("turn", F.rank().over(in_order))
+    return rare.where("turn > 1").select("doc_id", "at").unionByName(every.where(first.isNotNull() & (place > first)).select("doc_id", "at"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
