@@ -19,7 +19,7 @@ WINDOW_LINES = 3
 #: One document in so many shows which windows are frequent, and how often one must occur there.
 _SAMPLED, _FREQUENT = 64, 20
 #: Windows that are treated as frequent, at most.
-_MOST_FREQUENT = 10_000
+_MOST_FREQUENT = 2_000
 
 #: A line ends at a line break, at the end of a sentence, and between two words whose
 #: lengths are both multiples of three, in any script about every ninth word.  Words alone
@@ -60,23 +60,25 @@ def _later_places(hashed: DataFrame) -> DataFrame:
 
     Windows are shuffled once and numbered in the order of their places.  A
     window that very many documents share would fill one task, so frequent
-    ones are found in a sample first.  Their first places are then few enough to be sent to every task.
+    ones are found in a sample first.  All their places but the first are later
+    ones, which needs no shuffle: the first places are few and go into the filter.
     """
 
     def places(rows: DataFrame) -> DataFrame:
         return rows.select("doc_id", F.posexplode("windows").alias("at", "window"))
 
     sample = places(hashed.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0)).groupBy("window").agg(F.count("*").alias("n"))
-    frequent = materialize(sample.where(F.col("n") >= _FREQUENT).orderBy(F.desc("n"), "window").limit(_MOST_FREQUENT).select("window"))
+    found = sample.where(F.col("n") >= _FREQUENT).orderBy(F.desc("n"), "window").limit(_MOST_FREQUENT).collect()
+    frequent = F.col("window").isin([r["window"] for r in found])
     every = places(hashed)
-    place, first = F.struct("doc_id", "at"), F.lit(None)
-    if not frequent.isEmpty():
-        marked = every.join(F.broadcast(frequent.withColumn("frequent", F.lit(True))), "window", "left")
-        firsts = materialize(marked.where("frequent").groupBy("window").agg(F.min(place).alias("first")))
-        every, first = every.join(F.broadcast(firsts), "window", "left"), F.col("first")
     in_order = Window.partitionBy("window").orderBy("doc_id", "at")
-    rare = every.where(first.isNull()).select("window", "doc_id", "at").withColumn("turn", F.rank().over(in_order))
-    return rare.where("turn > 1").select("doc_id", "at").unionByName(every.where(first.isNotNull() & (place > first)).select("doc_id", "at"))
+    later = every.where(~frequent).withColumn("turn", F.rank().over(in_order)).where("turn > 1").select("doc_id", "at")
+    if not found:
+        return later
+    firsts = every.where(frequent).groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("first")).collect()
+    name = F.concat_ws(" ", *[F.col(c).cast("string") for c in ("window", "doc_id", "at")])
+    is_first = name.isin([f"{r['window']} {r['first']['doc_id']} {r['first']['at']}" for r in firsts])
+    return later.unionByName(every.where(frequent & ~is_first).select("doc_id", "at"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
