@@ -72,22 +72,19 @@ def _segments(word: bytes) -> set[bytes]:
     return {spaced[i : i + n] for n in _SEGMENTS for i in range(len(spaced) - n + 1)}
 
 
-def _texts_with_segment(texts: list[str]) -> Counter:
+def _texts_with_segment(texts: list[str], among: set[bytes] | None = None) -> Counter:
     found: Counter = Counter()
-    known: dict[bytes, set[bytes]] = {}
     for text in texts:
-        own: set[bytes] = set()
-        for word in set(_words(text)):
-            if word not in known:
-                known[word] = _segments(word)
-            own |= known[word]
-        found.update(own)
+        own = set().union(*map(_segments, set(_words(text))))
+        found.update(own if among is None else own & among)
     return found
 
 
 def _toxic_segments(toxic: list[str], ordinary: list[str]) -> set[bytes]:
     """Segments that occur in significantly more toxic texts than their share of ordinary texts explains."""
-    inside, outside = _texts_with_segment(toxic), _texts_with_segment(ordinary)
+    # Rarer segments cannot deviate enough; leaving them out keeps the second count small.
+    inside = {segment: n for segment, n in _texts_with_segment(toxic).items() if n > _DEVIATIONS}
+    outside = _texts_with_segment(ordinary, set(inside))
     telling = set()
     for segment, n in inside.items():
         expected = len(toxic) * (outside[segment] + 0.5) / len(ordinary)
