@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsnap.contract import DEFAULT_RUN_DATE, DEFAULT_WINDOWS, FUNNEL, SOURCES
 from shopsnap.functions import before, instant_literal, parse_run_date
-from shopsnap.operators import activity, cleaning, compare, profiling, reports, visits
+from shopsnap.operators import activity, cleaning, compare, moments, profiling, reports, visits
 from shopsnap.operators import features as fx
 from shopsnap.operators.checks import leakage_report, raise_on_failure, snapshot_checks
 from shopsnap.operators.rows import side_by_side
@@ -314,6 +314,20 @@ def visits_from_clicks(spark: SparkSession, source_root: str, gap_minutes: float
     return visits.visits_from_clicks(events, cleaning.clean_sessions(src.sessions, needed=snap.SESSION_COLUMNS), gap_minutes)
 
 
+def features_at_session_start(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every visit with its customer's snapshot features as they stood when it began."""
+    prep = _prepared(spark, source_root)
+    return moments.features_at_session_start(prep.spine, prep.attributed, prep.sessions, prep.orders)
+
+
+def campaign_attribution(spark: SparkSession, source_root: str, days: int = 30) -> DataFrame:
+    """Orders and their value per campaign through which the customer last came."""
+    src = sources(spark, source_root)
+    events = cleaning.clean_events(src.events, needed=["event_id", "session_id", "timestamp", "page_url"])
+    orders = cleaning.clean_orders(src.orders, needed=snap.ORDER_COLUMNS)
+    return moments.campaign_attribution(events, cleaning.clean_sessions(src.sessions, needed=snap.SESSION_COLUMNS), orders, days)
+
+
 def late_arrivals_report(
     spark: SparkSession,
     source_root: str,

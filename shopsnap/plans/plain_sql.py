@@ -624,3 +624,75 @@ wide AS (SELECT sp.customer_id, e.*, s.*, o.* FROM spine sp LEFT JOIN evw e ON s
 
 
 FEATURE_SNAPSHOT_CUSTOM_WINDOWS_SQL = _custom_windows_sql()
+
+_MOMENT_COUNTS = ",\n    ".join(
+    f"count(*) FILTER (WHERE event_type = '{stage}' AND e.\"timestamp\" >= q.start_time - INTERVAL {days} DAY) AS {stage}_{days}"
+    for stage in ("page_view", "add_to_cart", "purchase")
+    for days in (7, 30)
+)
+
+FEATURES_AT_SESSION_START_SQL = _with("""
+SELECT q.session_id, q.customer_id, q.start_time,
+  page_view_7 AS page_view_cnt_7d, page_view_30 AS page_view_cnt_30d,
+  add_to_cart_7 AS add_to_cart_cnt_7d, add_to_cart_30 AS add_to_cart_cnt_30d,
+  CASE WHEN page_view_7 > 0 THEN add_to_cart_7 / page_view_7 ELSE 0.0 END AS view_to_cart_conv_7d,
+  CASE WHEN page_view_30 > 0 THEN add_to_cart_30 / page_view_30 ELSE 0.0 END AS view_to_cart_conv_30d,
+  CASE WHEN add_to_cart_7 > 0 THEN purchase_7 / add_to_cart_7 ELSE 0.0 END AS cart_to_purchase_conv_7d,
+  CASE WHEN add_to_cart_30 > 0 THEN purchase_30 / add_to_cart_30 ELSE 0.0 END AS cart_to_purchase_conv_30d,
+  products_7 AS unique_products_7d, products_30 AS unique_products_30d,
+  coalesce(mean_duration, 0.0) AS avg_session_duration_sec_30d,
+  sessions_7 AS sessions_cnt_7d, sessions_30 AS sessions_cnt_30d,
+  coalesce(floor((epoch_us(q.start_time) - epoch_us(last_order)) / 86400000000.0), -1)::BIGINT AS days_since_last_purchase,
+  orders_30 AS orders_cnt_30d, coalesce(value_30, 0.0) AS orders_sum_usd_30d,
+  CASE WHEN orders_30 > 0 THEN value_30 / orders_30 ELSE 0.0 END AS orders_avg_usd_30d
+FROM q JOIN at_events USING (session_id) JOIN at_sessions USING (session_id) JOIN at_orders USING (session_id)
+""", f"""
+q AS (SELECT session_id, customer_id, start_time FROM sess WHERE customer_id IN (SELECT customer_id FROM spine)),
+at_events AS (
+  SELECT q.session_id,
+    {_MOMENT_COUNTS},
+    count(DISTINCT product_id) FILTER (WHERE e."timestamp" >= q.start_time - INTERVAL 7 DAY) AS products_7,
+    count(DISTINCT product_id) AS products_30
+  FROM q LEFT JOIN attr e ON e.customer_id = q.customer_id
+    AND e."timestamp" >= q.start_time - INTERVAL 30 DAY AND e."timestamp" < q.start_time
+  GROUP BY q.session_id
+),
+before_start AS (
+  SELECT q.session_id, q.start_time AS moment, s.session_id AS other, s.start_time,
+    coalesce((epoch_us(max(e."timestamp")) - epoch_us(min(e."timestamp"))) / 1e6, 0.0) AS duration
+  FROM q JOIN sess s ON s.customer_id = q.customer_id
+    AND s.start_time >= q.start_time - INTERVAL 30 DAY AND s.start_time < q.start_time
+  LEFT JOIN ev e ON e.session_id = s.session_id AND e."timestamp" < q.start_time
+  GROUP BY ALL
+),
+at_sessions AS (
+  SELECT q.session_id, count(other) FILTER (WHERE b.start_time >= moment - INTERVAL 7 DAY) AS sessions_7,
+    count(other) AS sessions_30, avg(duration) AS mean_duration
+  FROM q LEFT JOIN before_start b USING (session_id) GROUP BY q.session_id
+),
+at_orders AS (
+  SELECT q.session_id, max(o.order_time) AS last_order,
+    count(*) FILTER (WHERE o.order_time >= q.start_time - INTERVAL 30 DAY) AS orders_30,
+    sum(o.total_usd) FILTER (WHERE o.order_time >= q.start_time - INTERVAL 30 DAY) AS value_30
+  FROM q LEFT JOIN ords o ON o.customer_id = q.customer_id AND o.order_time < q.start_time
+  GROUP BY q.session_id
+)
+""")
+
+CAMPAIGN_ATTRIBUTION_SQL = _with("""
+SELECT coalesce(utm_source, '(none)') AS utm_source, coalesce(utm_campaign, '(none)') AS utm_campaign,
+  count(*) AS orders, count(DISTINCT customer_id) AS customers, sum(total_usd) AS order_value_usd
+FROM credited WHERE place = 1 GROUP BY 1, 2
+""", """
+touches AS (
+  SELECT s.customer_id, e.event_id, e."timestamp", regexp_extract(page_url, '[?&]utm_campaign=([^&#]*)', 1) AS utm_campaign,
+    coalesce(nullif(regexp_extract(page_url, '[?&]utm_source=([^&#]*)', 1), ''), '(none)') AS utm_source
+  FROM ev e JOIN sess s USING (session_id) WHERE s.customer_id IS NOT NULL
+),
+credited AS (
+  SELECT o.*, t.utm_source, t.utm_campaign,
+    row_number() OVER (PARTITION BY o.order_id ORDER BY t."timestamp" DESC NULLS LAST, t.event_id DESC) AS place
+  FROM ords o LEFT JOIN touches t ON t.customer_id = o.customer_id AND t.utm_campaign <> ''
+    AND t."timestamp" < o.order_time AND t."timestamp" >= o.order_time - INTERVAL 30 DAY
+)
+""")

@@ -52,12 +52,14 @@ CASES = {
     "funnel_report": (jobs.funnel_report, sql.FUNNEL_REPORT_SQL, [0]),
     "daily_funnel_counts": (jobs.daily_funnel_counts, sql.DAILY_FUNNEL_COUNTS_SQL, [0, 1]),
     "late_arrivals_report": (jobs.late_arrivals_report, sql.LATE_ARRIVALS_REPORT_SQL, [0, 1]),
+    "features_at_session_start": (jobs.features_at_session_start, sql.FEATURES_AT_SESSION_START_SQL, [0]),
+    "campaign_attribution": (jobs.campaign_attribution, sql.CAMPAIGN_ATTRIBUTION_SQL, [0, 1]),
     "daily_customer_activity": (jobs.daily_customer_activity, sql.DAILY_CUSTOMER_ACTIVITY_SQL, [0, 1]),
 }
 
 
 # Every query on the odd tables; on a clean scale factor, the snapshot-shaped ones.
-ON_SF = {"feature_snapshot", "feature_snapshots_by_date", "features_events", "session_durations", "clean_events"}
+ON_SF = {"feature_snapshot", "feature_snapshots_by_date", "features_events", "session_durations", "clean_events", "features_at_session_start", "campaign_attribution"}
 
 
 @pytest.mark.parametrize(
