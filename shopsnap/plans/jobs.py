@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsnap.contract import DEFAULT_RUN_DATE, DEFAULT_WINDOWS, FUNNEL, SOURCES
 from shopsnap.functions import before, instant_literal, parse_run_date
-from shopsnap.operators import activity, cleaning, compare, moments, profiling, reports, visits
+from shopsnap.operators import activity, audience, cleaning, compare, moments, profiling, reports, visits
 from shopsnap.operators import features as fx
 from shopsnap.operators.checks import leakage_report, raise_on_failure, snapshot_checks
 from shopsnap.operators.rows import side_by_side
@@ -328,6 +328,21 @@ def campaign_attribution(spark: SparkSession, source_root: str, days: int = 30)
     return moments.campaign_attribution(events, cleaning.clean_sessions(src.sessions, needed=snap.SESSION_COLUMNS), orders, days)
 
 
+def rolling_audience(
+    spark: SparkSession, source_root: str, windows: tuple[int, ...] = (1, 7, 30, 90), summary_root: str | None = None
+) -> DataFrame:
+    """Active customers, products and order values over trailing windows.
+
+    Stores one summary per day in a new folder under ``summary_root`` and
+    answers every window from there; :func:`audience.rolling_audience` answers
+    other windows from the same folder.
+    """
+    prep = _prepared(spark, source_root)
+    path = f"{summary_root or _output_root(spark, 'audience', source_root)}/{_run_id()}"
+    audience.daily_summaries(prep.attributed, prep.orders).write.parquet(path)
+    return audience.rolling_audience(spark.read.parquet(path), windows)
+
+
 def late_arrivals_report(
     spark: SparkSession,
     source_root: str,
