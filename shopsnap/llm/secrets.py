@@ -3,7 +3,7 @@
 Known credential shapes are found by pattern.  Other secrets are found by the
 Shannon entropy of a window that slides over every long unbroken string; the
 window and the threshold depend on the characters the string is made of.
-Strings that are random-looking but harmless are on an allow-list.
+An allow-list excuses what looks random but is harmless.
 """
 
 from __future__ import annotations
@@ -31,13 +31,15 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Letters alone need nearly all-different characters, since long words and compounds are letters too.
 ENTROPY_RULES = {"hex": (20, 3.2), "alphanumeric": (20, 3.7), "letters": (24, 4.3), "symbols": (24, 3.95)}
 
-#: Harmless strings that look random: UUIDs, alphabets and counting rows, marked examples, paths of plain words.
+#: Harmless whole strings that look random: UUIDs and paths of plain words.
 _ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|.*(0123456789|abcdefghij|ABCDEFGHIJ|(?i:example|placeholder|xxxxxx)).*"
-    r"|[A-Za-z]{1,15}([/_=+-]+[A-Za-z]{1,15})*[/_=+-]*",
-    re.DOTALL,
+    r"|[A-Za-z]{1,15}([/_=+-]+[A-Za-z]{1,15})*[/_=+-]*"
 )
+#: Words that mark a window as an example.
+_EXAMPLE = re.compile(r"(?i:example|placeholder|xxxxxx)")
+#: Characters in counting or alphabetical order that make a window harmless.
+_ROW_CHARS = 10
 
 _TERM = [0.0] + [n * log2(n) for n in range(1, 65)]
 
@@ -51,8 +53,8 @@ def character_class(string: str) -> str:
     return "symbols"
 
 
-def peak_entropy(string: str, width: int) -> float:
-    """Largest Shannon entropy, in bits per character, of any window of ``width`` characters.
+def window_entropies(string: str, width: int) -> Iterator[float]:
+    """Shannon entropy, in bits per character, of every window of ``width`` characters.
 
     Counts are updated as the window moves, so the time is linear in the
     length.  A shorter string is one window.
@@ -60,7 +62,6 @@ def peak_entropy(string: str, width: int) -> float:
     counts: dict[str, int] = {}
     total = 0.0  # sum of n * log2(n) over the window's characters
     width = min(width, len(string))
-    least = float("inf")
     for i, char in enumerate(string):
         n = counts.get(char, 0)
         total += _TERM[n + 1] - _TERM[n]
@@ -70,9 +71,31 @@ def peak_entropy(string: str, width: int) -> float:
             n = counts[old]
             total += _TERM[n - 1] - _TERM[n]
             counts[old] = n - 1
-        if i >= width - 1 and total < least:
-            least = total
-    return log2(width) - least / width if width else 0.0
+        if i >= width - 1:
+            yield log2(width) - total / width
+
+
+def _harmless(window: str) -> bool:
+    """Whether a window holds an example's mark or a row like ``0123456789``."""
+    if _EXAMPLE.search(window):
+        return True
+    row = 1
+    for before, char in zip(window, window[1:]):
+        row = row + 1 if ord(char) == ord(before) + 1 else 1
+        if row == _ROW_CHARS:
+            return True
+    return False
+
+
+def looks_secret(string: str) -> bool:
+    """Whether a window of the string reaches its class's entropy and nothing on the allow-list explains it.
+
+    Marks and rows of characters excuse only the windows that hold them, so a
+    secret next to one is still found.
+    """
+    width, threshold = ENTROPY_RULES[character_class(string)]
+    high = (i for i, entropy in enumerate(window_entropies(string, width)) if entropy >= threshold)
+    return any(not _harmless(string[i : i + width]) for i in high) and not _ALLOWED.fullmatch(string)
 
 
 def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
@@ -100,9 +123,7 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
             at += 1
         if at < len(taken) and taken[at][0] < end:
             continue
-        string = m.group()
-        width, threshold = ENTROPY_RULES[character_class(string)]
-        if peak_entropy(string, width) >= threshold and not _ALLOWED.fullmatch(string):
+        if looks_secret(m.group()):
             more.append((start, 3, end))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(base + more)]
 

@@ -27,6 +27,10 @@ from shopsnap.session import materialize
 BITS = 64
 #: Fingerprints drawn to estimate costs; the links found do not depend on them.
 SAMPLE_ROWS = 4096
+#: Fingerprints under one key from which on only connecting links are reported.
+DENSE_KEY = 64
+#: Fingerprints of either side that a task compares at once under such a key.
+CHUNK_ROWS = 1 << 16
 #: Shingles whose bits are counted at once.
 _CHUNK = 1 << 15
 #: Cost of one candidate pair relative to one search row.
@@ -154,11 +158,15 @@ def _costs(bits: np.ndarray, width: int, n_rows: int, distance: int) -> list[flo
 
 
 def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """All pairs ``a``, ``b`` of fingerprints within ``distance`` bits.
+    """Links ``a``, ``b`` between fingerprints within ``distance`` bits.
 
     ``prints`` has one distinct ``fp`` per row.  Every fingerprint looks up,
     in each bit group, all keys within the group's radius; candidates are
-    verified inside the join.  A pair can be reported by several groups.
+    verified.  A pair can be reported by several groups.
+
+    Under a key that more than :data:`DENSE_KEY` fingerprints share, only as
+    many links are reported as it takes to connect what all near pairs there
+    connect.  So the links grow with the fingerprints, not with their pairs.
     """
     prints = materialize(prints.select("fp"))
     n_rows = prints.count()
@@ -174,8 +182,63 @@ def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
         )
         probes = rows if probes is None else probes.unionByName(rows)
     stored = prints.select(F.col("fp").alias("b"), keys_of("fp", groups).alias("k")).select("b", "k.part", "k.key")
+    dense = materialize(stored.groupBy("part", "key").agg(F.count("*").alias("stored")).where(F.col("stored") > DENSE_KEY))
+    crowded = not dense.isEmpty()
+    usual = stored.join(dense, ["part", "key"], "left_anti") if crowded else stored
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return probes.join(stored, ["part", "key"]).where((F.col("a") < F.col("b")) & (apart <= distance)).select("a", "b")
+    pairs = probes.join(usual, ["part", "key"]).where((F.col("a") < F.col("b")) & (apart <= distance)).select("a", "b")
+    return pairs.unionByName(_dense_links(probes, stored, dense, distance)) if crowded else pairs
+
+
+def _dense_links(probes: DataFrame, stored: DataFrame, dense: DataFrame, distance: int) -> DataFrame:
+    """Connecting links under the keys of ``dense``, searched in chunks of bounded size."""
+    key = ["part", "key"]
+    looking = probes.join(dense, key)
+    sizes = looking.groupBy(*key).agg(F.count("*").alias("looking"), F.first("stored").alias("stored"))
+    chunks = materialize(sizes.select(*key, *[F.ceil(F.col(c) / CHUNK_ROWS).cast("int").alias(f"{c}_chunks") for c in ("looking", "stored")]))
+
+    def dealt(rows: DataFrame, fp: str, own: str, other: str) -> DataFrame:
+        """Each fingerprint in its own chunk, once for every chunk of the other side."""
+        chunk = F.pmod(F.xxhash64(fp), F.col(f"{own}_chunks")).cast("int").alias(own)
+        met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_chunks") - 1)).alias(other)
+        return rows.join(chunks, key).select(*key, chunk, met, F.col(fp).alias("fp"), F.lit(own == "looking").alias("looks"))
+
+    sides = dealt(probes, "a", "looking", "stored").unionByName(dealt(stored, "b", "stored", "looking"))
+
+    def connect(table: pa.Table) -> pa.Table:
+        fp = table.column("fp").to_numpy().view(np.uint64)
+        looks = table.column("looks").to_numpy()
+        a, b = connecting_links(np.sort(fp[looks]), np.sort(fp[~looks]), distance)
+        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
+
+    return sides.groupBy(*key, "looking", "stored").applyInArrow(connect, "a long, b long")
+
+
+def connecting_links(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Near pairs of ``left`` and ``right`` that connect whatever all their near pairs connect.
+
+    From each fingerprint reached, only those not yet reached are searched, so
+    there are fewer links than fingerprints, and a dense cluster ends early.
+    """
+    unreached = [left, right]
+    ends: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    while len(unreached[0]) and len(unreached[1]):
+        waiting = [(unreached[0][0], 0)]
+        unreached[0] = unreached[0][1:]
+        while waiting:
+            fp, side = waiting.pop()
+            others = unreached[1 - side]
+            near = np.bitwise_count(others ^ fp) <= distance
+            if near.any():
+                found = others[near]
+                unreached[1 - side] = others[~near]
+                ends[0].append(np.full(len(found), fp))
+                ends[1].append(found)
+                waiting.extend((f, 1 - side) for f in found)
+            if not len(unreached[0]) and not len(unreached[1]):
+                break
+    none = [np.empty(0, np.uint64)]
+    return np.concatenate(ends[0] or none), np.concatenate(ends[1] or none)
 
 
 def keys_of(column: str, groups: list[BitGroup]):
