@@ -166,7 +166,8 @@ def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
 
     Under a key that more than :data:`DENSE_KEY` fingerprints share, only as
     many links are reported as it takes to connect what all near pairs there
-    connect.  So the links grow with the fingerprints, not with their pairs.
+    connect.  Elsewhere a lookup finds :data:`DENSE_KEY` links at most.  So
+    links grow with the fingerprints, not with their pairs.
     """
     prints = materialize(prints.select("fp"))
     n_rows = prints.count()
