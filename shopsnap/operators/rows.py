@@ -1,10 +1,13 @@
-"""Putting one-row aggregates side by side without a join."""
+"""Putting one-row aggregates side by side, and dealing rows out to tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task holds where customers' rows of many dates are sorted or grouped.
+ROWS_PER_TASK = 500_000
+
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """One row holding the columns of several one-row aggregates.
@@ -20,3 +23,12 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         stacked = stacked.unionByName(f, allowMissingColumns=True)
     return stacked.agg(*[F.max(F.col(f"`{c}`")).alias(c) for c in names])
+
+
+def deal_by_customer(df: DataFrame, rows: int) -> DataFrame:
+    """Deal ``df`` out by customer for a step that makes about ``rows`` rows of it.
+
+    Rows of neighbouring dates are nearly alike and shuffle as very few bytes, so
+    partitions sized by their bytes would hold far too many of them.
+    """
+    return df.repartition(max(1, -(-rows // ROWS_PER_TASK)), "customer_id")

@@ -47,7 +47,8 @@ def _sorted_dates(run_dates: Sequence[str]) -> list[str]:
 def checked_snapshots(prep: snap.Prepared, run_dates: Sequence[str]) -> DataFrame:
     """The snapshots of all ``run_dates`` from one pass over the events, guarded and validated."""
     dates = _sorted_dates(run_dates)
-    features = materialize(timeline.features_by_date(prep.spine, prep.attributed, prep.sessions, prep.orders, dates))
+    changed = materialize(timeline.sums_by_change(prep.spine, prep.attributed, prep.sessions, prep.orders, dates))
+    features = timeline.sums_by_date(changed)
     late = {dates[r[timeline.DATE_INDEX]]: r["violations"] for r in timeline.late_facts(features, dates).collect()}
     if late:
         raise SnapshotCheckError(f"leakage guard failed for {late}")

@@ -148,3 +148,12 @@ def test_other_columns_are_reported(spark, scratch, fmt):
     assert a.columns == SNAPSHOT_COLUMNS
     rows = {r["check"]: (r["value"], r["passed"]) for r in compare.reconcile_snapshots(a, b, "2025-09-20", RUN_DATE).collect()}
     assert rows["columns"] == (1, False) and rows["row_count"] == (0, True) and rows["changed:orders_cnt_30d"][0] == 5
+
+
+def test_quiet_customers_take_one_row_however_many_dates(spark):
+    dates = [(date(2025, 1, 1) + timedelta(days=i)).isoformat() for i in range(200)]
+    prep = snap.prepare(golden_sources(spark))
+    nobody = [getattr(prep, n).where("false") for n in ("attributed", "sessions", "orders")]
+    changed = history.timeline.sums_by_change(prep.spine, *nobody, dates)
+    assert changed.count() == prep.spine.count()
+    assert history.timeline.sums_by_date(changed).count() == 200 * prep.spine.count()
