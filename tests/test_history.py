@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_dir, spark_rows
 
 from shopsnap.contract import FEATURE_COLUMNS, SNAPSHOT_COLUMNS
-from shopsnap.operators import compare
+from shopsnap.operators import compare, rows
 from shopsnap.plans import history, jobs, publish
 from shopsnap.plans import snapshot as snap
 from shopsnap.sources import snapshots as pub
@@ -157,3 +157,13 @@ def test_quiet_customers_take_one_row_however_many_dates(spark):
     changed = history.timeline.sums_by_change(prep.spine, *nobody, dates)
     assert changed.count() == prep.spine.count()
     assert history.timeline.sums_by_date(changed).count() == 200 * prep.spine.count()
+
+
+def test_training_set_tasks_hold_few_rows(spark, monkeypatch):
+    """Whatever their size in bytes, customers' rows are dealt out by their number."""
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
+    prep = snap.prepare(golden_sources(spark))
+    dates = publish.date_range("2025-09-01", "2025-09-20")
+    changed = history.timeline.sums_by_change(prep.spine, prep.attributed, prep.sessions, prep.orders, dates)
+    assert changed.rdd.getNumPartitions() == prep.spine.count() * 2
+    assert history.purchase_training_set(prep, dates).count() == prep.spine.count() * 20
