@@ -20,6 +20,7 @@ from shopsnap.contract import FEATURE_COLUMNS, SNAPSHOT_SCHEMA
 from shopsnap.functions import parse_run_date
 from shopsnap.operators import compare, timeline
 from shopsnap.operators.checks import SnapshotCheckError, raise_on_failed_dates
+from shopsnap.operators.rows import deal_by_customer
 from shopsnap.plans import publish
 from shopsnap.plans import snapshot as snap
 from shopsnap.session import materialize
@@ -166,11 +167,12 @@ def extend_change_history(raw: Sources, path: str, run_dates: Sequence[str]) ->
         return read_change_history(spark, path)
     dates = [*stored[-1:], *new]
     place = F.array_position(F.array(*map(F.lit, dates)), F.col("run_date")) - 1
-    rows = checked_snapshots(snap.prepare(raw), new).select("customer_id", F.lit(None).cast("string").alias("valid_from"), place.alias("_at"), *FEATURE_COLUMNS)
+    prep = snap.prepare(raw)
+    rows = checked_snapshots(prep, new).select("customer_id", F.lit(None).cast("string").alias("valid_from"), place.alias("_at"), *FEATURE_COLUMNS)
     if frames:
         still_open = frames[-1].where("part = 'open'").select("customer_id", "valid_from", F.lit(0).cast("long").alias("_at"), *FEATURE_COLUMNS)
         rows = rows.unionByName(still_open)
-    runs = _runs(rows, dates).withColumn("part", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
+    runs = _runs(deal_by_customer(rows, prep.spine.count() * len(dates)), dates).withColumn("part", F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
     added = spark.createDataFrame([(d, "date") for d in new], "valid_from string, part string")
     folder = f"{path.rstrip('/')}/step={len(steps):06d}-{uuid4().hex}"
     runs.unionByName(added, allowMissingColumns=True).write.partitionBy("part").parquet(folder)

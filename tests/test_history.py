@@ -167,3 +167,9 @@ def test_training_set_tasks_hold_few_rows(spark, monkeypatch):
     changed = history.timeline.sums_by_change(prep.spine, prep.attributed, prep.sessions, prep.orders, dates)
     assert changed.rdd.getNumPartitions() == prep.spine.count() * 2
     assert history.purchase_training_set(prep, dates).count() == prep.spine.count() * 20
+
+
+def test_change_history_tasks_hold_few_rows(spark, monkeypatch, scratch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
+    history.extend_change_history(golden_sources(spark), scratch + "/changes", publish.date_range("2025-09-01", "2025-09-20"))
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{scratch}/changes") for name in names) > 2
