@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopsnap.contract import DEFAULT_WINDOWS, FUNNEL, SNAPSHOT_COLUMNS
 from shopsnap.functions import exact_sum, parse_run_date, safe_ratio, utc_day
 from shopsnap.operators.features import conversion_columns
+from shopsnap.operators.rows import deal_by_customer
 
 ACTIVITY_COLUMNS = [
     "customer_id", "activity_date", "page_views", "add_to_carts", "checkouts", "purchases",
@@ -86,6 +87,7 @@ def snapshots_from_daily(spine: DataFrame, daily: DataFrame, run_dates: Sequence
     days = daily.where(F.col("activity_date").between(F.lit(first), F.lit(last)))
     asked = spine.select("customer_id", F.explode(F.lit([d.isoformat() for d in dates])).alias("run_date"))
     rows = asked.withColumn("activity_date", F.to_date("run_date")).unionByName(days, allowMissingColumns=True)
+    rows = deal_by_customer(rows, spine.count() * len(dates))
     in_order = Window.partitionBy("customer_id").orderBy("_day")
 
     def total(column: str, days_back: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_dir, spark_rows
 
 from shopsnap.contract import FEATURE_COLUMNS, SNAPSHOT_COLUMNS
-from shopsnap.operators import compare, rows
+from shopsnap.operators import activity, compare, rows
 from shopsnap.plans import history, jobs, publish
 from shopsnap.plans import snapshot as snap
 from shopsnap.sources import snapshots as pub
@@ -173,3 +173,11 @@ def test_change_history_tasks_hold_few_rows(spark, monkeypatch, scratch):
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
     history.extend_change_history(golden_sources(spark), scratch + "/changes", publish.date_range("2025-09-01", "2025-09-20"))
     assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{scratch}/changes") for name in names) > 2
+
+
+def test_daily_snapshot_tasks_hold_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
+    prep = snap.prepare(golden_sources(spark))
+    daily = activity.daily_totals(prep.attributed, prep.sessions, prep.orders)
+    found = activity.snapshots_from_daily(prep.spine, daily, publish.date_range("2025-09-01", "2025-09-20"))
+    assert found.rdd.getNumPartitions() == prep.spine.count() * 2
