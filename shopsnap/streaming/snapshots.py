@@ -1,9 +1,10 @@
-"""Keep one run date's feature snapshot current while the four sources stream in.
+"""Keep tables per customer current while the four sources stream in.
 
-The sources are ingested as in :mod:`shopsnap.streaming.pipelines`.  After each
-run of the ingests, the snapshot is computed again only for customers whom new
-or corrected rows touch, with the leakage guard and the snapshot checks of the
-batch job.  A row touches the customer it belongs to now and those it belonged
+These are one run date's feature snapshot and the daily activity roll-up.  The
+sources are ingested as in :mod:`shopsnap.streaming.pipelines`.  After each
+run of the ingests, a table is computed again only for customers whom new
+or corrected rows touch; the snapshot with the leakage guard and the snapshot
+checks of the batch job.  A row touches the customer it belongs to now and those it belonged
 to before; an event touches the owners of its sessions, so it counts whenever
 its session arrives.
 
@@ -13,35 +14,41 @@ It counts once it is finished, so a stop anywhere repeats at most one update.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsnap.contract import DEFAULT_RUN_DATE, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, SOURCES
 from shopsnap.functions import to_amount
-from shopsnap.operators import cleaning
+from shopsnap.operators import activity, cleaning
 from shopsnap.plans import snapshot as snap
 from shopsnap.session import materialize
 from shopsnap.sources.snapshots import finished_folders, path_exists
 from shopsnap.streaming import pipelines as sp
 
-_UPDATE_SCHEMA = T.StructType(
+_ACTIVITY_SCHEMA = T.StructType(
     [
-        *SNAPSHOT_SCHEMA,
-        T.StructField("source", T.StringType()),
-        T.StructField("upto_batch", T.LongType()),
-        T.StructField("part", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("activity_date", T.DateType()),
+        *[T.StructField(c, T.LongType()) for c in activity.ACTIVITY_COLUMNS[2:-1]],
+        T.StructField("order_value_usd", T.DoubleType()),
     ]
 )
+_MARKS = "source string, upto_batch long, part string"
 
 
-def _updates(spark: SparkSession, run: sp.Run, run_date: str) -> list[DataFrame]:
-    """The finished updates, oldest first."""
-    folders = finished_folders(spark, f"{run.sink('snapshot')}/run_date={run_date}/update=*")
-    return [spark.read.schema(_UPDATE_SCHEMA).parquet(f) for f in folders]
+def _updates(spark: SparkSession, path: str, schema: T.StructType) -> list[DataFrame]:
+    """The finished updates of a table, oldest first."""
+    full = T.StructType([*schema, T.StructField("source", T.StringType()), T.StructField("upto_batch", T.LongType()), T.StructField("part", T.StringType())])
+    return [spark.read.schema(full).parquet(f) for f in finished_folders(spark, f"{path}/update=*")]
+
+
+def _snapshot_path(run: sp.Run, run_date: str) -> str:
+    return f"{run.sink('snapshot')}/run_date={run_date}"
 
 
 def _log(spark: SparkSession, run: sp.Run, raw_schema: T.StructType, name: str) -> DataFrame:
@@ -66,46 +73,67 @@ def touched_customers(logs: dict[str, DataFrame], applied: dict[str, int]) -> Da
     return reduce(DataFrame.unionByName, [p.select("customer_id") for p in parts]).where("customer_id is not null").distinct()
 
 
-def update_snapshot(spark: SparkSession, run: sp.Run, raw_schemas: dict[str, T.StructType], run_date: str) -> None:
-    """Bring the snapshot up to date with everything the ingests have kept."""
+def _update(
+    spark: SparkSession,
+    run: sp.Run,
+    raw_schemas: dict[str, T.StructType],
+    path: str,
+    schema: T.StructType,
+    compute: Callable[[snap.Prepared, DataFrame | None], DataFrame],
+) -> None:
+    """Bring the table at ``path`` up to date with everything the ingests have kept.
+
+    ``compute`` gets the cleaned inputs of the touched customers and their ids,
+    or all inputs and ``None`` when the table is new.
+    """
     logs = {name: _log(spark, run, raw_schemas[name], name) for name in SOURCES}
     newest = {name: log.agg(F.max("batch_id")).first()[0] for name, log in logs.items()}
     newest = {name: batch for name, batch in newest.items() if batch is not None}
-    updates = _updates(spark, run, run_date)
+    updates = _updates(spark, path, schema)
     applied: dict[str, int] = {}
     for update in updates:
         for r in update.where("part = 'applied'").select("source", "upto_batch").collect():
             applied[r["source"]] = max(r["upto_batch"], applied.get(r["source"], -1))
     if newest == applied:
         return
-    touched = materialize(touched_customers(logs, applied))
+    touched = materialize(touched_customers(logs, applied)) if applied else None
 
     def current(name: str) -> DataFrame:
-        return sp.current_table(spark, run, raw_schemas[name], SOURCES[name])
+        table = sp.current_table(spark, run, raw_schemas[name], SOURCES[name])
+        return table if touched is None or name == "events" else table.join(touched, "customer_id", "left_semi")
 
-    sessions = materialize(current("sessions").join(touched, "customer_id", "left_semi").select(*snap.SESSION_COLUMNS))
-    orders = current("orders").join(touched, "customer_id", "left_semi").select(*snap.ORDER_COLUMNS)
+    sessions = materialize(current("sessions").select(*snap.SESSION_COLUMNS))
     events = current("events").select(*snap.EVENT_COLUMNS)
     prep = snap.Prepared(
-        spine=materialize(current("customers").select("customer_id").join(touched, "customer_id", "left_semi")),
+        spine=materialize(current("customers").select("customer_id")),
         sessions=sessions,
         events=events,
         attributed=cleaning.attribute_events(events, sessions, carry=["start_time"]),
-        orders=orders.withColumn("total_usd", to_amount("total_usd")),
+        orders=current("orders").select(*snap.ORDER_COLUMNS).withColumn("total_usd", to_amount("total_usd")),
     )
-    rows = snap.checked_snapshot(prep, run_date).withColumn("part", F.lit("rows"))
-    marks = spark.createDataFrame([(name, batch, "applied") for name, batch in newest.items()], "source string, upto_batch long, part string")
-    folder = f"{run.sink('snapshot')}/run_date={run_date}/update={len(updates):08d}-{uuid4().hex}"
+    rows = compute(prep, touched).withColumn("part", F.lit("rows"))
+    marks = spark.createDataFrame([(name, batch, "applied") for name, batch in newest.items()], _MARKS)
+    folder = f"{path}/update={len(updates):08d}-{uuid4().hex}"
     rows.unionByName(marks, allowMissingColumns=True).write.partitionBy("part").parquet(folder)
 
 
+def _numbered(updates: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [u.where("part = 'rows'").withColumn("_turn", F.lit(i)) for i, u in enumerate(updates)])
+
+
+def update_snapshot(spark: SparkSession, run: sp.Run, raw_schemas: dict[str, T.StructType], run_date: str) -> None:
+    """Bring the snapshot up to date with everything the ingests have kept."""
+    _update(spark, run, raw_schemas, _snapshot_path(run, run_date), SNAPSHOT_SCHEMA, lambda prep, _: snap.checked_snapshot(prep, run_date))
+
+
 def current_snapshot(spark: SparkSession, run: sp.Run, run_date: str) -> DataFrame:
     """Every customer's row from the latest update that computed it."""
-    updates = _updates(spark, run, run_date)
+    updates = _updates(spark, _snapshot_path(run, run_date), SNAPSHOT_SCHEMA)
     if not updates:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    rows = reduce(DataFrame.unionByName, [u.where("part = 'rows'").withColumn("_turn", F.lit(i)) for i, u in enumerate(updates)])
-    latest = rows.groupBy("customer_id").agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), "_turn").alias("row"))
+    if len(updates) == 1:
+        return _numbered(updates).select(*SNAPSHOT_COLUMNS)
+    latest = _numbered(updates).groupBy("customer_id").agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), "_turn").alias("row"))
     return latest.select("row.*")
 
 
@@ -117,3 +145,24 @@ def feature_snapshot_pipeline(
         sp.ingest(spark, landings[name], raw_schemas[name], spec, run)
     update_snapshot(spark, run, raw_schemas, run_date)
     return current_snapshot(spark, run, run_date)
+
+
+def activity_pipeline(spark: SparkSession, landings: dict[str, str], raw_schemas: dict[str, T.StructType], run: sp.Run) -> DataFrame:
+    """Ingest what has landed and return the daily activity per customer that includes it."""
+    for name, spec in SOURCES.items():
+        sp.ingest(spark, landings[name], raw_schemas[name], spec, run)
+
+    def compute(prep: snap.Prepared, touched: DataFrame | None) -> DataFrame:
+        days = activity.daily_customer_activity(prep.spine, prep.attributed, prep.sessions, prep.orders)
+        # A row without a date replaces the earlier days of a customer who has none left.
+        return days if touched is None else days.unionByName(touched.select("customer_id"), allowMissingColumns=True)
+
+    path = run.sink("activity")
+    _update(spark, run, raw_schemas, path, _ACTIVITY_SCHEMA, compute)
+    updates = _updates(spark, path, _ACTIVITY_SCHEMA)
+    if not updates:
+        return spark.createDataFrame([], _ACTIVITY_SCHEMA)
+    newest = F.max("_turn").over(Window.partitionBy("customer_id"))
+    rows = _numbered(updates)
+    rows = rows.withColumn("_newest", newest).where("_turn = _newest") if len(updates) > 1 else rows
+    return rows.where("activity_date is not null").select(*activity.ACTIVITY_COLUMNS)

@@ -172,7 +172,7 @@ def test_training_set_tasks_hold_few_rows(spark, monkeypatch):
 def test_change_history_tasks_hold_few_rows(spark, monkeypatch, scratch):
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 10)
     history.extend_change_history(golden_sources(spark), scratch + "/changes", publish.date_range("2025-09-01", "2025-09-20"))
-    assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{scratch}/changes") for name in names) > 2
+    assert sum(name.endswith(".parquet") for folder, _, names in os.walk(f"{scratch}/changes/") for name in names if "part=open" in folder) > 1
 
 
 def test_daily_snapshot_tasks_hold_few_rows(spark, monkeypatch):

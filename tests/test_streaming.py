@@ -13,10 +13,12 @@ from support import assert_same_rows, spark_rows
 from golden import golden_sources
 from pyspark.sql import functions as F
 
+from shopsnap.contract import SNAPSHOT_SCHEMA
 from shopsnap.operators import activity, cleaning, profiling
 from shopsnap.operators import features as fx
 from shopsnap.plans import snapshot as snap
 from shopsnap.streaming import pipelines as sp
+from shopsnap.streaming import snapshots
 
 CUTS = ("2025-11-01 00:06:00", "2025-11-01 00:14:00")
 
@@ -72,7 +74,7 @@ def test_activity_stream_equals_batch_rollup(spark):
     names = ["customers", "sessions", "events", "orders"]
 
     def step(s, run, ld):
-        return sp.activity_pipeline(spark, ld, {n: getattr(s, n).schema for n in names}, run)
+        return snapshots.activity_pipeline(spark, ld, {n: getattr(s, n).schema for n in names}, run)
 
     src, (_, final) = _run(spark, names, step)
     prep = snap.prepare(src)
@@ -119,8 +121,6 @@ def test_tied_load_times_in_two_files_end_as_batch_cleaning_has_them(spark, scra
 def test_snapshot_stream_equals_batch_snapshot(spark):
     from golden import RUN_DATE
 
-    from shopsnap.streaming import snapshots
-
     names = ["customers", "sessions", "events", "orders"]
     updates = []
 
@@ -129,7 +129,7 @@ def test_snapshot_stream_equals_batch_snapshot(spark):
         snapshots.feature_snapshot_pipeline(spark, ld, schemas, run, RUN_DATE)
         # Nothing new has landed: the second call must not compute anything.
         result = snapshots.feature_snapshot_pipeline(spark, ld, schemas, run, RUN_DATE)
-        updates.append(len(snapshots._updates(spark, run, RUN_DATE)))
+        updates.append(len(snapshots._updates(spark, snapshots._snapshot_path(run, RUN_DATE), SNAPSHOT_SCHEMA)))
         return result
 
     src, (_, final) = _run(spark, names, step)
@@ -139,8 +139,6 @@ def test_snapshot_stream_equals_batch_snapshot(spark):
 
 def test_only_touched_customers_are_computed_again(spark):
     """Made-up logs: a session changes its owner, and a late event belongs to a session with two owners."""
-    from shopsnap.streaming import snapshots
-
     logs = {
         "customers": spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "customer_id long, batch_id long"),
         "sessions": spark.createDataFrame([(10, 1, 0), (10, 2, 1), (11, 3, 0), (12, None, 0)], "session_id long, customer_id long, batch_id long"),
