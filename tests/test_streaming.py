@@ -8,6 +8,7 @@ the pipelines run after the first window (a stop) and again after the rest
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from support import assert_same_rows, spark_rows
 from golden import golden_sources
@@ -154,3 +155,25 @@ def test_only_touched_customers_are_computed_again(spark):
     assert touched(**everything | {"sessions": 0}) == {1, 2}
     assert touched(**everything | {"customers": 0, "events": -1}) == {3, 4}
     assert touched() == {1, 2, 3, 4}
+
+
+def test_activity_is_right_when_later_arrivals_land_first(spark, scratch):
+    """Made-up order of landing: the copy of an event that counts, on another day, lands after the other one."""
+    from golden import EVENT_SCHEMA, loaded, ts
+
+    from shopsnap.sources.tables import Sources
+
+    src = golden_sources(spark)
+    session = cleaning.clean_sessions(src.sessions).join(cleaning.customer_spine(src.customers), "customer_id").first()["session_id"]
+    copies = [(1, session, ts(f"2025-09-{day} 05:00:00"), "page_view", 100, None, None, "/p", loaded(minute)) for day, minute in ((24, 9), (23, 1))]
+    src = Sources(src.customers, src.sessions, spark.createDataFrame(copies, EVENT_SCHEMA), src.orders)
+    names, run = ["customers", "sessions", "events", "orders"], sp.Run(f"{scratch}/run")
+    landings = {n: f"{scratch}/landing/{n}" for n in names}
+    for n in ("customers", "sessions", "orders"):
+        getattr(src, n).coalesce(1).write.parquet(landings[n])
+    for row in copies:
+        spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landings["events"])
+        found = snapshots.activity_pipeline(spark, landings, {n: getattr(src, n).schema for n in names}, run)
+    prep = snap.prepare(src)
+    expected = activity.daily_customer_activity(prep.spine_ids, prep.attributed, prep.sessions, prep.orders)
+    assert_same_rows(spark_rows(found), spark_rows(expected), [0, 1])
