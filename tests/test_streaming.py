@@ -177,3 +177,14 @@ def test_activity_is_right_when_later_arrivals_land_first(spark, scratch):
     prep = snap.prepare(src)
     expected = activity.daily_customer_activity(prep.spine_ids, prep.attributed, prep.sessions, prep.orders)
     assert_same_rows(spark_rows(found), spark_rows(expected), [0, 1])
+
+
+def _state_files(run, name):
+    return {path.suffix for path in Path(run.checkpoint(name), "state").rglob("*") if path.is_file() and not path.name.startswith(".")}
+
+
+def test_funnel_state_is_on_disk(spark, scratch):
+    src, run = golden_sources(spark), sp.Run(f"{scratch}/run")
+    src.events.coalesce(1).write.parquet(f"{scratch}/landing")
+    sp.funnel_pipeline(spark, f"{scratch}/landing", src.events.schema, run)
+    assert _state_files(run, "funnel_log") and ".delta" not in _state_files(run, "funnel_log")
