@@ -188,3 +188,10 @@ def test_funnel_state_is_on_disk(spark, scratch):
     src.events.coalesce(1).write.parquet(f"{scratch}/landing")
     sp.funnel_pipeline(spark, f"{scratch}/landing", src.events.schema, run)
     assert _state_files(run, "funnel_log") and ".delta" not in _state_files(run, "funnel_log")
+
+
+def test_session_state_is_on_disk(spark, scratch):
+    src, run = golden_sources(spark), sp.Run(f"{scratch}/run")
+    src.events.coalesce(1).write.parquet(f"{scratch}/landing")
+    sp.session_durations_pipeline(spark, f"{scratch}/landing", src.events.schema, cleaning.clean_sessions(src.sessions), run)
+    assert _state_files(run, "spans_log") and ".delta" not in _state_files(run, "spans_log")
