@@ -6,7 +6,8 @@ run of the ingests, a table is computed again only for customers whom new
 or corrected rows touch; the snapshot with the leakage guard and the snapshot
 checks of the batch job.  A row touches the customer it belongs to now and those it belonged
 to before; an event touches the owners of its sessions, so it counts whenever
-its session arrives.
+its session arrives.  When most rows are new, nearly everybody is touched, and the
+whole table is computed again without looking for them.
 
 An update is one folder with the new rows and the micro-batches they include.
 It counts once it is finished, so a stop anywhere repeats at most one update.
@@ -39,12 +40,17 @@ _ACTIVITY_SCHEMA = T.StructType(
     ]
 )
 _MARKS = "source string, upto_batch long, part string"
+#: In the name of an update that computed every customer.
+_WHOLE = "-whole-"
 
 
-def _updates(spark: SparkSession, path: str, schema: T.StructType) -> list[DataFrame]:
-    """The finished updates of a table, oldest first."""
+def _updates(spark: SparkSession, path: str, schema: T.StructType, in_force: bool = False) -> list[DataFrame]:
+    """The finished updates of a table, oldest first; ``in_force`` leaves out those before the last whole one."""
+    folders = finished_folders(spark, f"{path}/update=*")
+    if in_force:
+        folders = folders[max((i for i, f in enumerate(folders) if _WHOLE in f.rsplit("/", 1)[-1]), default=0) :]
     full = T.StructType([*schema, T.StructField("source", T.StringType()), T.StructField("upto_batch", T.LongType()), T.StructField("part", T.StringType())])
-    return [spark.read.schema(full).parquet(f) for f in finished_folders(spark, f"{path}/update=*")]
+    return [spark.read.schema(full).parquet(f) for f in folders]
 
 
 def _snapshot_path(run: sp.Run, run_date: str) -> str:
@@ -84,36 +90,38 @@ def _update(
     """Bring the table at ``path`` up to date with everything the ingests have kept.
 
     ``compute`` gets the cleaned inputs of the touched customers and their ids,
-    or all inputs and ``None`` when the table is new.
+    or all inputs and ``None`` when the table is new or most rows are.
     """
     logs = {name: _log(spark, run, raw_schemas[name], name) for name in SOURCES}
-    newest = {name: log.agg(F.max("batch_id")).first()[0] for name, log in logs.items()}
-    newest = {name: batch for name, batch in newest.items() if batch is not None}
     updates = _updates(spark, path, schema)
     applied: dict[str, int] = {}
     for update in updates:
         for r in update.where("part = 'applied'").select("source", "upto_batch").collect():
             applied[r["source"]] = max(r["upto_batch"], applied.get(r["source"], -1))
+    is_new = {name: F.col("batch_id") > applied.get(name, -1) for name in logs}
+    sizes = {name: log.agg(F.max("batch_id"), F.count_if(is_new[name]), F.count(F.lit(1))).first() for name, log in logs.items()}
+    newest = {name: size[0] for name, size in sizes.items() if size[0] is not None}
     if newest == applied:
         return
-    touched = materialize(touched_customers(logs, applied)) if applied else None
+    mostly_new = 2 * sum(size[1] for size in sizes.values()) > sum(size[2] for size in sizes.values())
+    touched = None if mostly_new else materialize(touched_customers(logs, applied))
 
-    def current(name: str) -> DataFrame:
-        table = sp.current_table(spark, run, raw_schemas[name], SOURCES[name])
+    def current(name: str, columns: list[str]) -> DataFrame:
+        table = sp.current_table(spark, run, raw_schemas[name], SOURCES[name], columns)
         return table if touched is None or name == "events" else table.join(touched, "customer_id", "left_semi")
 
-    sessions = materialize(current("sessions").select(*snap.SESSION_COLUMNS))
-    events = current("events").select(*snap.EVENT_COLUMNS)
+    sessions = materialize(current("sessions", snap.SESSION_COLUMNS))
+    events = current("events", snap.EVENT_COLUMNS)
     prep = snap.Prepared(
-        spine=materialize(current("customers").select("customer_id")),
+        spine=materialize(current("customers", ["customer_id"])),
         sessions=sessions,
         events=events,
         attributed=cleaning.attribute_events(events, sessions, carry=["start_time"]),
-        orders=current("orders").select(*snap.ORDER_COLUMNS).withColumn("total_usd", to_amount("total_usd")),
+        orders=current("orders", snap.ORDER_COLUMNS).withColumn("total_usd", to_amount("total_usd")),
     )
     rows = compute(prep, touched).withColumn("part", F.lit("rows"))
     marks = spark.createDataFrame([(name, batch, "applied") for name, batch in newest.items()], _MARKS)
-    folder = f"{path}/update={len(updates):08d}-{uuid4().hex}"
+    folder = f"{path}/update={len(updates):08d}{_WHOLE if touched is None else '-'}{uuid4().hex}"
     rows.unionByName(marks, allowMissingColumns=True).write.partitionBy("part").parquet(folder)
 
 
@@ -128,7 +136,7 @@ def update_snapshot(spark: SparkSession, run: sp.Run, raw_schemas: dict[str, T.S
 
 def current_snapshot(spark: SparkSession, run: sp.Run, run_date: str) -> DataFrame:
     """Every customer's row from the latest update that computed it."""
-    updates = _updates(spark, _snapshot_path(run, run_date), SNAPSHOT_SCHEMA)
+    updates = _updates(spark, _snapshot_path(run, run_date), SNAPSHOT_SCHEMA, in_force=True)
     if not updates:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     if len(updates) == 1:
@@ -142,7 +150,7 @@ def feature_snapshot_pipeline(
 ) -> DataFrame:
     """Ingest what has landed and return the snapshot that includes it; call again as more files land."""
     for name, spec in SOURCES.items():
-        sp.ingest(spark, landings[name], raw_schemas[name], spec, run)
+        sp.ingest(spark, landings[name], raw_schemas[name], spec, run, reduce=False)
     update_snapshot(spark, run, raw_schemas, run_date)
     return current_snapshot(spark, run, run_date)
 
@@ -150,7 +158,7 @@ def feature_snapshot_pipeline(
 def activity_pipeline(spark: SparkSession, landings: dict[str, str], raw_schemas: dict[str, T.StructType], run: sp.Run) -> DataFrame:
     """Ingest what has landed and return the daily activity per customer that includes it."""
     for name, spec in SOURCES.items():
-        sp.ingest(spark, landings[name], raw_schemas[name], spec, run)
+        sp.ingest(spark, landings[name], raw_schemas[name], spec, run, reduce=False)
 
     def compute(prep: snap.Prepared, touched: DataFrame | None) -> DataFrame:
         days = activity.daily_customer_activity(prep.spine, prep.attributed, prep.sessions, prep.orders)
@@ -159,7 +167,7 @@ def activity_pipeline(spark: SparkSession, landings: dict[str, str], raw_schemas
 
     path = run.sink("activity")
     _update(spark, run, raw_schemas, path, _ACTIVITY_SCHEMA, compute)
-    updates = _updates(spark, path, _ACTIVITY_SCHEMA)
+    updates = _updates(spark, path, _ACTIVITY_SCHEMA, in_force=True)
     if not updates:
         return spark.createDataFrame([], _ACTIVITY_SCHEMA)
     newest = F.max("_turn").over(Window.partitionBy("customer_id"))

@@ -195,3 +195,27 @@ def test_session_state_is_on_disk(spark, scratch):
     src.events.coalesce(1).write.parquet(f"{scratch}/landing")
     sp.session_durations_pipeline(spark, f"{scratch}/landing", src.events.schema, cleaning.clean_sessions(src.sessions), run)
     assert _state_files(run, "spans_log") and ".delta" not in _state_files(run, "spans_log")
+
+
+def test_an_update_of_mostly_new_rows_replaces_the_whole_table(spark, scratch):
+    """Made-up arrival: one event first, later its copy that counts, on another day, with all other rows."""
+    from golden import EVENT_SCHEMA, loaded, ts
+
+    src = golden_sources(spark)
+    names, run = ["customers", "sessions", "events", "orders"], sp.Run(f"{scratch}/run", files_per_batch=None)
+    landings, schemas = {n: f"{scratch}/landing/{n}" for n in names}, {n: getattr(src, n).schema for n in names}
+    session = cleaning.clean_sessions(src.sessions).join(cleaning.customer_spine(src.customers), "customer_id").first()
+    late, first = [(1, session["session_id"], ts(f"2025-09-{day} 05:00:00"), "page_view", 100, None, None, "/p", loaded(minute)) for day, minute in ((24, 9), (23, 1))]
+    owner = {"customers": src.customers.where(F.col("customer_id") == session["customer_id"]), "sessions": src.sessions.where(F.col("session_id") == session["session_id"])}
+    parts = [{**owner, "events": spark.createDataFrame([late], EVENT_SCHEMA), "orders": src.orders.limit(0)}]
+    parts.append({"customers": src.customers, "sessions": src.sessions, "events": spark.createDataFrame([first], EVENT_SCHEMA), "orders": src.orders})
+    for part in parts:
+        for n in names:
+            part[n].coalesce(1).write.mode("append").parquet(landings[n])
+        found = snapshots.activity_pipeline(spark, landings, schemas, run)
+    assert len(snapshots._updates(spark, run.sink("activity"), snapshots._ACTIVITY_SCHEMA, in_force=True)) == 1
+    events = spark.createDataFrame([late, first], EVENT_SCHEMA)
+    sessions = cleaning.clean_sessions(src.sessions)
+    attributed = cleaning.attribute_events(cleaning.clean_events(events), sessions)
+    expected = activity.daily_customer_activity(cleaning.customer_spine(src.customers), attributed, sessions, cleaning.clean_orders(src.orders))
+    assert_same_rows(spark_rows(found), spark_rows(expected), [0, 1])
