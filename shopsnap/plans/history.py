@@ -76,20 +76,21 @@ def purchase_training_set(prep: snap.Prepared, run_dates: Sequence[str], days: i
 # ------------------------------------------------------- stale published dates
 
 
-def refresh_published(raw: Sources, root: str) -> DataFrame:
+def refresh_published(raw: Sources, root: str, prep: snap.Prepared | None = None) -> DataFrame:
     """Compare every published date with its snapshot from the sources, and publish those that differ again.
 
     Returns per date how many customers were added, removed or changed, its
     ``rows`` afterwards and ``status``.  All dates are computed and compared in
     one pass.  Dates that agree keep their files; a rewritten one keeps its
     format and replaces the old rows only when it is stored and counted.
+    ``prep`` holds the cleaned sources, if the caller has them already.
     """
     spark = raw.customers.sparkSession
     dates = pub.complete_dates(spark, root)
     if not dates:
         return spark.createDataFrame([], REFRESH_SCHEMA)
     formats = {d: pub.published_format(spark, root, d) for d in dates}
-    current = checked_snapshots(snap.prepare(raw), dates)
+    current = checked_snapshots(prep or snap.prepare(raw), dates)
     published = reduce(DataFrame.unionByName, [pub.read_published_snapshot(spark, root, d, formats[d]) for d in dates])
     report = []
     for r in compare.customers_changed_by_date(published, current).collect():

@@ -37,10 +37,10 @@ def publish_prepared(prep: snap.Prepared, run_date: str, root: str, fmt: str) ->
     return manifest
 
 
-def publish_snapshot(raw: Sources, run_date: str, root: str, fmt: str = "csv") -> DataFrame:
-    """The nightly job for one date; returns its manifest row."""
+def publish_snapshot(raw: Sources, run_date: str, root: str, fmt: str = "csv", prep: snap.Prepared | None = None) -> DataFrame:
+    """The nightly job for one date, from cleaned sources if given; returns its manifest row."""
     spark = raw.customers.sparkSession
-    manifest = publish_prepared(snap.prepare(raw), run_date, root, fmt)
+    manifest = publish_prepared(prep or snap.prepare(raw), run_date, root, fmt)
     return pub.manifest_frame(spark, [manifest])
 
 

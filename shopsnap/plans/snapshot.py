@@ -20,10 +20,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsnap.contract import DEFAULT_WINDOWS, SNAPSHOT_COLUMNS
+from shopsnap.contract import DEFAULT_WINDOWS, LOAD_STAMP, SNAPSHOT_COLUMNS
 from shopsnap.functions import parse_run_date
 from shopsnap.operators import cleaning
 from shopsnap.operators import features as fx
@@ -93,6 +93,31 @@ def prepare_once(raw: Sources) -> Prepared:
     )
 
 
+def prepare_with_load_times(raw: Sources) -> Prepared:
+    """As :func:`prepare_once`, every row with the ``ingested_at`` from which on it counts (see :func:`as_known_at`)."""
+    sessions = materialize(cleaning.clean_sessions(raw.sessions, needed=[*SESSION_COLUMNS, LOAD_STAMP]))
+    events = cleaning.clean_events(raw.events, needed=[*EVENT_COLUMNS, LOAD_STAMP])
+    owners = sessions.withColumnRenamed(LOAD_STAMP, "_owner_known")
+    attributed = cleaning.attribute_events(events, owners, carry=["start_time", "_owner_known"], keep=[LOAD_STAMP])
+    return Prepared(
+        spine=materialize(cleaning.valid_customers(raw.customers).groupBy("customer_id").agg(F.min(LOAD_STAMP).alias(LOAD_STAMP))),
+        sessions=sessions,
+        events=events,
+        attributed=materialize(attributed.withColumn(LOAD_STAMP, F.greatest(LOAD_STAMP, "_owner_known")).drop("_owner_known")),
+        orders=materialize(cleaning.clean_orders(raw.orders, needed=[*ORDER_COLUMNS, LOAD_STAMP])),
+    )
+
+
+def as_known_at(prep: Prepared, known_at: Column) -> Prepared:
+    """What cleaning only the rows loaded by ``known_at`` would give.
+
+    The earliest loaded copy of a key is the one that counts, so the copies
+    loaded by then have the same first arrival as all copies, or none.
+    """
+    known = F.col(LOAD_STAMP) <= known_at
+    return Prepared(*[df.where(known) for df in (prep.spine, prep.sessions, prep.events, prep.attributed, prep.orders)])
+
+
 def feature_aggregate(
     prep: Prepared,
     run_date: str,
