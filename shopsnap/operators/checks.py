@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsnap.contract import MONOTONIC_PAIRS, RATIO_COLUMNS, SNAPSHOT_COLUMNS
+from shopsnap.contract import MONOTONIC_PAIRS, RATIO_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY
 from shopsnap.functions import cutoff
-from shopsnap.operators.rows import side_by_side
+from shopsnap.operators.rows import deal_by_customer, side_by_side
 
 CHECK_ORDER = [
     "unique_key",
@@ -48,9 +48,8 @@ def _missing(df: DataFrame, name: str) -> Column:
 
 
 def _check_sums(snapshot: DataFrame) -> list[Column]:
-    """Aggregates over a snapshot from which all checks but the column contract follow."""
+    """Aggregates over a snapshot from which all checks but the column contract and unique keys follow."""
     cols = set(snapshot.columns)
-    key = [c for c in ("customer_id", "run_date") if c in cols]
 
     missing_cells = [F.when(_missing(snapshot, c), 1).otherwise(0) for c in snapshot.columns]
     no_missing = F.sum(sum(missing_cells[1:], missing_cells[0])).cast("bigint") if missing_cells else F.lit(0)
@@ -73,7 +72,6 @@ def _check_sums(snapshot: DataFrame) -> list[Column]:
 
     return [
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*key)).alias("keys"),
         no_missing.alias("no_missing"),
         _count_if(_not_true(mono_cond)).alias("window_monotonic"),
         recency.alias("recency_domain"),
@@ -89,7 +87,8 @@ def snapshot_checks(snapshot: DataFrame, spine: DataFrame) -> DataFrame:
     shows up as a row-count violation.
     """
     contract_ok = snapshot.columns == SNAPSHOT_COLUMNS
-    stats = snapshot.agg(*_check_sums(snapshot))
+    key = [c for c in SNAPSHOT_KEY if c in snapshot.columns]
+    stats = snapshot.agg(*_check_sums(snapshot), F.count_distinct(F.struct(*key)).alias("keys"))
     expected = spine.agg(F.count(F.lit(1)).alias("customers"))
     both = side_by_side(stats, expected)
     values = {
@@ -118,10 +117,18 @@ def snapshot_checks(snapshot: DataFrame, spine: DataFrame) -> DataFrame:
     )
 
 
+def distinct_keys(snapshots: DataFrame, rows: int) -> DataFrame:
+    """Each key of about ``rows`` snapshot rows once, in partitions of a fixed number of rows."""
+    return deal_by_customer(snapshots.select(*SNAPSHOT_KEY), rows).distinct()
+
+
 def raise_on_failed_dates(snapshots: DataFrame, spine: DataFrame, run_dates: Sequence[str]) -> None:
-    """The seven checks for the snapshots of several dates in one job; one error names every failed date and check."""
+    """The seven checks for the snapshots of several dates at once; one error names every failed date and check."""
     found = {r["run_date"]: r.asDict() for r in snapshots.groupBy("run_date").agg(*_check_sums(snapshots)).collect()}
     customers = spine.count()
+    keys = distinct_keys(snapshots, sum(sums["rows"] for sums in found.values()))
+    for r in keys.groupBy("run_date").agg(F.count(F.lit(1)).alias("keys")).collect():
+        found[r["run_date"]]["keys"] = r["keys"]
     failed = []
     for date in sorted({*run_dates, *found}, key=str):
         sums = found.get(date, {})

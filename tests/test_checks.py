@@ -10,10 +10,13 @@ from shopsnap.functions import before
 from shopsnap.operators import cleaning
 from shopsnap.operators.checks import (
     SnapshotCheckError,
+    distinct_keys,
     leakage_report,
+    raise_on_failed_dates,
     raise_on_failure,
     snapshot_checks,
 )
+from shopsnap.operators.rows import ROWS_PER_TASK
 from shopsnap.plans import snapshot as snap
 
 
@@ -115,3 +118,19 @@ def test_snapshot_guard_equals_the_standalone_guard(spark):
     prep = snap.prepare(jobs.sources(spark, root))
     folded = leakage_from_aggregate(snap.feature_aggregate(prep, RUN_DATE), RUN_DATE).collect()
     assert {r["table_name"]: tuple(r) for r in folded} == standalone
+
+
+def test_keys_of_many_dates_are_counted_in_partitions_of_a_fixed_number_of_rows(spark):
+    keys = spark.createDataFrame([(1, "2025-09-01"), (1, "2025-09-01"), (None, "2025-09-01"), (1, "2025-10-01")], "customer_id long, run_date string")
+    found = distinct_keys(keys, 3 * ROWS_PER_TASK)
+    assert found.count() == 3
+    assert found.rdd.getNumPartitions() == 3
+
+
+def test_a_repeated_key_fails_only_its_date(spark):
+    prep = snap.prepare(golden_sources(spark))
+    good, other = snap.build_snapshot(prep, RUN_DATE), snap.build_snapshot(prep, "2025-09-01")
+    raise_on_failed_dates(good.unionByName(other), prep.spine, [RUN_DATE, "2025-09-01"])
+    with pytest.raises(SnapshotCheckError, match=f"unique_key of {RUN_DATE} .1 violations") as err:
+        raise_on_failed_dates(good.unionByName(other).unionByName(good.limit(1)), prep.spine, [RUN_DATE, "2025-09-01"])
+    assert "2025-09-01" not in str(err.value)
